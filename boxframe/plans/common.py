@@ -16,3 +16,33 @@ def annotations(spark: SparkSession, folder: str, root: str = DATA_ROOT) -> Data
 
 def enriched(spark: SparkSession, folder: str) -> DataFrame:
     return enrich_annotations(annotations(spark, folder))
+
+
+# DuckDB SQL of the annotation table over the ``label_docs`` table: one row per
+# box, a placeholder row for an entry with no labels, none for an empty array.
+ANNOTATIONS_SQL = """
+WITH boxes AS (
+  SELECT d.entry_id, d.split, d.name, d.timestamp, d.attributes, g.i - 1 AS obj_pos, d.labels[g.i] AS obj
+  FROM label_docs d, LATERAL (SELECT unnest(range(1, len(d.labels) + 1)) AS i) g
+  WHERE d.labels IS NOT NULL
+  UNION ALL
+  SELECT entry_id, split, name, timestamp, attributes, NULL, NULL
+  FROM label_docs WHERE labels IS NULL
+)
+SELECT entry_id, CAST(obj_pos AS INTEGER) AS obj_pos, split, name AS image_id,
+       attributes.weather AS weather, attributes.timeofday AS timeofday, attributes.scene AS scene,
+       timestamp, obj.id AS label_id, obj.category AS category,
+       obj.attributes.trafficLightColor AS traffic_light_color,
+       obj.attributes.occluded AS occluded, obj.attributes.truncated AS truncated,
+       CASE WHEN isnan(obj.box2d.x1) THEN NULL ELSE obj.box2d.x1 END AS bbox_x1,
+       CASE WHEN isnan(obj.box2d.y1) THEN NULL ELSE obj.box2d.y1 END AS bbox_y1,
+       CASE WHEN isnan(obj.box2d.x2) THEN NULL ELSE obj.box2d.x2 END AS bbox_x2,
+       CASE WHEN isnan(obj.box2d.y2) THEN NULL ELSE obj.box2d.y2 END AS bbox_y2,
+       '/data/roadcam/images/all/' || split AS image_path, 1280 AS img_width, 720 AS img_height
+FROM boxes
+"""
+
+
+def with_annotations(sql: str) -> str:
+    """Prefix a DuckDB query with the annotation table as CTE ``ann``."""
+    return f"WITH ann AS ({ANNOTATIONS_SQL})\n{sql}"

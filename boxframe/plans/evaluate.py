@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from boxframe.operators import evaluation as ev
 from boxframe.operators.ranking import running_totals
-from boxframe.plans.common import annotations
+from boxframe.plans.common import annotations, with_annotations
 from boxframe.session import work_dir
 from boxframe.sources.predictions import parse_prediction_lines, run_filter
 from boxframe.sources.tables import read_table
@@ -294,3 +294,89 @@ def classification_report(spark: SparkSession, folder: str, run: str = DEFAULT_R
     cols = ["category", "precision", "recall", "f1", "support"]
     return scored.select(*cols).unionByName(micro.select(*cols)).unionByName(macro.select(*cols)) \
         .unionByName(weighted.select(*cols)).withColumn("support", F.col("support").cast("long"))
+
+
+# ---------------------------------------------------------------- DuckDB reference SQL
+
+# Valid prediction lines of every run, parsed as the reader does.
+PREDICTIONS_SQL = r"""
+SELECT regexp_extract(path, 'detect/(.*)/labels', 1) AS run,
+       regexp_replace(regexp_extract(path, '([^/]*)$', 1), '\.txt$', '.jpg') AS image_id,
+       line_no, CAST(trunc(v[1]) AS INTEGER) AS category_id, coalesce(c.name, 'Unknown') AS category,
+       v[2] AS norm_cx, v[3] AS norm_cy, v[4] AS norm_w, v[5] AS norm_h,
+       v[2] * 1280 - (v[4] * 1280) / 2 AS bbox_x1, v[3] * 720 - (v[5] * 720) / 2 AS bbox_y1,
+       v[2] * 1280 + (v[4] * 1280) / 2 AS bbox_x2, v[3] * 720 + (v[5] * 720) / 2 AS bbox_y2,
+       v[6] AS pred_conf
+FROM (
+  SELECT path, line_no, list_transform(parts, lambda x: TRY_CAST(x AS DOUBLE)) AS v
+  FROM (SELECT path, line_no, regexp_split_to_array(t, '\s+') AS parts
+        FROM (SELECT path, line_no, regexp_replace(line, '^\s+|\s+$', '', 'g') AS t FROM prediction_lines)
+        WHERE t <> '')
+  WHERE len(parts) = 6
+) ok
+LEFT JOIN class_names c ON c.class_id = CAST(trunc(v[1]) AS INTEGER)
+WHERE list_bool_and(list_transform(v, lambda x: x IS NOT NULL AND NOT isnan(x) AND NOT isinf(x)))
+"""
+
+READ_YOLO_PREDICTIONS_SQL = PREDICTIONS_SQL
+
+
+def _match_ctes(run: str = DEFAULT_RUN, split: str = "val", threshold: float = 0.5) -> str:
+    return with_annotations(f"""
+, preds AS (SELECT * FROM ({PREDICTIONS_SQL}) WHERE run = '{run}'),
+  truth AS (SELECT * FROM ann WHERE split = '{split}' AND obj_pos IS NOT NULL),
+  pairs AS (
+    SELECT p.image_id, p.line_no, t.entry_id, t.obj_pos,
+      CASE WHEN p.bbox_x1 IS NULL OR t.bbox_x1 IS NULL OR t.bbox_y1 IS NULL OR t.bbox_x2 IS NULL
+                OR t.bbox_y2 IS NULL THEN NULL
+           WHEN (p.bbox_x2 - p.bbox_x1) * (p.bbox_y2 - p.bbox_y1) + (t.bbox_x2 - t.bbox_x1) * (t.bbox_y2 - t.bbox_y1)
+                - greatest(least(p.bbox_x2, t.bbox_x2) - greatest(p.bbox_x1, t.bbox_x1), 0)
+                  * greatest(least(p.bbox_y2, t.bbox_y2) - greatest(p.bbox_y1, t.bbox_y1), 0) > 0
+           THEN greatest(least(p.bbox_x2, t.bbox_x2) - greatest(p.bbox_x1, t.bbox_x1), 0)
+                * greatest(least(p.bbox_y2, t.bbox_y2) - greatest(p.bbox_y1, t.bbox_y1), 0)
+                / ((p.bbox_x2 - p.bbox_x1) * (p.bbox_y2 - p.bbox_y1) + (t.bbox_x2 - t.bbox_x1) * (t.bbox_y2 - t.bbox_y1)
+                   - greatest(least(p.bbox_x2, t.bbox_x2) - greatest(p.bbox_x1, t.bbox_x1), 0)
+                     * greatest(least(p.bbox_y2, t.bbox_y2) - greatest(p.bbox_y1, t.bbox_y1), 0))
+           ELSE 0.0 END AS iou
+    FROM preds p JOIN truth t ON p.image_id = t.image_id AND p.category = t.category),
+  best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY image_id, line_no
+                                                       ORDER BY iou DESC, entry_id, obj_pos) AS r
+                          FROM pairs WHERE iou IS NOT NULL) WHERE r = 1 AND iou >= {threshold}),
+  win AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY entry_id, obj_pos ORDER BY line_no) AS r2
+                         FROM best) WHERE r2 = 1),
+  matches AS (
+    SELECT p.image_id, p.line_no, p.category, p.pred_conf, w.entry_id IS NOT NULL AS tp,
+           w.entry_id AS matched_entry_id, w.obj_pos AS matched_obj_pos, w.iou
+    FROM preds p LEFT JOIN win w ON p.image_id = w.image_id AND p.line_no = w.line_no),
+  missed AS (
+    SELECT t.entry_id, t.obj_pos, t.image_id, t.category FROM truth t
+    WHERE t.category IS NOT NULL AND t.image_id IN (SELECT image_id FROM preds)
+      AND NOT EXISTS (SELECT 1 FROM matches m WHERE m.tp AND m.matched_entry_id = t.entry_id
+                      AND m.matched_obj_pos = t.obj_pos))
+""")
+
+
+MATCH_PREDICTIONS_SQL = _match_ctes() + "SELECT * FROM matches"
+
+MISSED_GROUND_TRUTH_SQL = _match_ctes() + "SELECT * FROM missed"
+
+EVALUATE_DETECTIONS_SQL = _match_ctes() + """
+, u AS (SELECT category FROM matches UNION SELECT category FROM truth WHERE category IS NOT NULL),
+  c AS (SELECT u.category,
+               (SELECT count(*) FROM matches m WHERE m.category = u.category AND m.tp) AS tp,
+               (SELECT count(*) FROM matches m WHERE m.category = u.category AND NOT m.tp) AS fp,
+               (SELECT count(*) FROM missed f WHERE f.category = u.category) AS fn
+        FROM u)
+SELECT category, tp, fp, fn,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS recall,
+       CASE WHEN tp > 0 THEN 2 * (tp / (tp + fp)) * (tp / (tp + fn)) / ((tp / (tp + fp)) + (tp / (tp + fn)))
+            ELSE 0.0 END AS f1
+FROM c"""
+
+DECODE_CATEGORIES_SQL = f"""
+SELECT category_id, category, count(*) AS predictions FROM ({PREDICTIONS_SQL}) GROUP BY ALL"""
+
+FILTER_CONFIDENCE_SQL = f"""
+SELECT run, image_id, line_no, category, bbox_x1, bbox_y1, bbox_x2, bbox_y2, pred_conf
+FROM ({PREDICTIONS_SQL}) WHERE pred_conf >= 0.25"""

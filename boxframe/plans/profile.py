@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from boxframe.operators import annotations as ann
 from boxframe.operators import distributions as dist
 from boxframe.operators.extremes import extreme_boxes as _extreme_boxes
-from boxframe.plans.common import annotations, enriched
+from boxframe.plans.common import annotations, enriched, with_annotations
 from boxframe.sources.tables import read_table
 
 
@@ -142,3 +142,105 @@ def validate_label_docs(spark: SparkSession, folder: str) -> DataFrame:
     checked = ann.validate_boxes(annotations(spark, folder))
     return checked.where(F.col("reason").isNotNull()).select(
         "entry_id", "obj_pos", "split", "image_id", "category", "reason")
+
+
+# ---------------------------------------------------------------- DuckDB reference SQL
+
+def _distribution_sql(column: str) -> str:
+    return with_annotations(f"""
+, c AS (SELECT {column} AS value, split, count(DISTINCT image_id) AS count
+        FROM ann WHERE {column} IS NOT NULL GROUP BY 1, 2)
+SELECT value AS {column}, split, count,
+       count * 100.0 / sum(count) OVER (PARTITION BY split) AS percentage
+FROM c""")
+
+
+WEATHER_DISTRIBUTION_SQL = _distribution_sql("weather")
+SCENE_DISTRIBUTION_SQL = _distribution_sql("scene")
+TIMEOFDAY_DISTRIBUTION_SQL = _distribution_sql("timeofday")
+
+CATEGORY_DISTRIBUTION_SQL = with_annotations("""
+, c AS (SELECT category, split, count(*) AS count FROM ann WHERE category IS NOT NULL GROUP BY 1, 2)
+SELECT category, split, count, count * 100.0 / sum(count) OVER (PARTITION BY split) AS percentage FROM c""")
+
+CATEGORY_SUMMARY_SQL = with_annotations("""
+SELECT category, count(*) AS number_of_samples,
+       round_even(count(*) * 100.0 / (SELECT count(*) FROM ann), 3) AS percentage_of_samples
+FROM ann WHERE category IS NOT NULL GROUP BY 1""")
+
+CLASS_VOCABULARY_SQL = with_annotations("""
+SELECT category, CAST(row_number() OVER (ORDER BY category COLLATE "binary") - 1 AS INTEGER) AS category_idx
+FROM (SELECT DISTINCT category FROM ann WHERE split = 'train' AND category IS NOT NULL)""")
+
+BOXES_PER_IMAGE_STATS_SQL = """
+SELECT split, CAST(coalesce(len(labels), 0) AS INTEGER) AS boxes, count(*) AS images
+FROM label_docs GROUP BY 1, 2"""
+
+TOP_CLASSES_SQL = with_annotations("""
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, category) AS INTEGER) AS rank, category, count(*) AS count
+FROM ann WHERE split = 'val' AND obj_pos IS NOT NULL AND category IS NOT NULL
+GROUP BY category ORDER BY count DESC, category LIMIT 10""")
+
+EXTREME_BOXES_SQL = with_annotations("""
+, b AS (SELECT category, split, entry_id, obj_pos, image_id,
+               (bbox_x2 - bbox_x1) * (bbox_y2 - bbox_y1) AS bbox_area,
+               CASE WHEN split = 'train' THEN 0 ELSE 1 END AS s
+        FROM ann WHERE category IS NOT NULL AND bbox_x1 IS NOT NULL AND bbox_y1 IS NOT NULL
+          AND bbox_x2 IS NOT NULL AND bbox_y2 IS NOT NULL)
+SELECT category, 'min' AS area_type, split, entry_id, obj_pos, image_id, bbox_area FROM (
+  SELECT *, row_number() OVER (PARTITION BY category ORDER BY bbox_area, s, entry_id, obj_pos) AS r FROM b) WHERE r = 1
+UNION ALL
+SELECT category, 'max', split, entry_id, obj_pos, image_id, bbox_area FROM (
+  SELECT *, row_number() OVER (PARTITION BY category ORDER BY bbox_area DESC, s, entry_id, obj_pos) AS r FROM b) WHERE r = 1""")
+
+UNLABELED_IMAGES_SQL = with_annotations("""
+, f AS (SELECT image_id, arg_min(split, (CASE WHEN split = 'train' THEN 0 ELSE 1 END, entry_id)) AS first_split,
+               min_by(entry_id, (CASE WHEN split = 'train' THEN 0 ELSE 1 END, entry_id)) AS first_entry_id,
+               min((CASE WHEN split = 'train' THEN 0 ELSE 1 END, entry_id)) AS k
+        FROM ann WHERE category IS NULL GROUP BY image_id)
+SELECT image_id, first_split, first_entry_id, row_number() OVER (ORDER BY k, image_id) AS position FROM f""")
+
+OCCLUSION_TRUNCATION_SQL = with_annotations("""
+, c AS (SELECT category, split, occluded, truncated, count(*) AS count FROM ann
+        WHERE category IS NOT NULL AND occluded IS NOT NULL AND truncated IS NOT NULL GROUP BY ALL)
+SELECT *, count * 100.0 / sum(count) OVER (PARTITION BY category, split) AS percentage FROM c""")
+
+MULTI_ATTRIBUTE_DISTRIBUTION_SQL = with_annotations("""
+, c AS (SELECT category, split, weather AS attribute_1, timeofday AS attribute_2, count(*) AS count FROM ann
+        WHERE category IS NOT NULL AND weather IS NOT NULL AND timeofday IS NOT NULL GROUP BY ALL)
+SELECT *, count * 100.0 / sum(count) OVER (PARTITION BY category, split) AS percentage FROM c""")
+
+COOCCURRENCE_SQL = with_annotations("""
+, a AS (SELECT category AS c1, weather AS c2 FROM ann WHERE category IS NOT NULL),
+  d1 AS (SELECT DISTINCT c1 FROM a),
+  d2 AS (SELECT DISTINCT c2 FROM a WHERE c2 IS NOT NULL),
+  p AS (SELECT c1, c2, count(*) AS n FROM a WHERE c2 IS NOT NULL GROUP BY ALL),
+  rt AS (SELECT c1, count(*) AS row_total FROM a GROUP BY c1),
+  bt AS (SELECT count(*) AS both_total FROM a WHERE c2 IS NOT NULL)
+SELECT d1.c1 AS col1_value, d2.c2 AS col2_value, coalesce(p.n, 0) AS count,
+       coalesce(p.n, 0) * 100.0 / rt.row_total AS row_percentage,
+       coalesce(p.n, 0) * 100.0 / bt.both_total AS share_of_total
+FROM d1 CROSS JOIN d2 CROSS JOIN bt JOIN rt ON rt.c1 = d1.c1
+LEFT JOIN p ON p.c1 = d1.c1 AND p.c2 = d2.c2""")
+
+BOX_CENTER_HEATMAP_SQL = with_annotations("""
+, e AS (SELECT category, split, (bbox_x1 + bbox_x2) / 2 / 1280 AS cx, (bbox_y1 + bbox_y2) / 2 / 720 AS cy FROM ann
+        WHERE category IS NOT NULL AND bbox_x1 IS NOT NULL AND bbox_x2 IS NOT NULL
+          AND bbox_y1 IS NOT NULL AND bbox_y2 IS NOT NULL)
+SELECT category, split, CAST(least(greatest(floor(cx * 10), 0), 9) AS INTEGER) AS gx,
+       CAST(least(greatest(floor(cy * 10), 0), 9) AS INTEGER) AS gy, count(*) AS boxes
+FROM e GROUP BY ALL""")
+
+VALIDATE_LABEL_DOCS_SQL = with_annotations("""
+SELECT * FROM (
+  SELECT entry_id, obj_pos, split, image_id, category,
+    CASE WHEN category IS NULL THEN 'null_category'
+         WHEN category NOT IN ('bicycle', 'bus', 'car', 'motorcycle', 'other person', 'other vehicle',
+              'pedestrian', 'rider', 'traffic light', 'traffic sign', 'trailer', 'train', 'truck')
+           THEN 'unknown_category'
+         WHEN bbox_x1 IS NULL OR bbox_y1 IS NULL OR bbox_x2 IS NULL OR bbox_y2 IS NULL THEN 'null_box'
+         WHEN bbox_x2 < bbox_x1 OR bbox_y2 < bbox_y1 THEN 'inverted'
+         WHEN bbox_x2 = bbox_x1 OR bbox_y2 = bbox_y1 THEN 'zero_area'
+         WHEN bbox_x1 < 0 OR bbox_y1 < 0 OR bbox_x2 > 1280 OR bbox_y2 > 720 THEN 'outside_frame'
+    END AS reason
+  FROM ann WHERE obj_pos IS NOT NULL) WHERE reason IS NOT NULL""")

@@ -1,0 +1,42 @@
+"""Each job against its DuckDB reference SQL over the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from boxframe.plans import evaluate, profile
+from conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
+
+CASES = [
+    (profile.weather_distribution, profile.WEATHER_DISTRIBUTION_SQL),
+    (profile.scene_distribution, profile.SCENE_DISTRIBUTION_SQL),
+    (profile.timeofday_distribution, profile.TIMEOFDAY_DISTRIBUTION_SQL),
+    (profile.category_distribution, profile.CATEGORY_DISTRIBUTION_SQL),
+    (profile.category_summary, profile.CATEGORY_SUMMARY_SQL),
+    (profile.class_vocabulary, profile.CLASS_VOCABULARY_SQL),
+    (profile.boxes_per_image_stats, profile.BOXES_PER_IMAGE_STATS_SQL),
+    (profile.top_classes, profile.TOP_CLASSES_SQL),
+    (profile.extreme_boxes, profile.EXTREME_BOXES_SQL),
+    (profile.unlabeled_images, profile.UNLABELED_IMAGES_SQL),
+    (profile.occlusion_truncation, profile.OCCLUSION_TRUNCATION_SQL),
+    (profile.multi_attribute_distribution, profile.MULTI_ATTRIBUTE_DISTRIBUTION_SQL),
+    (profile.cooccurrence, profile.COOCCURRENCE_SQL),
+    (profile.box_center_heatmap, profile.BOX_CENTER_HEATMAP_SQL),
+    (profile.validate_label_docs, profile.VALIDATE_LABEL_DOCS_SQL),
+    (evaluate.read_yolo_predictions, evaluate.READ_YOLO_PREDICTIONS_SQL),
+    (evaluate.decode_categories, evaluate.DECODE_CATEGORIES_SQL),
+    (evaluate.filter_confidence, evaluate.FILTER_CONFIDENCE_SQL),
+    (evaluate.match_predictions, evaluate.MATCH_PREDICTIONS_SQL),
+    (evaluate.missed_ground_truth, evaluate.MISSED_GROUND_TRUTH_SQL),
+    (evaluate.evaluate_detections, evaluate.EVALUATE_DETECTIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, folder, job, sql):
+    path = data_dir(folder)
+    df = job(spark, path)
+    columns = [c for c in df.columns if c != "text"]
+    expected = rows_of_duck(duck(path), sql, columns)
+    assert_same_rows(rows_of_spark(df, columns), expected)
