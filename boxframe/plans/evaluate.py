@@ -296,6 +296,30 @@ def classification_report(spark: SparkSession, folder: str, run: str = DEFAULT_R
         .unionByName(weighted.select(*cols)).withColumn("support", F.col("support").cast("long"))
 
 
+
+def approx_confidence_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Prediction count and approximate confidence deciles per run and class."""
+    from boxframe.operators.approx import approx_confidence_quantiles as deciles
+
+    return deciles(predictions(spark, folder).valid)
+
+
+def attach_predictions(spark: SparkSession, folder: str, run: str = DEFAULT_RUN, split: str = "val") -> DataFrame:
+    """Each val image's truth boxes and predictions as one nested row."""
+    from boxframe.operators.detections import attach_predictions as attach
+
+    return attach(annotations(spark, folder), predictions(spark, folder, run).valid, split)
+
+
+def suppress_overlaps(spark: SparkSession, folder: str, run: str = DEFAULT_RUN, iou: float = 0.7) -> DataFrame:
+    """Greedy non-maximum suppression of one run's detections."""
+    from boxframe.operators.detections import suppress_overlaps as nms
+
+    kept = nms(predictions(spark, folder, run).valid, iou)
+    return kept.select("run", "image_id", "line_no", "category_id", "bbox_x1", "bbox_y1", "bbox_x2", "bbox_y2",
+                       "pred_conf")
+
+
 # ---------------------------------------------------------------- DuckDB reference SQL
 
 # Valid prediction lines of every run, parsed as the reader does.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxframe.operators import annotations as ann
+from boxframe.operators import approx, quality, sampling
 from boxframe.operators import distributions as dist
 from boxframe.operators.extremes import extreme_boxes as _extreme_boxes
 from boxframe.plans.common import annotations, enriched, with_annotations
@@ -144,6 +145,40 @@ def validate_label_docs(spark: SparkSession, folder: str) -> DataFrame:
         "entry_id", "obj_pos", "split", "image_id", "category", "reason")
 
 
+
+def sample_images(spark: SparkSession, folder: str, n: int = 20, seed: int = 0, split: str | None = None) -> DataFrame:
+    """All rows of a seeded random sample of n images."""
+    return sampling.sample_images(annotations(spark, folder), n, seed, split).select(
+        "entry_id", "obj_pos", "split", "image_id", "category")
+
+
+def sample_boxes(spark: SparkSession, folder: str, n: int = 8, seed: int = 0,
+                 conditions: dict | None = None) -> DataFrame:
+    """A seeded random sample of n annotation rows, optionally filtered first."""
+    rows = ann.filter_by(annotations(spark, folder), conditions or {})
+    return sampling.sample_rows(rows, n, seed).select("entry_id", "obj_pos", "split", "image_id", "category")
+
+
+def duplicate_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Names listed in more than one label entry."""
+    return quality.duplicate_entries(read_table(spark, folder, "label_docs"))
+
+
+def overlapping_boxes(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
+    """Strongly overlapping box pairs within one label entry."""
+    return quality.overlapping_boxes(annotations(spark, folder), threshold)
+
+
+def approx_images_per_attribute(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct images per weather, scene and time of day value and split."""
+    return approx.approx_images_per_attribute(read_table(spark, folder, "label_docs"))
+
+
+def approx_box_area_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate box area quantiles per class and split."""
+    return approx.approx_box_area_quantiles(enriched(spark, folder))
+
+
 # ---------------------------------------------------------------- DuckDB reference SQL
 
 def _distribution_sql(column: str) -> str:

@@ -56,19 +56,30 @@ def _checkpoint_base(spark: SparkSession) -> str | None:
     return None
 
 
-def work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the cluster's shared
-    checkpoint folder (``spark.checkpoint.dir``).
-
-    Only a local session with no checkpoint folder gets a private temporary
-    one, since a machine-local folder is invisible to other executors."""
+def _base(spark: SparkSession) -> str:
     base = _checkpoint_base(spark)
     if base is None:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="boxframe-"))
         base = spark.sparkContext.getCheckpointDir()
-    base = base[len("file:"):] if base.startswith("file:") else base
-    path = os.path.join(base, "boxframe", f"{job}-{uuid.uuid4().hex[:12]}")
+    return base[len("file:"):] if base.startswith("file:") else base
+
+
+def shared_dir(spark: SparkSession, name: str) -> str:
+    """A stable folder ``name`` under the shared checkpoint folder, for state
+    that later runs of the same session reuse (caches, stream checkpoints)."""
+    path = os.path.join(_base(spark), "boxframe", name)
+    os.makedirs(path, exist_ok=True)
+    return path
+
+
+def work_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` under the cluster's shared
+    checkpoint folder (``spark.checkpoint.dir``).
+
+    Only a local session with no checkpoint folder gets a private temporary
+    one, since a machine-local folder is invisible to other executors."""
+    path = os.path.join(_base(spark), "boxframe", f"{job}-{uuid.uuid4().hex[:12]}")
     os.makedirs(path, exist_ok=True)
     return path
