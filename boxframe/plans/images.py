@@ -270,3 +270,65 @@ def transform_images(spark: SparkSession, folder: str,
     """Training tensors of every image after a user transform (default: a
     horizontal flip)."""
     return transform_image_files(read_table(spark, folder, "image_files"), transform)
+
+
+# ---------------------------------------------------------------- inference and profile
+
+def detect_objects(spark: SparkSession, folder: str, model_factory: Callable | None = None,
+                   conf: float = 0.25, flip: bool = True) -> DataFrame:
+    """Run a detector over every decodable image file (one copy per path),
+    with horizontal-flip test-time augmentation, the confidence threshold and
+    non-maximum suppression.  Pass ``model_factory`` (for example
+    ``lambda: OnnxYoloDetector(path)``); the default is the training-free
+    ``GridContrastDetector`` stand-in."""
+    from boxframe.operators.inference import GridContrastDetector
+    from boxframe.operators.inference import detect_objects as detect
+
+    if model_factory is None:
+        model_factory = GridContrastDetector
+    files = img.image_bytes_by_path(read_table(spark, folder, "image_files")).where(F.col("valid"))
+    return detect(files.select("path", "content"), read_table(spark, folder, "class_names"), model_factory,
+                  conf=conf, flip=flip)
+
+
+def _section(df: DataFrame, section: str, split, key, metrics: list[str]) -> DataFrame:
+    stack = "stack({n}, {items}) as (metric, value)".format(
+        n=len(metrics), items=", ".join(f"'{m}', cast(`{m}` as double)" for m in metrics))
+    return df.select(F.lit(section).alias("section"), split.cast("string").alias("split"),
+                     key.cast("string").alias("key"), F.expr(stack))
+
+
+def dataset_profile(spark: SparkSession, folder: str, overlap_iou: float = 0.7) -> DataFrame:
+    """The train and val profile report as one long table (section, split,
+    key, metric, value): boxes per image, box sizes per class, centre heat
+    map, strongly overlapping boxes, image sizes and brightness."""
+    from boxframe.operators import distributions as dist
+    from boxframe.operators.quality import overlapping_boxes
+
+    docs = read_table(spark, folder, "label_docs")
+    ann = annotations(spark, folder)
+    enr = enriched(spark, folder)
+    files = read_table(spark, folder, "image_files")
+    per_image = dist.boxes_per_image_stats(docs)
+    sizes = dist.box_size_by_class(enr)
+    heat = dist.box_center_heatmap(enr)
+    overlaps = overlapping_boxes(ann, overlap_iou).join(ann.select("entry_id", "split").distinct(), "entry_id") \
+        .groupBy("split").agg(F.count(F.lit(1)).alias("pairs"), F.countDistinct("entry_id").alias("entries"))
+    image_sizes = img.image_size_distribution(img.read_images(files))
+    bright = img.image_brightness(files, docs)
+    parts = [
+        _section(per_image, "boxes_per_image", F.col("split"), F.col("boxes"), ["images"]),
+        _section(sizes, "box_size", F.col("split"), F.col("category"),
+                 ["boxes", "mean_width", "mean_height", "mean_area", "median_area", "small", "medium", "large"]),
+        _section(heat, "centre_heatmap", F.col("split"),
+                 F.concat_ws("/", "category", F.col("gx").cast("string"), F.col("gy").cast("string")), ["boxes"]),
+        _section(overlaps, "overlapping_boxes", F.col("split"), F.lit(f"iou>={overlap_iou}"), ["pairs", "entries"]),
+        _section(image_sizes, "image_size", F.regexp_extract("folder", r"([^/]*)$", 1),
+                 F.concat_ws("x", F.col("width").cast("string"), F.col("height").cast("string")), ["files"]),
+        _section(bright, "brightness", F.col("split"), F.coalesce("timeofday", F.lit("null")),
+                 ["images", "mean_brightness"]),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
