@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from boxframe.config import DATA_ROOT, IMG_HEIGHT, IMG_WIDTH, UNKNOWN_CLASS
 from boxframe.functions.geometry import subtract_first_corners
 from boxframe.functions.text import image_file_path, label_path_for, plain_decimal
-from boxframe.sources.predictions import all_finite, numeric_fields, stripped
+from boxframe.sources.predictions import all_finite, numeric_fields, parse_stage, stage_marker, stripped
 
 NORM_COLUMNS = ("center_x_norm", "center_y_norm", "width_norm", "height_norm")
 
@@ -96,9 +96,10 @@ def read_yolo_labels(files: DataFrame, class_names: DataFrame, img_width: int =
     quarantine); blank lines are skipped, lines that are not five finite
     numbers are quarantined."""
     lines = label_lines(files).where(F.col("text") != "")
-    lines = lines.withColumn("_n", numeric_fields(F.col("text")))
-    ok_cond = (F.size("_n") == 5) & all_finite(F.col("_n")) & (F.abs(F.get(F.col("_n"), 0)) < F.lit(2147483648.0))
-    quarantine = lines.where(~ok_cond).select("path", "line_no", F.col("text").alias("line"))
+    lines = parse_stage(lines.withColumn("_n", numeric_fields(F.col("text"))))
+    ok_cond = ((F.size("_n") == 5) & all_finite(F.col("_n")) & (F.abs(F.get(F.col("_n"), 0)) < F.lit(2147483648.0))
+               & stage_marker())
+    quarantine = lines.where(~ok_cond & stage_marker()).select("path", "line_no", F.col("text").alias("line"))
 
     def n(i):
         return F.get(F.col("_n"), i)

@@ -26,6 +26,22 @@ class Parsed(NamedTuple):
     quarantine: DataFrame
 
 
+def parse_stage(df: DataFrame) -> DataFrame:
+    """Mark a projection as the place where parsing happens.
+
+    Catalyst pushes deterministic filters through projections and
+    repartitions down to the scan; a filter on parsed fields would then be
+    evaluated (and the parse done) inside the scan tasks, before any spreading
+    exchange.  A nondeterministic column in the projection, referenced by
+    the filters that follow (``stage_marker``), keeps the parse where it is
+    written; filters applied before it still reach the scan."""
+    return df.withColumn("_stage", F.spark_partition_id())
+
+
+def stage_marker() -> Column:
+    return F.col("_stage") >= 0
+
+
 def stripped(line) -> Column:
     """Remove leading and trailing white space, carriage returns included."""
     return F.regexp_replace(line, r"^\s+|\s+$", "")
@@ -65,8 +81,8 @@ def parse_prediction_lines(lines: DataFrame, class_names: DataFrame, img_width:
     are dropped; other lines go to the quarantine with a reason."""
     text = stripped(F.col("line"))
     nums = numeric_fields(text)
-    staged = lines.select("path", "line_no", text.alias("_text"), nums.alias("_n"))
-    staged = staged.where(F.col("_text") != "")
+    staged = parse_stage(lines.select("path", "line_no", text.alias("_text"), nums.alias("_n")))
+    staged = staged.where((F.col("_text") != "") & stage_marker())
     class_ok = F.abs(F.get(F.col("_n"), 0)) < F.lit(2147483648.0)
     reason = (F.when(F.size("_n") != fields, F.lit("field_count"))
               .when(~all_finite(F.col("_n")), F.lit("not_a_number"))

@@ -102,6 +102,26 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` of a table folder with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+# Tables that grow with the data set; the class manifests are a few rows and
+# are only ever broadcast.
+GROWING_TABLES = {"label_docs", "prediction_lines", "image_files", "yolo_label_files", "coco_images",
+                  "coco_annotations"}
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool | None = None) -> DataFrame:
+    """Read table ``name`` of a table folder with its declared schema.
+
+    A table stored as a few large row groups scans as fewer tasks than the
+    cluster has cores, which serialises the per-row work that follows
+    (parsing, flattening, decoding).  With ``spread`` such a scan is
+    round-robin repartitioned to the default parallelism; a table that
+    already scans as enough tasks is left as it is, so at scale this costs
+    nothing.  Filters and column pruning still reach the Parquet scan."""
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    if spread is None:
+        spread = name in GROWING_TABLES
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
