@@ -132,18 +132,24 @@ def take_rows(annotations: DataFrame, split: str, indices) -> DataFrame:
     order, placeholders first within their entry.
 
     Only rows up to the largest requested position are ranked: a global
-    top-k (``TakeOrderedAndProject``) keeps max(indices)+1 rows per task."""
+    top-k (``TakeOrderedAndProject``) keeps max(indices)+1 rows per task;
+    far positions are found by a distributed ranking instead."""
     if split not in SPLITS:
         raise ValueError(f"split must be one of {SPLITS}, got {split!r}")
     wanted = sorted({int(i) for i in indices if int(i) >= 0})
     if not wanted:
         return annotations.limit(0).select(F.lit(0).cast("long").alias("position"), "entry_id", "obj_pos",
                                            "image_id", "category")
-    rows = (annotations.where(F.col("split") == split)
-            .orderBy(F.col("entry_id"), F.col("obj_pos").asc_nulls_first())
-            .limit(wanted[-1] + 1))
-    w = Window.orderBy(F.col("entry_id"), F.col("obj_pos").asc_nulls_first())
-    ranked = rows.withColumn("position", (F.row_number().over(w) - 1).cast("long"))
+    from boxframe.operators.ranking import global_row_number
+    from boxframe.operators.sampling import TOP_N_LIMIT
+
+    order = [F.col("entry_id"), F.col("obj_pos").asc_nulls_first()]
+    split_rows = annotations.where(F.col("split") == split)
+    if wanted[-1] < TOP_N_LIMIT:
+        rows = split_rows.orderBy(*order).limit(wanted[-1] + 1)
+        ranked = rows.withColumn("position", (F.row_number().over(Window.orderBy(*order)) - 1).cast("long"))
+    else:
+        ranked = global_row_number(split_rows, order=order, name="position", start=0)
     return ranked.where(F.col("position").isin(wanted)).select(
         "position", "entry_id", "obj_pos", "image_id", "category")
 

@@ -11,7 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxframe.operators.ranking import seeded_order
+from boxframe.operators.ranking import global_row_number, seeded_order
+
+# Samples up to this size are picked by a top-n (each task keeps n rows) and
+# broadcast back; larger ones are ranked in a distributed pass and joined by
+# shuffle, since neither a heap nor a broadcast of that size is safe.
+TOP_N_LIMIT = 100_000
 
 
 def sample_images(annotations: DataFrame, n: int = 20, seed: int = 0, split: str | None = None) -> DataFrame:
@@ -20,13 +25,19 @@ def sample_images(annotations: DataFrame, n: int = 20, seed: int = 0, split: str
     if n <= 0:
         return rows.limit(0)
     ids = rows.select("image_id").distinct().withColumn("_k", seeded_order(seed, "image_id"))
-    chosen = ids.orderBy("_k", "image_id").limit(n).select("image_id")
-    return rows.join(F.broadcast(chosen), "image_id", "left_semi")
+    if n <= TOP_N_LIMIT:
+        chosen = ids.orderBy("_k", "image_id").limit(n).select("image_id")
+        return rows.join(F.broadcast(chosen), "image_id", "left_semi")
+    ranked = global_row_number(ids, order=["_k", "image_id"], name="_r")
+    return rows.join(ranked.where(F.col("_r") <= n).select("image_id"), "image_id", "left_semi")
 
 
 def sample_rows(rows: DataFrame, n: int = 8, seed: int = 0, keys=("entry_id", "obj_pos")) -> DataFrame:
     """min(n, M) rows chosen uniformly without replacement."""
     if n <= 0:
         return rows.limit(0)
-    k = seeded_order(seed, *keys)
-    return rows.withColumn("_k", k).orderBy("_k", *keys).limit(n).drop("_k")
+    keyed = rows.withColumn("_k", seeded_order(seed, *keys))
+    if n <= TOP_N_LIMIT:
+        return keyed.orderBy("_k", *keys).limit(n).drop("_k")
+    ranked = global_row_number(keyed, order=["_k", *keys], name="_r")
+    return ranked.where(F.col("_r") <= n).drop("_k", "_r")

@@ -95,9 +95,11 @@ CSV_SCHEMA = T.StructType([
 ])
 
 # Null is an unquoted empty field and empty text a quoted one; quotes inside
-# values are doubled, so any text survives, including the text NA.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": None, "emptyValue": '""',
-               "encoding": "UTF-8", "multiLine": "true"}
+# values are doubled and white space is kept, so any text survives,
+# including the text NA and a leading space.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"',
+               "encoding": "UTF-8", "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_annotations_csv(annotations_df: DataFrame, out_dir: str) -> None:
@@ -111,13 +113,22 @@ def write_annotations_csv(annotations_df: DataFrame, out_dir: str) -> None:
     writer.csv(out_dir)
 
 
+# On read, an unquoted empty field is null and a quoted empty one is empty
+# text; the latter is read as this marker first, since Spark's reader would
+# otherwise turn both into null.
+_EMPTY_MARK = "\u0000"
+
+
 def read_annotations_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the headed CSV back with the declared schema."""
-    reader = spark.read.schema(CSV_SCHEMA)
+    reader = spark.read.schema(CSV_SCHEMA).option("emptyValue", _EMPTY_MARK)
     for k, v in CSV_OPTIONS.items():
         if v is not None:
             reader = reader.option(k, v)
-    return reader.csv(path).select(*CSV_COLUMNS)
+    df = reader.csv(path)
+    text = {f.name for f in CSV_SCHEMA.fields if isinstance(f.dataType, T.StringType)}
+    return df.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) if c in text
+                       else F.col(c) for c in CSV_COLUMNS])
 
 
 def annotations_csv_roundtrip(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

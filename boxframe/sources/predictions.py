@@ -115,14 +115,20 @@ def read_text_lines(spark: SparkSession, folder: str, glob: str = "*.txt") -> Da
 
     Each file is read whole (one row per file) and split into numbered lines,
     so line numbers are exact; files are per image and small."""
-    files = (spark.read.option("wholetext", True).option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", True).text(folder)
-             .select(F.col("_metadata.file_path").alias("path"), F.col("value")))
+    files = (spark.read.text(folder, wholetext=True, pathGlobFilter=glob, recursiveFileLookup=True)
+             .select(uri_to_path(F.col("_metadata.file_path")).alias("path"), F.col("value")))
     lines = files.select("path", F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"))
     # A trailing newline ends the last line rather than starting an empty one.
     return lines.select("path", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 
 
+def uri_to_path(uri) -> Column:
+    """A listed file URI as a plain path: %XX escapes decoded (a literal '+'
+    kept) and a local 'file:' scheme dropped."""
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, r"^file:", "")
+
+
 def run_filter(lines: DataFrame, run: str | None) -> DataFrame:
     """Keep the lines of one run folder; the substring test reaches the Parquet scan."""
     if run is None:
