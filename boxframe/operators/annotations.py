@@ -66,14 +66,25 @@ def flatten_annotations(label_docs: DataFrame, root: str = DATA_ROOT, img_width:
     )
 
 
+# Up to this many rows per group, Spark trims a ranking window map-side
+# (window group limit), so each task keeps n rows per split before the shuffle.
+WINDOW_GROUP_LIMIT = 1000
+
+
 def head_entries(label_docs: DataFrame, n: int) -> DataFrame:
     """The first ``n`` entries of each split by ``entry_id``, before flattening;
-    ``n <= 0`` keeps all.  A per-split top-n keeps each task's state at n rows."""
+    ``n <= 0`` keeps all.  Small n is a per-split top-n trimmed map-side;
+    larger n uses the distributed numbering, as a split can be most of the data."""
     if n <= 0:
         return label_docs
-    w = Window.partitionBy("split").orderBy("entry_id")
-    return (label_docs.withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") <= n).drop("_rank"))
+    if n <= WINDOW_GROUP_LIMIT:
+        w = Window.partitionBy("split").orderBy("entry_id")
+        return (label_docs.withColumn("_rank", F.row_number().over(w))
+                .where(F.col("_rank") <= n).drop("_rank"))
+    from boxframe.operators.ranking import global_row_number
+
+    ranked = global_row_number(label_docs, order=["entry_id"], name="_rank", group=["split"])
+    return ranked.where(F.col("_rank") <= n).drop("_rank")
 
 
 def require_columns(df: DataFrame, *names: str) -> None:
@@ -161,10 +172,12 @@ def unlabeled_images(annotations: DataFrame) -> DataFrame:
              .groupBy("image_id")
              .agg(F.min(F.struct(F.when(F.col("split") == "train", 0).otherwise(1).alias("s"),
                                  F.col("split"), F.col("entry_id"))).alias("f")))
-    w = Window.orderBy(F.col("f.s"), F.col("f.entry_id"), F.col("image_id"))
-    return first.select(
-        "image_id", F.col("f.split").alias("first_split"), F.col("f.entry_id").alias("first_entry_id"),
-        F.row_number().over(w).cast("long").alias("position"))
+    from boxframe.operators.ranking import global_row_number
+
+    rows = first.select("image_id", F.col("f.s").alias("_s"), F.col("f.split").alias("first_split"),
+                        F.col("f.entry_id").alias("first_entry_id"))
+    ranked = global_row_number(rows, order=["_s", "first_entry_id", "image_id"], name="position")
+    return ranked.select("image_id", "first_split", "first_entry_id", "position")
 
 
 def validate_boxes(annotations: DataFrame, known_classes=CURRENT_CLASSES,

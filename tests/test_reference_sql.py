@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from boxframe.plans import evaluate, profile
-from conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
+from compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
+from conftest import data_dir
 
 CASES = [
     (profile.weather_distribution, profile.WEATHER_DISTRIBUTION_SQL),
