@@ -43,6 +43,9 @@ def running_totals(df: DataFrame, order: Sequence, group: Sequence[str] = (), su
                  .withColumn("_pid", F.spark_partition_id())
                  .withColumns({k: F.col(g) for k, g in zip(key_cols, group)}))
 
+    if not sums:
+        return _ranks_only(sorted_df, key_cols, rank_col)
+
     local_fields = [T.StructField("_local_rank", T.LongType(), False)] + [
         T.StructField(f"_local_cum_{c}", T.DoubleType()) for c in sums]
     out_schema = T.StructType(sorted_df.schema.fields + local_fields)
@@ -90,8 +93,7 @@ def running_totals(df: DataFrame, order: Sequence, group: Sequence[str] = (), su
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_rank"),
         *[F.coalesce(F.sum(f"_s_{c}").over(before), F.lit(0.0)).alias(f"_off_{c}") for c in sums])
 
-    joined = local.join(F.broadcast(offsets), ["_pid", *key_cols], "left") if key_cols else \
-        local.join(F.broadcast(offsets), ["_pid"], "left")
+    joined = _join_offsets(local, offsets, key_cols)
     result = joined.withColumn(rank_col, (F.col("_local_rank") + F.col("_off_rank")).cast("long"))
     for c in sums:
         result = result.withColumn(f"cum_{c}", F.col(f"_local_cum_{c}") + F.col(f"_off_{c}"))
@@ -100,6 +102,36 @@ def running_totals(df: DataFrame, order: Sequence, group: Sequence[str] = (), su
     return result.drop(*drop)
 
 
+def _join_offsets(local: DataFrame, offsets: DataFrame, key_cols: list[str]) -> DataFrame:
+    """Attach each piece's offsets; a null group key is a group of its own.
+    The offsets table has at most partitions + groups rows."""
+    o = offsets.select(*[F.col(c).alias(f"_o{c}") for c in offsets.columns])
+    cond = F.col("_pid") == F.col("_o_pid")
+    for k in key_cols:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_o{k}"))
+    joined = local.join(F.broadcast(o), cond, "left")
+    for c in offsets.columns:
+        if c not in ("_pid", *key_cols):
+            joined = joined.withColumnRenamed(f"_o{c}", c)
+    return joined.drop(*[f"_o{c}" for c in ("_pid", *key_cols)])
+
+
+def _ranks_only(sorted_df: DataFrame, key_cols: list[str], rank_col: str) -> DataFrame:
+    """Row numbers without leaving the JVM: in a sorted partition,
+    ``monotonically_increasing_id`` minus the partition's base (its index
+    shifted left by 33 bits) is the row's position, and a group's first
+    position in the partition comes from the small pieces table."""
+    local = sorted_df.withColumn(
+        "_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33))
+    pieces = local.groupBy("_pid", *key_cols).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    before = Window.partitionBy(*key_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select("_pid", *key_cols, "_first",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_rank"))
+    joined = _join_offsets(local, offsets, key_cols)
+    result = joined.withColumn(rank_col, (F.col("_pos") - F.col("_first") + 1 + F.col("_off_rank")).cast("long"))
+    return result.drop("_pid", "_pos", "_first", "_off_rank", *key_cols)
+
+
 def global_row_number(df: DataFrame, order: Sequence, name: str = "row_number", start: int = 1,
                       group: Sequence[str] = ()) -> DataFrame:
     """Consecutive numbers from ``start`` in ``order`` (within ``group``)."""

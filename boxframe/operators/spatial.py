@@ -1,18 +1,20 @@
 """Joins of two box tables that keep only pairs with IoU >= t.
 
-For t > 0 a pair with IoU >= t has both widths within a factor t of each
-other, and its x-overlap is at least t times the wider width.  Give each box
-the level L = floor(log2(t * width)): partners' levels differ by at most
-D = ceil(log2(1 / t)), and the x-overlap of a pair contains a multiple of
-2^min(L_a, L_b).  So each box emits, for its levels L - D .. L, the multiples
-of 2^level inside its x-interval (fewer than 2^(D + 2) / t rows), the two
-sides are equi-joined on (keys, level, multiple), and a pair is kept only at
-its canonical (lowest shared level, smallest multiple in the overlap), which
-yields every qualifying pair exactly once.
+For t > 0 a pair with IoU >= t has widths within a factor t of each other,
+and its x-overlap is non-empty.  Give each box the level
+L = floor(log2(t * width)) (not below ``MIN_LEVEL``): partners' levels differ
+by at most D = ceil(log2(1 / t)).  Each box emits, for its levels L - D .. L,
+the indices of the cells of size 2^level that its x-interval covers (at most
+2^(D + 1) / t + 2 per level), the two sides are equi-joined on
+(keys, level, cell), and a pair is kept only at its canonical key: the
+lower of the two levels and the cell holding the start of the overlap, which
+both boxes cover.  Every qualifying pair comes out exactly once.
 
 Compared with joining on the keys alone this never emits the all-pairs
-product of a crowded image, and the grid columns spread a hot key over many
-tasks.  For t <= 0 every pair qualifies, so the plain key join is used."""
+product of a crowded image, and the cell columns spread a hot key over many
+tasks.  The join is hinted as a shuffled hash join: the exploded sides grow
+with the data and the optimizer cannot estimate their size, so they are never
+broadcast.  For t <= 0 every pair qualifies and the plain key join is used."""
 
 from __future__ import annotations
 
@@ -28,8 +30,8 @@ LEFT_BOX = ("lx1", "ly1", "lx2", "ly2")
 RIGHT_BOX = ("rx1", "ry1", "rx2", "ry2")
 
 
-# Grid levels stop at 2^-40 so that grid indices stay within a long; boxes
-# narrower than that (far below a pixel) take the plain key join instead.
+# Levels stop at 2^-40 so that cell indices of frame coordinates stay far
+# inside a long; narrower boxes simply cover one or two cells of that size.
 MIN_LEVEL = -40
 
 
@@ -38,21 +40,13 @@ def _usable(box: Sequence[str]):
     return x1.isNotNull() & y1.isNotNull() & x2.isNotNull() & y2.isNotNull() & (x2 - x1 > 0) & (y2 - y1 > 0)
 
 
-def _width(box: Sequence[str]):
-    return F.col(box[2]) - F.col(box[0])
-
-
 def _grid_rows(df: DataFrame, box: Sequence[str], threshold: float, depth: int, prefix: str) -> DataFrame:
     x1, x2 = F.col(box[0]), F.col(box[2])
-    micro = 2.0 ** MIN_LEVEL / threshold
-    rows = df.where(_usable(box) & (_width(box) >= micro))
-    own = F.floor(F.log2(F.lit(threshold) * _width(box))).cast("int")
-    rows = rows.withColumn(f"{prefix}_lvl", own)
+    own = F.greatest(F.floor(F.log2(F.lit(threshold) * (x2 - x1))), F.lit(MIN_LEVEL)).cast("int")
+    rows = df.where(_usable(box)).withColumn(f"{prefix}_lvl", own)
     rows = rows.withColumn("_level", F.explode(F.sequence(F.col(f"{prefix}_lvl") - depth, F.col(f"{prefix}_lvl"))))
     cell = F.pow(F.lit(2.0), F.col("_level"))
-    first = F.ceil(x1 / cell)
-    last = F.floor(x2 / cell)
-    return rows.withColumn("_k", F.explode(F.sequence(first, last)))
+    return rows.withColumn("_k", F.explode(F.sequence(F.floor(x1 / cell), F.floor(x2 / cell))))
 
 
 def overlap_pairs(left: DataFrame, right: DataFrame, on: Sequence[str], threshold: float,
@@ -69,29 +63,18 @@ def overlap_pairs(left: DataFrame, right: DataFrame, on: Sequence[str], threshol
         return _key_join(left, right, on, keep_cols, iou, threshold, extra_condition)
     depth = max(0, math.ceil(math.log2(1.0 / threshold))) if threshold < 1 else 0
     lg = _grid_rows(left, left_box, threshold, depth, "_l")
-    rg = _grid_rows(right, right_box, threshold, depth, "_r")
+    rg = _grid_rows(right, right_box, threshold, depth, "_r").hint("shuffle_hash")
     cond = [F.col(f"l.{k}") == F.col(f"r.{k}") for k in on] + [
         F.col("l._level") == F.col("r._level"), F.col("l._k") == F.col("r._k")]
     joined = lg.alias("l").join(rg.alias("r"), cond)
     lvl = F.least(F.col("l._l_lvl"), F.col("r._r_lvl"))
-    canonical_k = F.ceil(F.greatest(F.col(f"l.{left_box[0]}"), F.col(f"r.{right_box[0]}"))
-                         / F.pow(F.lit(2.0), lvl))
+    canonical_k = F.floor(F.greatest(F.col(f"l.{left_box[0]}"), F.col(f"r.{right_box[0]}"))
+                          / F.pow(F.lit(2.0), lvl))
     joined = joined.where((F.col("l._level") == lvl) & (F.col("l._k") == canonical_k))
     if extra_condition is not None:
         joined = joined.where(extra_condition)
     out = joined.select(*keep_cols, iou.alias("iou"))
-    out = out.where(F.col("iou").isNotNull() & (F.col("iou") >= threshold))
-    # Pairs with a box narrower than the finest grid level: a partner of such a
-    # box is at most 1/t times wider, so both sides here are near-empty subsets.
-    micro = 2.0 ** MIN_LEVEL / threshold
-    partner = micro / threshold
-    l_micro = _usable(left_box) & (_width(left_box) < micro)
-    r_micro = _usable(right_box) & (_width(right_box) < micro)
-    tiny_a = _key_join(left.where(l_micro), right.where(_usable(right_box) & (_width(right_box) < partner)),
-                       on, keep_cols, iou, threshold, extra_condition)
-    tiny_b = _key_join(left.where(_usable(left_box) & (_width(left_box) >= micro) & (_width(left_box) < partner)),
-                       right.where(r_micro), on, keep_cols, iou, threshold, extra_condition)
-    return out.unionByName(tiny_a).unionByName(tiny_b)
+    return out.where(F.col("iou").isNotNull() & (F.col("iou") >= threshold))
 
 
 def _key_join(left, right, on, keep_cols, iou, threshold, extra_condition) -> DataFrame:

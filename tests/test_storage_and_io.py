@@ -138,3 +138,21 @@ def test_png_round_trip_and_corruption():
     assert image_info(data) == (True, 6, 4, 3)
     assert image_info(data[:-20])[0] is False
     assert image_info(b"")[0] is False
+
+
+def test_row_numbers_match_pandas_with_null_groups(spark):
+    from boxframe.operators.ranking import global_row_number
+
+    rng = np.random.default_rng(5)
+    # Made-up keys: a heavy group, a null group and small ones.
+    data = [(None if i % 11 == 0 else ("hot" if i % 2 else f"g{i % 5}"), int(rng.integers(0, 40)), i)
+            for i in range(2500)]
+    df = spark.createDataFrame(data, "g string, v long, k long")
+    out = global_row_number(df, order=["v", "k"], name="n", group=["g"]).toPandas()
+    import pandas as pd
+    ref = pd.DataFrame(data, columns=["g", "v", "k"]).fillna({"g": "<null>"}).sort_values(["g", "v", "k"])
+    ref["n_ref"] = ref.groupby("g").cumcount() + 1
+    out["g"] = out["g"].fillna("<null>")
+    merged = out.merge(ref, on=["g", "k"])
+    assert len(merged) == len(data)
+    assert (merged["n"] == merged["n_ref"]).all()
