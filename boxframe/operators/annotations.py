@@ -113,9 +113,10 @@ def class_vocabulary(annotations: DataFrame, split: str = "train") -> DataFrame:
 def encode_categories(annotations: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add ``category_idx``; null for a null class or one missing from the vocabulary.
 
-    The vocabulary is one row per distinct class name, bounded by the
-    label set (13 names here), so it is broadcast."""
-    return annotations.join(F.broadcast(vocabulary), "category", "left")
+    The vocabulary is derived from the data, so no broadcast is forced: AQE
+    broadcasts it from its measured size (a few rows in practice) and falls
+    back to a shuffle join if dirty data makes it large."""
+    return annotations.join(vocabulary, "category", "left")
 
 
 def enrich_annotations(annotations: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:

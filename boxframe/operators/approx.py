@@ -23,10 +23,10 @@ QUANTILE_ACCURACY = 1000
 def approx_distinct_with_exact_tail(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
     """Estimated distinct ``value`` per ``keys``; groups whose estimate is
     small are recounted exactly from their (few) rows.  The list of small
-    groups is bounded by the number of groups and is broadcast."""
+    groups is one row per group; AQE broadcasts it when it is small."""
     est = rows.groupBy(*keys).agg(F.approx_count_distinct(value, DISTINCT_RSD).alias("_est"))
     small = est.where(F.col("_est") < EXACT_BELOW).select(*keys)
-    exact = (rows.join(F.broadcast(small), keys, "left_semi")
+    exact = (rows.join(small, keys, "left_semi")
              .groupBy(*keys).agg(F.countDistinct(value).alias("_exact")))
     return est.join(exact, keys, "left").select(
         *keys, F.coalesce("_exact", "_est").cast("long").alias(name))

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from boxframe.session import ensure_checkpoint_dir
+
 
 def _order_exprs(order: Sequence) -> list:
     return [F.col(o) if isinstance(o, str) else o for o in order]
@@ -82,7 +84,11 @@ def running_totals(df: DataFrame, order: Sequence, group: Sequence[str] = (), su
                 pdf[f"_local_cum_{c}"] = cums[:, j]
             yield pdf
 
-    local = sorted_df.mapInPandas(number, out_schema).persist()
+    # Both the piece totals and the final rows read the numbered partitions;
+    # a reliable checkpoint in the shared folder computes them once and cuts
+    # the lineage, so a lost executor does not rerun the Python pass.
+    ensure_checkpoint_dir(spark)
+    local = sorted_df.mapInPandas(number, out_schema).checkpoint(eager=True)
 
     # One row per (partition, group) piece; bounded by partitions + groups.
     pieces = local.groupBy("_pid", *key_cols).agg(
@@ -104,12 +110,13 @@ def running_totals(df: DataFrame, order: Sequence, group: Sequence[str] = (), su
 
 def _join_offsets(local: DataFrame, offsets: DataFrame, key_cols: list[str]) -> DataFrame:
     """Attach each piece's offsets; a null group key is a group of its own.
-    The offsets table has at most partitions + groups rows."""
+    The offsets table has at most partitions + groups rows; AQE broadcasts
+    it from its measured size."""
     o = offsets.select(*[F.col(c).alias(f"_o{c}") for c in offsets.columns])
     cond = F.col("_pid") == F.col("_o_pid")
     for k in key_cols:
         cond = cond & F.col(k).eqNullSafe(F.col(f"_o{k}"))
-    joined = local.join(F.broadcast(o), cond, "left")
+    joined = local.join(o, cond, "left")
     for c in offsets.columns:
         if c not in ("_pid", *key_cols):
             joined = joined.withColumnRenamed(f"_o{c}", c)

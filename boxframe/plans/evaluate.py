@@ -118,9 +118,9 @@ def compare_runs(spark: SparkSession, folder: str, threshold: float = 0.5) -> Da
         "split", F.when(F.col("run").startswith("train"), "train").otherwise("val"))
     ann = ev.truth_boxes(annotations(spark, folder), None)
     runs = preds.select("run", "split").distinct()
-    # One truth copy per run evaluated against that split; runs are a handful
-    # of folder names, broadcast.
-    truth = ann.join(F.broadcast(runs), "split")
+    # One truth copy per run evaluated against that split; the run list is
+    # derived from the data, so AQE chooses the join from its measured size.
+    truth = ann.join(runs, "split")
     keyed_preds = preds.withColumn("image_id", F.concat_ws("\u0001", "run", "image_id"))
     keyed_truth = truth.withColumn("image_id", F.concat_ws("\u0001", "run", "image_id"))
     matches = ev.match_predictions(keyed_preds, keyed_truth, threshold)

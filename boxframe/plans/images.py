@@ -107,11 +107,12 @@ def drawn_images(drawing: DataFrame, image_files: DataFrame, split_of_path: bool
 
     The boxes of one image are gathered per image (bounded by its label
     document and prediction file) and joined to one copy of its file."""
-    boxes = drawing.groupBy("split", "image_id").agg(F.collect_list(F.struct(
-        "layer", "seq", "x1", "y1", "x2", "y2", "colour")).alias("boxes"))
+    boxes = drawing.groupBy(image_file_path(F.col("split"), F.col("image_id"), root).alias("path")).agg(
+        F.collect_list(F.struct("layer", "seq", "x1", "y1", "x2", "y2", "colour")).alias("boxes"))
+    # Joined on the path that de-duplicates the files, so the image bytes are
+    # shuffled once.
     files = img.image_bytes_by_path(image_files).where(F.col("valid"))
-    files = img.split_image_paths(files).select("path", "split", F.col("name").alias("image_id"), "content")
-    joined = files.join(boxes, ["split", "image_id"]).select("path", "image_id", "content", "boxes")
+    joined = files.join(boxes, "path").select("path", file_name(F.col("path")).alias("image_id"), "content", "boxes")
     return joined.mapInPandas(_draw_batches(thickness), _DRAWN)
 
 

@@ -66,6 +66,12 @@ def _base(spark: SparkSession) -> str:
     return base[len("file:"):] if base.startswith("file:") else base
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder, set up from ``spark.checkpoint.dir`` (or a
+    private temporary one in a local session)."""
+    return _base(spark)
+
+
 def shared_dir(spark: SparkSession, name: str) -> str:
     """A stable folder ``name`` under the shared checkpoint folder, for state
     that later runs of the same session reuse (caches, stream checkpoints)."""

@@ -21,6 +21,7 @@ from boxframe.operators import yolo
 from boxframe.operators.annotations import enrich_annotations, flatten_annotations
 from boxframe.sources.files import write_named_files
 from boxframe.sources.tables import LABEL_DOCS
+from boxframe.streaming.predictions import bucket_of, touched_buckets
 
 
 def label_doc_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -43,9 +44,17 @@ def export_labels_incrementally(spark: SparkSession, landing: str, class_names:
     log_root = os.path.join(out_dir, "_written")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(entries_root, f"batch={batch_id}"))
-        touched = batch.select("split", F.col("name").alias("image_id")).distinct()
-        stored = spark.read.parquet(entries_root).where(F.col("batch") <= batch_id).drop("batch")
+        here = os.path.join(entries_root, f"batch={batch_id}")
+        batch.withColumn("bucket", bucket_of("split", "name")).write.mode("overwrite") \
+            .partitionBy("bucket").parquet(here)
+        landed = spark.read.parquet(here)
+        touched = landed.select("split", F.col("name").alias("image_id")).distinct()
+        buckets = touched_buckets(landed.select("split", "name"), "split", "name")
+        if not buckets:
+            return
+        stored = (spark.read.parquet(entries_root)
+                  .where((F.col("batch") <= batch_id) & F.col("bucket").isin(buckets))
+                  .drop("batch", "bucket"))
         docs = stored.join(touched.withColumnRenamed("image_id", "name"), ["split", "name"], "left_semi")
         text = yolo.yolo_label_text(enrich_annotations(flatten_annotations(docs, root=root), vocab))
         targets = yolo.with_label_path(text, root).join(pre_existing, "label_path", "left_anti")
