@@ -110,13 +110,27 @@ def class_vocabulary(annotations: DataFrame, split: str = "train") -> DataFrame:
     return names.select("category", (F.row_number().over(w) - 1).cast("int").alias("category_idx"))
 
 
+# Largest dimension table (class names, run names) that is collected and
+# broadcast; beyond it the join shuffles.
+MAX_BROADCAST_ROWS = 10_000
+
+
+def small_dimension(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` as a broadcast local table when it has at most ``max_rows``
+    rows (checked by collecting at most max_rows + 1 of them), else ``df``
+    unchanged, so a derived dimension is broadcast only with a proven size."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+
+
 def encode_categories(annotations: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add ``category_idx``; null for a null class or one missing from the vocabulary.
 
-    The vocabulary is derived from the data, so no broadcast is forced: AQE
-    broadcasts it from its measured size (a few rows in practice) and falls
-    back to a shuffle join if dirty data makes it large."""
-    return annotations.join(vocabulary, "category", "left")
+    The vocabulary is derived from the data: it is broadcast once its size
+    is checked, and joined by shuffle if dirty data ever makes it large."""
+    return annotations.join(small_dimension(vocabulary), "category", "left")
 
 
 def enrich_annotations(annotations: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxframe.operators import evaluation as ev
+from boxframe.operators.annotations import small_dimension
 from boxframe.operators.ranking import running_totals
 from boxframe.plans.common import annotations, with_annotations
 from boxframe.session import work_dir
@@ -119,8 +120,8 @@ def compare_runs(spark: SparkSession, folder: str, threshold: float = 0.5) -> Da
     ann = ev.truth_boxes(annotations(spark, folder), None)
     runs = preds.select("run", "split").distinct()
     # One truth copy per run evaluated against that split; the run list is
-    # derived from the data, so AQE chooses the join from its measured size.
-    truth = ann.join(runs, "split")
+    # derived from the data and broadcast only after its size is checked.
+    truth = ann.join(small_dimension(runs), "split")
     keyed_preds = preds.withColumn("image_id", F.concat_ws("\u0001", "run", "image_id"))
     keyed_truth = truth.withColumn("image_id", F.concat_ws("\u0001", "run", "image_id"))
     matches = ev.match_predictions(keyed_preds, keyed_truth, threshold)
