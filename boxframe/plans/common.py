@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxframe.config import DATA_ROOT
 from boxframe.operators.annotations import enrich_annotations, flatten_annotations
+from boxframe.session import ensure_checkpoint_dir
 from boxframe.sources.tables import read_table
 
 
@@ -14,6 +15,15 @@ def annotations(spark: SparkSession, folder: str, root: str = DATA_ROOT) -> Data
     return flatten_annotations(read_table(spark, folder, "label_docs"), root=root)
 
 
+def reused(df: DataFrame) -> DataFrame:
+    """Materialise an input that a job reads several times (parsed
+    predictions feed the pair join, the final outcome join and the misses):
+    a reliable checkpoint in the shared checkpoint folder computes it once
+    and cuts its lineage, so retries after a lost executor start from it."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def enriched(spark: SparkSession, folder: str) -> DataFrame:
     return enrich_annotations(annotations(spark, folder))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from boxframe.operators import evaluation as ev
 from boxframe.operators.annotations import small_dimension
 from boxframe.operators.ranking import running_totals
-from boxframe.plans.common import annotations, with_annotations
+from boxframe.plans.common import annotations, reused, with_annotations
 from boxframe.session import work_dir
 from boxframe.sources.predictions import parse_prediction_lines, run_filter
 from boxframe.sources.tables import read_table
@@ -51,7 +51,7 @@ def decode_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _inputs(spark, folder, run, split):
-    preds = predictions(spark, folder, run).valid
+    preds = reused(predictions(spark, folder, run).valid)
     truth = ev.truth_boxes(annotations(spark, folder), split)
     return preds, truth
 
@@ -115,8 +115,13 @@ def compare_runs(spark: SparkSession, folder: str, threshold: float = 0.5) -> Da
 
     All runs are matched in one job: the run joins the match keys, and its
     split is derived from its name."""
-    preds = predictions(spark, folder).valid.withColumn(
-        "split", F.when(F.col("run").startswith("train"), "train").otherwise("val"))
+    parsed_dir = os.path.join(work_dir(spark, "compare_runs"), "predictions")
+    # The parsed predictions feed the match, the misses and the class list;
+    # they are written once to the shared work folder and scanned from there.
+    predictions(spark, folder).valid.withColumn(
+        "split", F.when(F.col("run").startswith("train"), "train").otherwise("val")) \
+        .write.mode("overwrite").parquet(parsed_dir)
+    preds = spark.read.parquet(parsed_dir)
     ann = ev.truth_boxes(annotations(spark, folder), None)
     runs = preds.select("run", "split").distinct()
     # One truth copy per run evaluated against that split; the run list is
