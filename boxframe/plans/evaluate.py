@@ -260,7 +260,9 @@ def average_precision(spark: SparkSession, folder: str, run: str = DEFAULT_RUN,
     per_class = per.groupBy("category", "npos").agg(
         F.max(F.when(F.col("threshold") == thresholds[0], F.col("ap"))).alias("ap50"),
         F.avg("ap").alias("ap50_95"))
-    overall = per_class.agg(F.lit("all").alias("category"), F.sum("npos").cast("long").alias("npos"),
+    # The "all" row holds the mean of every column over the classes, npos
+    # included (rounded to a whole count).
+    overall = per_class.agg(F.lit("all").alias("category"), F.round(F.avg("npos")).cast("long").alias("npos"),
                             F.avg("ap50").alias("ap50"), F.avg("ap50_95").alias("ap50_95"))
     return per_class.select("category", F.col("npos").cast("long").alias("npos"), "ap50", "ap50_95") \
         .unionByName(overall)
@@ -410,3 +412,31 @@ SELECT category_id, category, count(*) AS predictions FROM ({PREDICTIONS_SQL}) G
 FILTER_CONFIDENCE_SQL = f"""
 SELECT run, image_id, line_no, category, bbox_x1, bbox_y1, bbox_x2, bbox_y2, pred_conf
 FROM ({PREDICTIONS_SQL}) WHERE pred_conf >= 0.25"""
+
+PAIRWISE_IOU_SQL = _match_ctes() + """
+SELECT p.image_id, p.line_no, p.entry_id, p.obj_pos, t.category, p.iou
+FROM pairs p JOIN truth t ON t.entry_id = p.entry_id AND t.obj_pos = p.obj_pos"""
+
+PER_IMAGE_ERRORS_SQL = _match_ctes().replace(
+    "AND t.image_id IN (SELECT image_id FROM preds)", "") + """
+, ids AS (SELECT image_id FROM preds UNION SELECT image_id FROM truth WHERE category IS NOT NULL)
+SELECT i.image_id,
+       (SELECT count(*) FROM matches m WHERE m.image_id = i.image_id AND m.tp) AS tp,
+       (SELECT count(*) FROM matches m WHERE m.image_id = i.image_id AND NOT m.tp) AS fp,
+       (SELECT count(*) FROM missed f WHERE f.image_id = i.image_id) AS fn,
+       (SELECT count(*) FROM truth t WHERE t.image_id = i.image_id AND t.category IS NOT NULL) AS truth_boxes
+FROM ids i"""
+
+METRICS_BY_CONDITION_SQL = _match_ctes() + """
+, firsts AS (SELECT image_id, arg_min(weather, entry_id) AS weather, arg_min(timeofday, entry_id) AS timeofday
+             FROM ann WHERE split = 'val' GROUP BY image_id),
+  rows AS (SELECT f.weather, f.timeofday, CASE WHEN m.tp THEN 1 ELSE 0 END AS tp,
+                  CASE WHEN m.tp THEN 0 ELSE 1 END AS fp, 0 AS fn
+           FROM matches m LEFT JOIN firsts f ON f.image_id = m.image_id
+           UNION ALL
+           SELECT f.weather, f.timeofday, 0, 0, 1 FROM missed x LEFT JOIN firsts f ON f.image_id = x.image_id),
+  c AS (SELECT weather, timeofday, sum(tp) AS tp, sum(fp) AS fp, sum(fn) AS fn FROM rows GROUP BY ALL)
+SELECT weather, timeofday, tp, fp, fn,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS recall
+FROM c"""

@@ -19,7 +19,7 @@ from boxframe.functions.text import file_name, image_file_path
 from boxframe.operators import images as img
 from boxframe.operators.evaluation import truth_boxes
 from boxframe.operators.ranking import global_row_number, seeded_order
-from boxframe.plans.common import annotations, enriched
+from boxframe.plans.common import annotations, enriched, with_annotations
 from boxframe.plans.evaluate import DEFAULT_RUN, predictions
 from boxframe.session import work_dir
 from boxframe.sources.files import write_named_files
@@ -333,3 +333,11 @@ def dataset_profile(spark: SparkSession, folder: str, overlap_iou: float = 0.7)
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# DuckDB reference SQL of the catalog: the smallest path whose file name is the image id.
+IMAGE_CATALOG_SQL = with_annotations("""
+, f AS (SELECT regexp_extract(path, '([^/]*)$', 1) AS image_id, min(path) AS path, count(DISTINCT path) AS copies
+        FROM image_files GROUP BY 1)
+SELECT i.image_id, f.path, coalesce(f.copies, 0) AS copies
+FROM (SELECT DISTINCT image_id FROM ann) i LEFT JOIN f ON f.image_id = i.image_id""")

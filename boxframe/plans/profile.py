@@ -279,3 +279,76 @@ SELECT * FROM (
          WHEN bbox_x1 < 0 OR bbox_y1 < 0 OR bbox_x2 > 1280 OR bbox_y2 > 720 THEN 'outside_frame'
     END AS reason
   FROM ann WHERE obj_pos IS NOT NULL) WHERE reason IS NOT NULL""")
+
+COLUMN_DISTRIBUTION_SQL = with_annotations("""
+, c AS (SELECT traffic_light_color AS value, split, count(*) AS count FROM ann
+        WHERE traffic_light_color IS NOT NULL GROUP BY 1, 2)
+SELECT value, split, count, count * 100.0 / sum(count) OVER (PARTITION BY split) AS percentage FROM c""")
+
+ENRICH_ANNOTATIONS_SQL = with_annotations("""
+, v AS (SELECT category, CAST(row_number() OVER (ORDER BY category COLLATE "binary") - 1 AS INTEGER) AS category_idx
+        FROM (SELECT DISTINCT category FROM ann WHERE split = 'train' AND category IS NOT NULL))
+SELECT a.entry_id, a.obj_pos, a.split, a.image_id, a.category,
+       (bbox_x1 + bbox_x2) / 2 AS center_x, (bbox_y1 + bbox_y2) / 2 AS center_y,
+       bbox_x2 - bbox_x1 AS width, bbox_y2 - bbox_y1 AS height,
+       (bbox_x1 + bbox_x2) / 2 / 1280 AS center_x_norm, (bbox_y1 + bbox_y2) / 2 / 720 AS center_y_norm,
+       (bbox_x2 - bbox_x1) / 1280 AS width_norm, (bbox_y2 - bbox_y1) / 720 AS height_norm, v.category_idx
+FROM ann a LEFT JOIN v ON v.category = a.category""")
+
+FILTER_BY_SQL = with_annotations("""
+SELECT entry_id, obj_pos, split, image_id, weather, category, bbox_x1, bbox_y1, bbox_x2, bbox_y2 FROM ann
+WHERE split = 'val' AND weather = 'rainy' AND category = 'pedestrian'""")
+
+HEAD_IMAGES_SQL = with_annotations("""
+SELECT entry_id, obj_pos, split, image_id, category FROM ann
+WHERE entry_id IN (SELECT entry_id FROM (
+  SELECT entry_id, row_number() OVER (PARTITION BY split ORDER BY entry_id) AS r FROM label_docs) WHERE r <= 100)""")
+
+TAKE_ROWS_SQL = with_annotations("""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY entry_id, obj_pos NULLS FIRST) - 1 AS position, entry_id, obj_pos, image_id, category
+  FROM ann WHERE split = 'train') WHERE position < 8""")
+
+BOX_SIZE_BY_CLASS_SQL = with_annotations("""
+, b AS (SELECT category, split, bbox_x2 - bbox_x1 AS w, bbox_y2 - bbox_y1 AS h,
+               (bbox_x2 - bbox_x1) * (bbox_y2 - bbox_y1) AS area FROM ann
+        WHERE category IS NOT NULL AND bbox_x1 IS NOT NULL AND bbox_x2 IS NOT NULL
+          AND bbox_y1 IS NOT NULL AND bbox_y2 IS NOT NULL)
+SELECT category, split, count(*) AS boxes, avg(w) AS mean_width, avg(h) AS mean_height, avg(area) AS mean_area,
+       min(area) AS min_area, max(area) AS max_area, quantile_disc(area, 0.5) AS median_area,
+       count(*) FILTER (WHERE area < 1024) AS small,
+       count(*) FILTER (WHERE area >= 1024 AND area < 9216) AS medium,
+       count(*) FILTER (WHERE area >= 9216) AS large
+FROM b GROUP BY ALL""")
+
+OVERLAPPING_BOXES_SQL = with_annotations("""
+, b AS (SELECT * FROM ann WHERE obj_pos IS NOT NULL AND bbox_x1 IS NOT NULL AND bbox_y1 IS NOT NULL
+          AND bbox_x2 IS NOT NULL AND bbox_y2 IS NOT NULL),
+  p AS (SELECT a.entry_id, a.obj_pos AS obj_pos_a, b.obj_pos AS obj_pos_b, a.image_id, a.category AS category_a,
+               b.category AS category_b,
+               greatest(least(a.bbox_x2, b.bbox_x2) - greatest(a.bbox_x1, b.bbox_x1), 0)
+                 * greatest(least(a.bbox_y2, b.bbox_y2) - greatest(a.bbox_y1, b.bbox_y1), 0) AS inter,
+               (a.bbox_x2 - a.bbox_x1) * (a.bbox_y2 - a.bbox_y1) + (b.bbox_x2 - b.bbox_x1) * (b.bbox_y2 - b.bbox_y1)
+                 AS area_sum
+        FROM b a JOIN b b ON a.entry_id = b.entry_id AND a.obj_pos < b.obj_pos)
+SELECT entry_id, obj_pos_a, obj_pos_b, image_id, category_a, category_b,
+       CASE WHEN area_sum - inter > 0 THEN inter / (area_sum - inter) ELSE 0.0 END AS iou
+FROM p WHERE CASE WHEN area_sum - inter > 0 THEN inter / (area_sum - inter) ELSE 0.0 END >= 0.7""")
+
+DUPLICATE_ENTRIES_SQL = """
+SELECT name AS image_id, count(*) FILTER (WHERE split = 'train') AS train_entries,
+       count(*) FILTER (WHERE split = 'val') AS val_entries,
+       count(DISTINCT to_json({'t': timestamp, 'a': attributes, 'l': labels})) = 1 AS identical
+FROM label_docs GROUP BY name HAVING count(*) > 1"""
+
+CLASS_BALANCE_BY_SPLIT_SQL = with_annotations("""
+, c AS (SELECT category, split, count(*) AS n FROM ann WHERE category IS NOT NULL GROUP BY ALL),
+  s AS (SELECT *, n * 100.0 / sum(n) OVER (PARTITION BY split) AS pct FROM c)
+SELECT category, coalesce(sum(n) FILTER (WHERE split = 'train'), 0) AS train_count,
+       coalesce(sum(n) FILTER (WHERE split = 'val'), 0) AS val_count,
+       coalesce(sum(pct) FILTER (WHERE split = 'train'), 0.0) AS train_share,
+       coalesce(sum(pct) FILTER (WHERE split = 'val'), 0.0) AS val_share,
+       coalesce(sum(pct) FILTER (WHERE split = 'val'), 0.0) - coalesce(sum(pct) FILTER (WHERE split = 'train'), 0.0)
+         AS share_difference,
+       coalesce(sum(n) FILTER (WHERE split = 'train'), 0) = 0 AS val_only
+FROM s GROUP BY category""")

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from boxframe.config import DATA_ROOT
 from boxframe.operators.annotations import ANNOTATION_COLUMNS, CSV_COLUMNS, flatten_annotations, head_entries
 from boxframe.operators.detections import coco_results, yolo_prediction_text
-from boxframe.plans.common import annotations
+from boxframe.plans.common import ANNOTATIONS_SQL, annotations, with_annotations
 from boxframe.plans.evaluate import DEFAULT_RUN, predictions
 from boxframe.session import shared_dir, work_dir
 from boxframe.sources.files import write_named_files
@@ -168,3 +168,9 @@ def write_yolo_predictions(spark: SparkSession, folder: str, run: str = DEFAULT_
     log_dir = os.path.join(out_dir, "_written")
     write_named_files(rows, out_dir, force=force).write.mode("overwrite").parquet(log_dir)
     return rows.select("image_id", "lines", "text")
+
+
+# DuckDB reference SQL: the stored annotation table, and its CSV columns.
+PREPARE_ANNOTATIONS_SQL = ANNOTATIONS_SQL
+LOAD_OR_BUILD_ANNOTATIONS_SQL = ANNOTATIONS_SQL
+ANNOTATIONS_CSV_ROUNDTRIP_SQL = with_annotations(f"SELECT {', '.join(CSV_COLUMNS)} FROM ann")

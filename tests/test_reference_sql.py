@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from boxframe.plans import evaluate, profile
+from boxframe.plans import evaluate, images, profile, storage
 from compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from conftest import data_dir
 
@@ -30,6 +30,21 @@ CASES = [
     (evaluate.match_predictions, evaluate.MATCH_PREDICTIONS_SQL),
     (evaluate.missed_ground_truth, evaluate.MISSED_GROUND_TRUTH_SQL),
     (evaluate.evaluate_detections, evaluate.EVALUATE_DETECTIONS_SQL),
+    (evaluate.pairwise_iou, evaluate.PAIRWISE_IOU_SQL),
+    (evaluate.per_image_errors, evaluate.PER_IMAGE_ERRORS_SQL),
+    (evaluate.metrics_by_condition, evaluate.METRICS_BY_CONDITION_SQL),
+    (profile.column_distribution, profile.COLUMN_DISTRIBUTION_SQL),
+    (profile.enrich_annotations, profile.ENRICH_ANNOTATIONS_SQL),
+    (profile.filter_by, profile.FILTER_BY_SQL),
+    (profile.head_images, profile.HEAD_IMAGES_SQL),
+    (profile.take_rows, profile.TAKE_ROWS_SQL),
+    (profile.box_size_by_class, profile.BOX_SIZE_BY_CLASS_SQL),
+    (profile.overlapping_boxes, profile.OVERLAPPING_BOXES_SQL),
+    (profile.duplicate_entries, profile.DUPLICATE_ENTRIES_SQL),
+    (profile.class_balance_by_split, profile.CLASS_BALANCE_BY_SPLIT_SQL),
+    (storage.prepare_annotations, storage.PREPARE_ANNOTATIONS_SQL),
+    (storage.annotations_csv_roundtrip, storage.ANNOTATIONS_CSV_ROUNDTRIP_SQL),
+    (images.image_catalog, images.IMAGE_CATALOG_SQL),
 ]
 
 
