@@ -216,8 +216,12 @@ def batch_assignment(examples: DataFrame, batch_size: int = 16, shuffle: bool =
 
 def assign_batches(spark: SparkSession, folder: str, batch_size: int = 16, shuffle: bool = True, seed: int = 0,
                    out_dir: str | None = None) -> DataFrame:
-    """Batch assignment of the training examples, with one shard folder per
-    batch written under ``out_dir``."""
+    """Batch assignment of the training examples, with one shard file per
+    batch written under ``out_dir/shards``.
+
+    Shards are range-partitioned by batch (a batch never straddles two
+    tasks) and sorted by (batch, slot); cutting files every ``batch_size``
+    rows then yields exactly one file per batch, in one flat folder."""
     if out_dir is None:
         out_dir = work_dir(spark, "assign_batches")
     examples = training_examples_frame(spark, folder)
@@ -227,7 +231,7 @@ def assign_batches(spark: SparkSession, folder: str, batch_size: int = 16, shuff
     batches = spark.read.parquet(assignment_dir)
     shards = examples.join(batches, ["entry_id", "obj_pos"])
     (shards.repartitionByRange("batch").sortWithinPartitions("batch", "slot")
-     .write.mode("overwrite").partitionBy("batch").parquet(os.path.join(out_dir, "shards")))
+     .write.mode("overwrite").option("maxRecordsPerFile", batch_size).parquet(os.path.join(out_dir, "shards")))
     return batches
 
 

@@ -37,7 +37,7 @@ def _land_in_rounds(spark, df, order_col, base, run, chunks=6):
 def test_ingest_and_incremental_evaluation_equal_batch(spark):
     folder = data_dir("odd")
     base = tempfile.mkdtemp(prefix="stream-")
-    lines = read_table(spark, folder, "prediction_lines").withColumn("_o", F.monotonically_increasing_id())
+    lines = read_table(spark, folder, "prediction_lines", spread=False).withColumn("_o", F.monotonically_increasing_id())
     names = read_table(spark, folder, "class_names")
     truth = truth_boxes(annotations(spark, folder), "val")
     out1, out2 = os.path.join(base, "ingest"), os.path.join(base, "eval")
