@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boxframe.config import DATA_ROOT
 from boxframe.operators.annotations import enrich_annotations, flatten_annotations
@@ -15,6 +16,23 @@ def annotations(spark: SparkSession, folder: str, root: str = DATA_ROOT) -> Data
     return flatten_annotations(read_table(spark, folder, "label_docs"), root=root)
 
 
+# Columns that belong to the whole label entry rather than to one box.
+ENTRY_COLUMNS = ("entry_id", "split", "image_id", "weather", "timeofday", "scene", "timestamp")
+
+
+def entries(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per label entry that yields annotation rows, with the
+    entry-level columns of the annotation table.  For distinct-image counts
+    over entry attributes this gives the same answer as the exploded table
+    without reading or shuffling the boxes."""
+    docs = read_table(spark, folder, "label_docs")
+    docs = docs.where(F.col("labels").isNull() | (F.size("labels") > 0))
+    return docs.select("entry_id", "split", F.col("name").alias("image_id"),
+                       F.col("attributes.weather").alias("weather"),
+                       F.col("attributes.timeofday").alias("timeofday"),
+                       F.col("attributes.scene").alias("scene"), "timestamp")
+
+
 def reused(df: DataFrame) -> DataFrame:
     """Materialise an input that a job reads several times (parsed
     predictions feed the pair join, the final outcome join and the misses):

@@ -143,9 +143,11 @@ def metrics_by_condition(spark: SparkSession, folder: str, run: str = DEFAULT_RU
     """Precision and recall per (weather, timeofday) of the image."""
     preds, truth = _inputs(spark, folder, run, split)
     matches, missed, _ = evaluation_tables(preds, truth, threshold)
-    entries = annotations(spark, folder).where(F.col("split") == split)
-    first = entries.groupBy("image_id").agg(
-        F.min(F.struct("entry_id", "weather", "timeofday")).alias("e")).select(
+    # Every label entry counts here, also one whose labels are empty.
+    docs = read_table(spark, folder, "label_docs").where(F.col("split") == split)
+    first = docs.groupBy(F.col("name").alias("image_id")).agg(
+        F.min(F.struct("entry_id", F.col("attributes.weather").alias("weather"),
+                       F.col("attributes.timeofday").alias("timeofday"))).alias("e")).select(
         "image_id", F.col("e.weather").alias("weather"), F.col("e.timeofday").alias("timeofday"))
     m = matches.join(first, "image_id", "left").groupBy("weather", "timeofday").agg(
         F.count_if(F.col("tp")).alias("tp"), F.count_if(~F.col("tp")).alias("fp"))
@@ -428,8 +430,9 @@ SELECT i.image_id,
 FROM ids i"""
 
 METRICS_BY_CONDITION_SQL = _match_ctes() + """
-, firsts AS (SELECT image_id, arg_min(weather, entry_id) AS weather, arg_min(timeofday, entry_id) AS timeofday
-             FROM ann WHERE split = 'val' GROUP BY image_id),
+, firsts AS (SELECT name AS image_id, arg_min(attributes.weather, entry_id) AS weather,
+                    arg_min(attributes.timeofday, entry_id) AS timeofday
+             FROM label_docs WHERE split = 'val' GROUP BY name),
   rows AS (SELECT f.weather, f.timeofday, CASE WHEN m.tp THEN 1 ELSE 0 END AS tp,
                   CASE WHEN m.tp THEN 0 ELSE 1 END AS fp, 0 AS fn
            FROM matches m LEFT JOIN firsts f ON f.image_id = m.image_id

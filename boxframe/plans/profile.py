@@ -9,18 +9,21 @@ from boxframe.operators import annotations as ann
 from boxframe.operators import approx, quality, sampling
 from boxframe.operators import distributions as dist
 from boxframe.operators.extremes import extreme_boxes as _extreme_boxes
-from boxframe.plans.common import annotations, enriched, with_annotations
+from boxframe.plans.common import ENTRY_COLUMNS, annotations, enriched, entries, with_annotations
 from boxframe.sources.tables import read_table
 
 
 def image_distribution(spark: SparkSession, folder: str, column: str = "weather") -> DataFrame:
-    """Distinct images per value of ``column`` and split, with shares and label text."""
-    return dist.image_distribution(annotations(spark, folder), column)
+    """Distinct images per value of ``column`` and split, with shares and label text.
+
+    An entry-level column is counted over the entries themselves: the
+    distinct count does not depend on how many boxes repeat the value."""
+    source = entries(spark, folder) if column in ENTRY_COLUMNS else annotations(spark, folder)
+    return dist.image_distribution(source, column)
 
 
 def _attribute_distribution(spark: SparkSession, folder: str, column: str) -> DataFrame:
-    d = dist.image_distribution(annotations(spark, folder), column)
-    return d.withColumnRenamed("value", column)
+    return image_distribution(spark, folder, column).withColumnRenamed("value", column)
 
 
 def weather_distribution(spark: SparkSession, folder: str) -> DataFrame:
