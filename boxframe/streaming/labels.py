@@ -15,6 +15,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from boxframe.config import DATA_ROOT
 from boxframe.operators import yolo
@@ -24,6 +25,9 @@ from boxframe.sources.tables import LABEL_DOCS
 from boxframe.streaming.predictions import bucket_of, touched_buckets
 
 
+_LANDED = T.StructType(LABEL_DOCS.fields + [T.StructField("bucket", T.IntegerType())])
+
+
 def label_doc_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     return (spark.readStream.schema(LABEL_DOCS).option("maxFilesPerTrigger", files_per_batch)
             .option("maxFileAge", "36500d").parquet(landing))
@@ -47,7 +51,7 @@ def export_labels_incrementally(spark: SparkSession, landing: str, class_names:
         here = os.path.join(entries_root, f"batch={batch_id}")
         batch.withColumn("bucket", bucket_of("split", "name")).write.mode("overwrite") \
             .partitionBy("bucket").parquet(here)
-        landed = spark.read.parquet(here)
+        landed = spark.read.schema(_LANDED).parquet(here)
         touched = landed.select("split", F.col("name").alias("image_id")).distinct()
         buckets = touched_buckets(landed.select("split", "name"), "split", "name")
         if not buckets:

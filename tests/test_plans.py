@@ -38,5 +38,5 @@ def test_run_filter_reaches_scan(spark):
 
 def test_projection_is_pruned(spark):
     plan = _plan(profile.weather_distribution(spark, data_dir("sf0.001")))
-    scan = [line for line in plan.splitlines() if "ReadSchema" in line or "FileScan" in line]
-    assert scan and all("labels" not in line.split("ReadSchema")[-1] for line in scan if "ReadSchema" in line)
+    schemas = [line.split("ReadSchema:")[-1] for line in plan.splitlines() if "ReadSchema:" in line]
+    assert schemas and all("timestamp" not in s and "entry_id" not in s for s in schemas)
