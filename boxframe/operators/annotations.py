@@ -71,6 +71,15 @@ def flatten_annotations(label_docs: DataFrame, root: str = DATA_ROOT, img_width:
 WINDOW_GROUP_LIMIT = 1000
 
 
+def tag_split(rows: DataFrame, split: str, root: str = DATA_ROOT, img_width: int = IMG_WIDTH,
+              img_height: int = IMG_HEIGHT) -> DataFrame:
+    """Add ``split``, the split's ``image_path`` and the assumed frame size to
+    rows that came from one split's label document."""
+    return rows.withColumns({
+        "split": F.lit(split), "image_path": F.lit(f"{root}/images/all/{split}"),
+        "img_width": F.lit(img_width).cast("int"), "img_height": F.lit(img_height).cast("int")})
+
+
 def head_entries(label_docs: DataFrame, n: int) -> DataFrame:
     """The first ``n`` entries of each split by ``entry_id``, before flattening;
     ``n <= 0`` keeps all.  Small n is a per-split top-n trimmed map-side;
