@@ -28,7 +28,7 @@ def coco_class_profile(spark: SparkSession, folder: str) -> DataFrame:
     return class_profile(_boxes(spark, folder).boxes)
 
 
-# DuckDB reference SQL of the COCO box rows.
+# DuckDB check SQL of the COCO box rows.
 READ_COCO_SQL = """
 SELECT a.id, a.image_id, i.file_name, i.width, i.height, a.category_id, c.name AS category,
        a.bbox[1] AS x1, a.bbox[2] AS y1, a.bbox[1] + a.bbox[3] AS x2, a.bbox[2] + a.bbox[4] AS y2,

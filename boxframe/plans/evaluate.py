@@ -330,7 +330,7 @@ def suppress_overlaps(spark: SparkSession, folder: str, run: str = DEFAULT_RUN,
                        "pred_conf")
 
 
-# ---------------------------------------------------------------- DuckDB reference SQL
+# ---------------------------------------------------------------- DuckDB check SQL
 
 # Valid prediction lines of every run, parsed as the reader does.
 PREDICTIONS_SQL = r"""

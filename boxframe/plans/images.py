@@ -339,7 +339,7 @@ def dataset_profile(spark: SparkSession, folder: str, overlap_iou: float = 0.7)
     return out
 
 
-# DuckDB reference SQL of the catalog: the smallest path whose file name is the image id.
+# DuckDB check SQL of the catalog: the smallest path whose file name is the image id.
 IMAGE_CATALOG_SQL = with_annotations("""
 , f AS (SELECT regexp_extract(path, '([^/]*)$', 1) AS image_id, min(path) AS path, count(DISTINCT path) AS copies
         FROM image_files GROUP BY 1)

@@ -182,7 +182,7 @@ def approx_box_area_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_box_area_quantiles(enriched(spark, folder))
 
 
-# ---------------------------------------------------------------- DuckDB reference SQL
+# ---------------------------------------------------------------- DuckDB check SQL
 
 def _distribution_sql(column: str) -> str:
     return with_annotations(f"""

@@ -170,7 +170,7 @@ def write_yolo_predictions(spark: SparkSession, folder: str, run: str = DEFAULT_
     return rows.select("image_id", "lines", "text")
 
 
-# DuckDB reference SQL: the stored annotation table, and its CSV columns.
+# DuckDB check SQL: the stored annotation table, and its CSV columns.
 PREPARE_ANNOTATIONS_SQL = ANNOTATIONS_SQL
 LOAD_OR_BUILD_ANNOTATIONS_SQL = ANNOTATIONS_SQL
 ANNOTATIONS_CSV_ROUNDTRIP_SQL = with_annotations(f"SELECT {', '.join(CSV_COLUMNS)} FROM ann")

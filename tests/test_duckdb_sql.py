@@ -1,4 +1,4 @@
-"""Each job against its DuckDB reference SQL over the same tables."""
+"""Each job against its DuckDB check SQL over the same tables."""
 
 from __future__ import annotations
 
@@ -50,7 +50,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, job, sql):
+def test_matches_duckdb_sql(spark, folder, job, sql):
     path = data_dir(folder)
     df = job(spark, path)
     columns = [c for c in df.columns if c != "text"]

@@ -1,5 +1,5 @@
 """Streaming ingest, evaluation and label export against their batch jobs,
-with files landing in two rounds (a stop and a restart)."""
+with files landing in two waves (a stop and a restart)."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ from boxframe.streaming import predictions as pred_stream
 from conftest import data_dir
 
 
-def _land_in_rounds(spark, df, order_col, base, run, chunks=6):
+def _land_in_waves(spark, df, order_col, base, run, chunks=6):
     staging = os.path.join(base, "staging")
     df.repartitionByRange(chunks, order_col).sortWithinPartitions(order_col).write.parquet(staging)
     files = sorted(glob.glob(os.path.join(staging, "part-*.parquet")))
@@ -46,7 +46,7 @@ def test_ingest_and_incremental_evaluation_equal_batch(spark):
         pred_stream.ingest_predictions(spark, landing, names, out1, os.path.join(base, "ck1"))
         pred_stream.evaluate_predictions_incrementally(spark, landing, names, truth, out2, os.path.join(base, "ck2"))
 
-    _land_in_rounds(spark, lines, "_o", base, run)
+    _land_in_waves(spark, lines, "_o", base, run)
     got = pred_stream.read_ingested(spark, out1)
     want = evaluate.read_yolo_predictions(spark, folder)
     cols = want.columns
@@ -69,7 +69,7 @@ def test_incremental_label_export_matches_batch_export(spark):
     def run(landing):
         label_stream.export_labels_incrementally(spark, landing, names, existing, out, os.path.join(base, "ck"))
 
-    _land_in_rounds(spark, docs, "entry_id", base, run)
+    _land_in_waves(spark, docs, "entry_id", base, run)
     streamed = label_stream.label_folder(spark, out, existing)
     # The batch export with the manifest's class numbering instead of the train vocabulary.
     text = yolo.yolo_label_text(enrich_annotations(annotations(spark, folder), label_stream.manifest_vocabulary(names)))
