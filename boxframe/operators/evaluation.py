@@ -35,13 +35,13 @@ def truth_boxes(annotations: DataFrame, split: str | None) -> DataFrame:
 
 
 def _pred_side(preds: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    return preds.select("image_id", "category", "line_no", "pred_conf", *extra,
+    return preds.select(*extra, "image_id", "category", "line_no", "pred_conf",
                         F.col("bbox_x1").alias("lx1"), F.col("bbox_y1").alias("ly1"),
                         F.col("bbox_x2").alias("lx2"), F.col("bbox_y2").alias("ly2"))
 
 
-def _truth_side(truth: DataFrame, category_as: str = "category") -> DataFrame:
-    return truth.select("image_id", F.col("category").alias(category_as), "entry_id", "obj_pos",
+def _truth_side(truth: DataFrame, category_as: str = "category", extra: Sequence[str] = ()) -> DataFrame:
+    return truth.select(*extra, "image_id", F.col("category").alias(category_as), "entry_id", "obj_pos",
                         F.col("bbox_x1").alias("rx1"), F.col("bbox_y1").alias("ry1"),
                         F.col("bbox_x2").alias("rx2"), F.col("bbox_y2").alias("ry2"))
 
@@ -59,52 +59,63 @@ def pairwise_iou(preds: DataFrame, truth: DataFrame) -> DataFrame:
                          F.col("p.category").alias("category"), iou.alias("iou"))
 
 
-def candidate_pairs(preds: DataFrame, truth: DataFrame, threshold: float, by_class: bool = True) -> DataFrame:
-    """(image_id, category, line_no, pred_conf, entry_id, obj_pos, truth_category, iou)
-    for pairs with IoU >= threshold; same class only when ``by_class``."""
-    left = _pred_side(preds)
+def candidate_pairs(preds: DataFrame, truth: DataFrame, threshold: float, by_class: bool = True,
+                    scope: Sequence[str] = ()) -> DataFrame:
+    """(scope..., image_id, category, line_no, pred_conf, entry_id, obj_pos,
+    truth_category, iou) for pairs with IoU >= threshold; same class only
+    when ``by_class``.  ``scope`` columns (such as a run) must be equal too."""
+    scope = list(scope)
+    left = _pred_side(preds, scope)
     if by_class:
-        right = _truth_side(truth)
-        pairs = overlap_pairs(left, right, ["image_id", "category"], threshold)
+        right = _truth_side(truth, extra=scope)
+        pairs = overlap_pairs(left, right, [*scope, "image_id", "category"], threshold)
         return pairs.withColumn("truth_category", F.col("category"))
-    right = _truth_side(truth, "truth_category")
-    return overlap_pairs(left, right, ["image_id"], threshold)
+    right = _truth_side(truth, "truth_category", scope)
+    return overlap_pairs(left, right, [*scope, "image_id"], threshold)
 
 
-def match_predictions(preds: DataFrame, truth: DataFrame, threshold: float = 0.5) -> DataFrame:
+def match_predictions(preds: DataFrame, truth: DataFrame, threshold: float = 0.5,
+                      scope: Sequence[str] = ()) -> DataFrame:
     """File-order matching: one row per prediction with ``tp`` and, for true
     positives, the matched box and its IoU.
 
     1. a prediction's best box: highest IoU, ties to the lowest (entry_id, obj_pos);
     2. it counts only at IoU >= threshold;
-    3. a box goes to the lowest line_no among predictions that chose it."""
-    pairs = candidate_pairs(preds, truth, threshold)
-    best = pairs.groupBy("image_id", "line_no").agg(
+    3. a box goes to the lowest line_no among predictions that chose it.
+
+    ``scope`` columns (such as a run) separate independent evaluations: a box
+    is claimed once per scope."""
+    scope = list(scope)
+    pairs = candidate_pairs(preds, truth, threshold, scope=scope)
+    best = pairs.groupBy(*scope, "image_id", "line_no").agg(
         F.min(F.struct((-F.col("iou")).alias("neg_iou"), "entry_id", "obj_pos")).alias("b"))
-    best = best.select("image_id", "line_no", F.col("b.entry_id").alias("entry_id"),
+    best = best.select(*scope, "image_id", "line_no", F.col("b.entry_id").alias("entry_id"),
                        F.col("b.obj_pos").alias("obj_pos"), (-F.col("b.neg_iou")).alias("iou"))
-    winners = best.groupBy("entry_id", "obj_pos").agg(F.min(F.struct("line_no", "image_id", "iou")).alias("w"))
+    winners = best.groupBy(*scope, "entry_id", "obj_pos").agg(
+        F.min(F.struct("line_no", "image_id", "iou")).alias("w"))
     winners = winners.select(
-        F.col("w.image_id").alias("image_id"), F.col("w.line_no").alias("line_no"),
+        *scope, F.col("w.image_id").alias("image_id"), F.col("w.line_no").alias("line_no"),
         F.col("entry_id").alias("matched_entry_id"), F.col("obj_pos").alias("matched_obj_pos"),
         F.col("w.iou").alias("iou"))
-    out = preds.select("image_id", "line_no", "category", "pred_conf").join(
-        winners, ["image_id", "line_no"], "left")
-    return out.select("image_id", "line_no", "category", "pred_conf",
+    out = preds.select(*scope, "image_id", "line_no", "category", "pred_conf").join(
+        winners, [*scope, "image_id", "line_no"], "left")
+    return out.select(*scope, "image_id", "line_no", "category", "pred_conf",
                       F.col("matched_entry_id").isNotNull().alias("tp"),
                       "matched_entry_id", "matched_obj_pos", "iou")
 
 
 def missed_ground_truth(preds: DataFrame, truth: DataFrame, matches: DataFrame,
-                        count_unpredicted_images: bool = False) -> DataFrame:
+                        count_unpredicted_images: bool = False, scope: Sequence[str] = ()) -> DataFrame:
     """Classed truth boxes that no prediction matched; by default only in
-    images that have at least one prediction."""
-    t = truth.where(F.col("category").isNotNull()).select("entry_id", "obj_pos", "image_id", "category")
+    images that have at least one prediction (of the same scope)."""
+    scope = list(scope)
+    t = truth.where(F.col("category").isNotNull()).select(*scope, "entry_id", "obj_pos", "image_id", "category")
     if not count_unpredicted_images:
-        t = t.join(preds.select("image_id").distinct(), "image_id", "left_semi")
+        t = t.join(preds.select(*scope, "image_id").distinct(), [*scope, "image_id"], "left_semi")
     matched = matches.where(F.col("tp")).select(
-        F.col("matched_entry_id").alias("entry_id"), F.col("matched_obj_pos").alias("obj_pos"))
-    return t.join(matched, ["entry_id", "obj_pos"], "left_anti").select("entry_id", "obj_pos", "image_id", "category")
+        *scope, F.col("matched_entry_id").alias("entry_id"), F.col("matched_obj_pos").alias("obj_pos"))
+    return t.join(matched, [*scope, "entry_id", "obj_pos"], "left_anti").select(
+        *scope, "entry_id", "obj_pos", "image_id", "category")
 
 
 def safe_ratio(num, den):

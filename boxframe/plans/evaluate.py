@@ -113,8 +113,9 @@ def compare_runs(spark: SparkSession, folder: str, threshold: float = 0.5) -> Da
     """Per-class metrics of every run, each against its split (train runs
     against train, others against val), side by side.
 
-    All runs are matched in one job: the run joins the match keys, and its
-    split is derived from its name."""
+    All runs are matched in one job: the run is a scope column of the match,
+    so each run claims truth boxes independently, and its split is derived
+    from its name."""
     parsed_dir = os.path.join(work_dir(spark, "compare_runs"), "predictions")
     # The parsed predictions feed the match, the misses and the class list;
     # they are written once to the shared work folder and scanned from there.
@@ -127,14 +128,9 @@ def compare_runs(spark: SparkSession, folder: str, threshold: float = 0.5) -> Da
     # One truth copy per run evaluated against that split; the run list is
     # derived from the data and broadcast only after its size is checked.
     truth = ann.join(small_dimension(runs), "split")
-    keyed_preds = preds.withColumn("image_id", F.concat_ws("\u0001", "run", "image_id"))
-    keyed_truth = truth.withColumn("image_id", F.concat_ws("\u0001", "run", "image_id"))
-    matches = ev.match_predictions(keyed_preds, keyed_truth, threshold)
-    matches = matches.withColumn("run", F.split(F.col("image_id"), "\u0001")[0])
-    missed = ev.missed_ground_truth(keyed_preds, keyed_truth, matches, False) \
-        .withColumn("run", F.split(F.col("image_id"), "\u0001")[0])
-    metrics = ev.detection_metrics(matches, missed, keyed_truth.withColumn(
-        "run", F.split(F.col("image_id"), "\u0001")[0]), keys=("run", "category"))
+    matches = ev.match_predictions(preds, truth, threshold, scope=["run"])
+    missed = ev.missed_ground_truth(preds, truth, matches, False, scope=["run"])
+    metrics = ev.detection_metrics(matches, missed, truth, keys=("run", "category"))
     return metrics.select("run", "category", "tp", "fp", "fn", "precision", "recall", "f1")
 
 
@@ -443,3 +439,47 @@ SELECT weather, timeofday, tp, fp, fn,
        CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS precision,
        CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS recall
 FROM c"""
+
+COMPARE_RUNS_SQL = with_annotations(f"""
+, preds AS (SELECT *, CASE WHEN starts_with(run, 'train') THEN 'train' ELSE 'val' END AS split
+            FROM ({PREDICTIONS_SQL})),
+  runs AS (SELECT DISTINCT run, split FROM preds),
+  truth AS (SELECT r.run, a.* FROM ann a JOIN runs r ON r.split = a.split WHERE a.obj_pos IS NOT NULL),
+  pairs AS (
+    SELECT p.run, p.image_id, p.line_no, t.entry_id, t.obj_pos,
+      CASE WHEN p.bbox_x1 IS NULL OR t.bbox_x1 IS NULL OR t.bbox_y1 IS NULL OR t.bbox_x2 IS NULL
+                OR t.bbox_y2 IS NULL THEN NULL
+           WHEN (p.bbox_x2 - p.bbox_x1) * (p.bbox_y2 - p.bbox_y1) + (t.bbox_x2 - t.bbox_x1) * (t.bbox_y2 - t.bbox_y1)
+                - greatest(least(p.bbox_x2, t.bbox_x2) - greatest(p.bbox_x1, t.bbox_x1), 0)
+                  * greatest(least(p.bbox_y2, t.bbox_y2) - greatest(p.bbox_y1, t.bbox_y1), 0) > 0
+           THEN greatest(least(p.bbox_x2, t.bbox_x2) - greatest(p.bbox_x1, t.bbox_x1), 0)
+                * greatest(least(p.bbox_y2, t.bbox_y2) - greatest(p.bbox_y1, t.bbox_y1), 0)
+                / ((p.bbox_x2 - p.bbox_x1) * (p.bbox_y2 - p.bbox_y1) + (t.bbox_x2 - t.bbox_x1) * (t.bbox_y2 - t.bbox_y1)
+                   - greatest(least(p.bbox_x2, t.bbox_x2) - greatest(p.bbox_x1, t.bbox_x1), 0)
+                     * greatest(least(p.bbox_y2, t.bbox_y2) - greatest(p.bbox_y1, t.bbox_y1), 0))
+           ELSE 0.0 END AS iou
+    FROM preds p JOIN truth t ON p.run = t.run AND p.image_id = t.image_id AND p.category = t.category),
+  best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run, image_id, line_no
+                                                       ORDER BY iou DESC, entry_id, obj_pos) AS r
+                          FROM pairs WHERE iou IS NOT NULL) WHERE r = 1 AND iou >= 0.5),
+  win AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run, entry_id, obj_pos ORDER BY line_no) AS r2
+                         FROM best) WHERE r2 = 1),
+  matches AS (SELECT p.run, p.category, w.entry_id IS NOT NULL AS tp
+              FROM preds p LEFT JOIN win w ON p.run = w.run AND p.image_id = w.image_id AND p.line_no = w.line_no),
+  missed AS (SELECT t.run, t.category FROM truth t
+             WHERE t.category IS NOT NULL
+               AND EXISTS (SELECT 1 FROM preds p WHERE p.run = t.run AND p.image_id = t.image_id)
+               AND NOT EXISTS (SELECT 1 FROM win w WHERE w.run = t.run AND w.entry_id = t.entry_id
+                               AND w.obj_pos = t.obj_pos)),
+  u AS (SELECT run, category FROM matches UNION SELECT run, category FROM truth WHERE category IS NOT NULL),
+  c AS (SELECT u.run, u.category,
+               (SELECT count(*) FROM matches m WHERE m.run = u.run AND m.category = u.category AND m.tp) AS tp,
+               (SELECT count(*) FROM matches m WHERE m.run = u.run AND m.category = u.category AND NOT m.tp) AS fp,
+               (SELECT count(*) FROM missed f WHERE f.run = u.run AND f.category = u.category) AS fn
+        FROM u)
+SELECT run, category, tp, fp, fn,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS recall,
+       CASE WHEN tp > 0 THEN 2 * (tp / (tp + fp)) * (tp / (tp + fn)) / ((tp / (tp + fp)) + (tp / (tp + fn)))
+            ELSE 0.0 END AS f1
+FROM c""")
