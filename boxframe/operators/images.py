@@ -45,12 +45,14 @@ def brightness_udf(content: pd.Series) -> pd.Series:
 def read_images(image_files: DataFrame) -> DataFrame:
     """One row per distinct path: valid, width, height, channels.
 
-    Every listed row is decoded where it is read; duplicates of a path are
-    merged afterwards on the small result."""
-    info = image_files.select("path", image_info_udf(F.col("content")).alias("i"))
-    merged = info.groupBy("path").agg(F.min(F.struct(
-        (~F.col("i.valid")).alias("invalid"), F.col("i.width"), F.col("i.height"), F.col("i.channels"))).alias("m"))
-    return merged.select("path", (~F.col("m.invalid")).alias("valid"),
+    Every listed row is decoded where it is read; a path listed more than
+    once takes its current version (latest ``modified_at``, then a decodable
+    copy), chosen afterwards on the small result."""
+    info = image_files.select("path", "modified_at", image_info_udf(F.col("content")).alias("i"))
+    merged = info.groupBy("path").agg(F.max(F.struct(
+        "modified_at", F.col("i.valid").alias("valid"), F.col("i.width"), F.col("i.height"),
+        F.col("i.channels"))).alias("m"))
+    return merged.select("path", F.col("m.valid").alias("valid"),
                          F.col("m.width").alias("width"), F.col("m.height").alias("height"),
                          F.col("m.channels").alias("channels"))
 
@@ -105,9 +107,12 @@ def image_brightness(image_files: DataFrame, label_docs: DataFrame) -> DataFrame
     """Mean brightness of decodable images per (split, timeofday); each image
     takes the time of day of its first entry (by entry_id) in its split."""
     per_file = split_image_paths(image_files).select(
-        "path", "split", "name", brightness_udf(F.col("content")).alias("brightness"))
-    per_path = per_file.where(F.col("brightness").isNotNull()).groupBy("path", "split", "name").agg(
-        F.min("brightness").alias("brightness"))
+        "path", "split", "name", "modified_at", brightness_udf(F.col("content")).alias("brightness"))
+    # The current version of each path (latest modification, decodable first).
+    per_path = per_file.groupBy("path", "split", "name").agg(F.max(F.struct(
+        "modified_at", F.col("brightness").isNotNull().alias("ok"), "brightness")).alias("v")) \
+        .select("path", "split", "name", F.col("v.brightness").alias("brightness")) \
+        .where(F.col("brightness").isNotNull())
     first = label_docs.groupBy("split", F.col("name")).agg(
         F.min(F.struct("entry_id", F.col("attributes.timeofday").alias("timeofday"))).alias("e")).select(
         "split", "name", F.col("e.timeofday").alias("timeofday"))
@@ -117,9 +122,11 @@ def image_brightness(image_files: DataFrame, label_docs: DataFrame) -> DataFrame
 
 
 def image_bytes_by_path(image_files: DataFrame) -> DataFrame:
-    """One (path, content) row per distinct path, preferring decodable
-    content; a listing may hold the same path twice."""
-    info = image_files.select("path", "content", image_info_udf(F.col("content")).alias("i"))
-    return info.groupBy("path").agg(F.max_by("content", F.col("i.valid").cast("int")).alias("content"),
-                                    F.max(F.col("i.valid")).alias("valid"))
+    """One (path, content, valid) row per distinct path: its current version
+    (latest ``modified_at``, then a decodable copy); a listing may hold the
+    same path twice."""
+    info = image_files.select("path", "content", "modified_at", image_info_udf(F.col("content")).alias("i"))
+    order = F.struct("modified_at", F.col("i.valid"))
+    return info.groupBy("path").agg(F.max_by("content", order).alias("content"),
+                                    F.max_by(F.col("i.valid"), order).alias("valid"))
 

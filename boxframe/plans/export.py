@@ -141,3 +141,20 @@ def read_yolo_dataset(spark: SparkSession, folder: str) -> DataFrame:
                                             x["y1"].alias("y1"), x["x2"].alias("x2"), x["y2"].alias("y2"))),
         F.array().cast("array<struct<category:string,x1:bigint,y1:bigint,x2:bigint,y2:bigint>>")).alias("boxes"))
     return images.join(present, "label_path", "left").select("path", "split", "label_path", "boxes")
+
+
+# DuckDB check SQL of the label reader: five finite numbers per non-blank
+# line, corners subtracted first, scaled, then truncated toward zero.
+READ_YOLO_LABELS_SQL = r"""
+WITH lines AS (
+  SELECT path, CAST(i AS INTEGER) AS line_no,
+         regexp_replace(string_split(content, chr(10))[i], '^\s+|\s+$', '', 'g') AS t
+  FROM yolo_label_files, LATERAL (SELECT unnest(range(1, len(string_split(content, chr(10))) + 1)) AS i)),
+  nums AS (SELECT path, line_no, list_transform(regexp_split_to_array(t, '\s+'), lambda x: TRY_CAST(x AS DOUBLE)) AS v
+           FROM lines WHERE t <> ''),
+  ok AS (SELECT * FROM nums WHERE len(v) = 5
+           AND list_bool_and(list_transform(v, lambda x: x IS NOT NULL AND NOT isnan(x) AND NOT isinf(x))))
+SELECT path, line_no, CAST(trunc(v[1]) AS INTEGER) AS class_id, coalesce(c.name, 'Unknown') AS category,
+       CAST(trunc((v[2] - v[4] / 2) * 1280) AS BIGINT) AS x1, CAST(trunc((v[3] - v[5] / 2) * 720) AS BIGINT) AS y1,
+       CAST(trunc((v[2] + v[4] / 2) * 1280) AS BIGINT) AS x2, CAST(trunc((v[3] + v[5] / 2) * 720) AS BIGINT) AS y2
+FROM ok LEFT JOIN class_names c ON c.class_id = CAST(trunc(v[1]) AS INTEGER)"""

@@ -20,7 +20,7 @@ from boxframe.operators import images as img
 from boxframe.operators.evaluation import truth_boxes
 from boxframe.operators.ranking import global_row_number, seeded_order
 from boxframe.plans.common import annotations, enriched, with_annotations
-from boxframe.plans.evaluate import DEFAULT_RUN, predictions
+from boxframe.plans.evaluate import DEFAULT_RUN, PREDICTIONS_SQL, predictions
 from boxframe.session import work_dir
 from boxframe.sources.files import write_named_files
 from boxframe.sources.tables import read_table
@@ -345,3 +345,16 @@ IMAGE_CATALOG_SQL = with_annotations("""
         FROM image_files GROUP BY 1)
 SELECT i.image_id, f.path, coalesce(f.copies, 0) AS copies
 FROM (SELECT DISTINCT image_id FROM ann) i LEFT JOIN f ON f.image_id = i.image_id""")
+
+OVERLAY_BOXES_SQL = with_annotations(f"""
+, preds AS (SELECT * FROM ({PREDICTIONS_SQL}) WHERE run = 'val_best')
+SELECT image_id, 'truth' AS layer, CAST(obj_pos AS BIGINT) AS seq, entry_id, 'green' AS colour, category,
+       CAST(trunc(bbox_x1) AS BIGINT) AS x1, CAST(trunc(bbox_y1) AS BIGINT) AS y1,
+       CAST(trunc(bbox_x2) AS BIGINT) AS x2, CAST(trunc(bbox_y2) AS BIGINT) AS y2
+FROM ann WHERE split = 'val' AND obj_pos IS NOT NULL AND bbox_x1 IS NOT NULL AND bbox_y1 IS NOT NULL
+  AND bbox_x2 IS NOT NULL AND bbox_y2 IS NOT NULL
+UNION ALL
+SELECT image_id, 'prediction', line_no, NULL, 'red', category,
+       CAST(trunc(bbox_x1) AS BIGINT), CAST(trunc(bbox_y1) AS BIGINT),
+       CAST(trunc(bbox_x2) AS BIGINT), CAST(trunc(bbox_y2) AS BIGINT)
+FROM preds WHERE image_id IN (SELECT image_id FROM ann WHERE split = 'val')""")

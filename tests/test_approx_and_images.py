@@ -68,12 +68,14 @@ def test_approx_confidence_deciles_rank_error(spark):
 
 def test_read_images_equals_direct_decoding(spark):
     d = data_dir("odd")
-    want = {}
-    for r in read_table(spark, d, "image_files").select("path", "content").collect():
+    # Current version of a path listed twice: latest modification, then a decodable copy.
+    best = {}
+    for r in read_table(spark, d, "image_files").select("path", "content", "modified_at").collect():
         info = image_info(bytes(r["content"]))
-        prev = want.get(r["path"])
-        if prev is None or (info[0] and not prev[0]):
-            want[r["path"]] = info
+        key = (r["modified_at"], info[0])
+        if r["path"] not in best or key > best[r["path"]][0]:
+            best[r["path"]] = (key, info)
+    want = {p: v[1] for p, v in best.items()}
     got = {r["path"]: (r["valid"], r["width"], r["height"], r["channels"])
            for r in images.read_images(spark, d).collect()}
     assert got == want

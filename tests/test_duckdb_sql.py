@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from boxframe.plans import evaluate, images, profile, storage
+from boxframe.plans import evaluate, export, images, profile, storage
 from compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from conftest import data_dir
 
@@ -46,6 +46,8 @@ CASES = [
     (storage.prepare_annotations, storage.PREPARE_ANNOTATIONS_SQL),
     (storage.annotations_csv_roundtrip, storage.ANNOTATIONS_CSV_ROUNDTRIP_SQL),
     (images.image_catalog, images.IMAGE_CATALOG_SQL),
+    (images.overlay_boxes, images.OVERLAY_BOXES_SQL),
+    (export.read_yolo_labels, export.READ_YOLO_LABELS_SQL),
 ]
 
 
