@@ -129,3 +129,58 @@ def test_image_reconciliation_equals_python(spark):
     for r in dims.collect():
         size = sizes.get(f"/data/roadcam/images/all/{r['split']}/{r['image_id']}")
         assert (r["img_width"], r["img_height"]) == (size if size else (None, None))
+
+
+def _finite_numbers(line):
+    import math
+    parts = line.split()
+    try:
+        values = [float(p) for p in parts]
+    except ValueError:
+        return None
+    return values if all(math.isfinite(v) for v in values) else None
+
+
+def test_audit_equals_python(spark):
+    d = data_dir("odd")
+    ann = [r.asDict() for r in annotations(spark, d).collect()]
+    vocab = sorted({r["category"] for r in ann if r["split"] == "train" and r["category"] is not None})
+    index = {c: i for i, c in enumerate(vocab)}
+    expected = {}
+    for r in sorted(ann, key=lambda r: (r["entry_id"], -1 if r["obj_pos"] is None else r["obj_pos"])):
+        corners = (r["bbox_x1"], r["bbox_y1"], r["bbox_x2"], r["bbox_y2"])
+        if r["category"] not in index or None in corners:
+            continue
+        x1, y1, x2, y2 = corners
+        expected.setdefault((r["split"], r["image_id"]), []).append(
+            ((x1 + x2) / 2 / 1280, (y1 + y2) / 2 / 720, (x2 - x1) / 1280, (y2 - y1) / 720))
+    files = {r["path"]: r["content"] for r in read_table(spark, d, "yolo_label_files").collect()}
+    image_paths = {r["path"] for r in read_table(spark, d, "image_files").collect()}
+
+    def corners(cx, cy, w, h):
+        return (int((cx - w / 2) * 1280), int((cy - h / 2) * 720), int((cx + w / 2) * 1280), int((cy + h / 2) * 720))
+
+    want = {}
+    for (split, image_id), boxes in expected.items():
+        image_path = f"/data/roadcam/images/all/{split}/{image_id}"
+        label_path = image_path.replace("images", "labels").replace(".jpg", ".txt")
+        if label_path not in files:
+            want[(split, image_id)] = ("missing_label", None, len(boxes), None)
+            continue
+        lines = [line.strip() for line in files[label_path].split("\n") if line.strip()]
+        parsed = [_finite_numbers(line) for line in lines]
+        if image_path not in image_paths:
+            status = "missing_image"
+        elif any(p is None or len(p) != 5 for p in parsed):
+            status = "unreadable"
+        elif len(lines) != len(boxes):
+            status = "count_mismatch"
+        else:
+            status = "ok"
+        err = None
+        if status == "ok":
+            err = max(max(abs(a - b) for a, b in zip(corners(*p[1:]), corners(*e))) for p, e in zip(parsed, boxes))
+        want[(split, image_id)] = (status, len(lines), len(boxes), err)
+    got = {(r["split"], r["image_id"]): (r["status"], r["label_lines"], r["expected_lines"], r["max_pixel_error"])
+           for r in export.audit_yolo_export(spark, d).collect()}
+    assert got == want
