@@ -233,14 +233,28 @@ def average_precision(spark: SparkSession, folder: str, run: str = DEFAULT_RUN,
     """101-point interpolated AP per class at IoU 0.5 and averaged over 0.50:0.95,
     with an ``all`` row of class means.
 
-    Each curve row reaches the recall points r_i with i <= floor(100 * cum_tp / npos)
-    (an exact integer test); the best precision per reached point is a grouped
-    max, and the interpolation is a suffix max over at most 101 points."""
+    Within a class and threshold, a false positive never has a higher
+    precision than the true positive before it at the same cumulative count,
+    so the best precision at each recall point is reached at true positives.
+    A true positive's precision is c / k: k its rank among the class's
+    predictions by falling confidence (the same for every threshold) and c
+    its rank among the threshold's true positives.  Both are distributed row
+    numbers.  Recall point i is reached when 100 * c >= i * npos (an exact
+    integer test); the interpolated precision is a suffix max over at most
+    101 points."""
+    from boxframe.operators.ranking import global_row_number
+
     preds, truth = _inputs(spark, folder, run, split)
     thresholds = [round(t, 2) for t in IOU_THRESHOLDS]
-    c = _curve(preds, truth, thresholds).where(F.col("npos") > 0)
-    reach = F.floor(F.col("cum_tp") * (RECALL_POINTS - 1) / F.col("npos")).cast("int")
-    best = c.groupBy("threshold", "category", reach.alias("i")).agg(F.max("precision").alias("p"))
+    npos = truth.groupBy("category").agg(F.count(F.lit(1)).alias("npos")).where(F.col("npos") > 0)
+    ranked = global_row_number(preds.select("image_id", "line_no", "category", "pred_conf"),
+                               order=[F.desc("pred_conf"), "image_id", "line_no"], name="k", group=["category"])
+    hits = ev.greedy_matches(preds, truth, thresholds).select("threshold", "image_id", "line_no")
+    tp = hits.join(ranked, ["image_id", "line_no"]).select("threshold", "category", "k")
+    tp = global_row_number(tp, order=["k"], name="c", group=["threshold", "category"])
+    tp = tp.join(npos, "category")
+    reach = F.floor(F.col("c") * (RECALL_POINTS - 1) / F.col("npos")).cast("int")
+    best = tp.groupBy("threshold", "category", reach.alias("i")).agg(F.max(F.col("c") / F.col("k")).alias("p"))
     suffix = Window.partitionBy("threshold", "category").orderBy(F.desc("i")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     best = best.withColumn("interp", F.max("p").over(suffix))
@@ -250,10 +264,8 @@ def average_precision(spark: SparkSession, folder: str, run: str = DEFAULT_RUN,
     best = best.withColumn("span", F.col("i") - F.coalesce(F.lag("i").over(prev), F.lit(-1)))
     ap = best.groupBy("threshold", "category").agg(
         (F.sum(F.col("interp") * F.col("span")) / RECALL_POINTS).alias("ap"))
-    npos = truth.groupBy("category").agg(F.count(F.lit(1)).alias("npos"))
-    classes = npos.where(F.col("npos") > 0)
-    grid = classes.select("category", "npos", F.explode(F.array(*[F.lit(float(t)) for t in thresholds]))
-                          .alias("threshold"))
+    grid = npos.select("category", "npos", F.explode(F.array(*[F.lit(float(t)) for t in thresholds]))
+                       .alias("threshold"))
     per = grid.join(ap, ["threshold", "category"], "left").fillna(0.0, subset=["ap"])
     per_class = per.groupBy("category", "npos").agg(
         F.max(F.when(F.col("threshold") == thresholds[0], F.col("ap"))).alias("ap50"),

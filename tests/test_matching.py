@@ -150,15 +150,17 @@ def test_average_precision_equals_model(spark):
     ap = {r["category"]: r for r in evaluate.average_precision(spark, folder).collect()}
     npos = {}
     for r in t_rows:
-        npos[r[3]] = npos.get(r[3], 0) + 1
-    for t in (0.5, 0.75):
-        greedy = models.match_greedy(p_rows, t_rows, t)
+        if r[3] is not None:
+            npos[r[3]] = npos.get(r[3], 0) + 1
+    per_threshold = {c: [] for c in npos}
+    for t in [0.5 + 0.05 * i for i in range(10)]:
+        greedy = models.match_greedy(p_rows, t_rows, round(t, 2))
         for category, n in npos.items():
-            if category is None:
-                continue
             rows = sorted((p for p in p_rows if p[2] == category), key=lambda p: (-p[3], p[0], p[1]))
             hits = [1 if greedy[(p[0], p[1])] else 0 for p in rows]
-            want = models.average_precision_101(hits, n)
-            if t == 0.5:
-                assert ap[category]["ap50"] == pytest.approx(want, abs=1e-12), category
-    assert "all" in ap
+            per_threshold[category].append(models.average_precision_101(hits, n))
+    for category, values in per_threshold.items():
+        assert ap[category]["ap50"] == pytest.approx(values[0], abs=1e-12), category
+        assert ap[category]["ap50_95"] == pytest.approx(sum(values) / len(values), abs=1e-12), category
+    assert ap["all"]["ap50"] == pytest.approx(sum(v[0] for v in per_threshold.values()) / len(per_threshold))
+    assert set(ap) == set(npos) | {"all"}
