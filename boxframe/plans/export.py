@@ -158,3 +158,9 @@ SELECT path, line_no, CAST(trunc(v[1]) AS INTEGER) AS class_id, coalesce(c.name,
        CAST(trunc((v[2] - v[4] / 2) * 1280) AS BIGINT) AS x1, CAST(trunc((v[3] - v[5] / 2) * 720) AS BIGINT) AS y1,
        CAST(trunc((v[2] + v[4] / 2) * 1280) AS BIGINT) AS x2, CAST(trunc((v[3] + v[5] / 2) * 720) AS BIGINT) AS y2
 FROM ok LEFT JOIN class_names c ON c.class_id = CAST(trunc(v[1]) AS INTEGER)"""
+
+YOLO_MANIFEST_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY category COLLATE "binary") - 1 AS INTEGER) AS category_idx, category,
+       '/data/roadcam' AS path, 'images/all/train' AS train, 'images/all/val' AS val, CAST(NULL AS VARCHAR) AS test
+FROM (SELECT DISTINCT l.category FROM label_docs d, unnest(d.labels) AS t(l)
+      WHERE d.split = 'train' AND l.category IS NOT NULL)"""

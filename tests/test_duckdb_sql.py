@@ -48,6 +48,7 @@ CASES = [
     (images.image_catalog, images.IMAGE_CATALOG_SQL),
     (images.overlay_boxes, images.OVERLAY_BOXES_SQL),
     (export.read_yolo_labels, export.READ_YOLO_LABELS_SQL),
+    (export.yolo_manifest, export.YOLO_MANIFEST_SQL),
 ]
 
 

@@ -9,7 +9,8 @@ import models
 from boxframe.functions.png import image_info
 from boxframe.operators import evaluation as ev
 from boxframe.plans import evaluate, export, images
-from boxframe.plans.common import annotations
+from boxframe.operators.yolo import indexed_boxes
+from boxframe.plans.common import annotations, enriched
 from boxframe.sources.tables import read_table
 from conftest import data_dir
 
@@ -184,3 +185,31 @@ def test_audit_equals_python(spark):
     got = {(r["split"], r["image_id"]): (r["status"], r["label_lines"], r["expected_lines"], r["max_pixel_error"])
            for r in export.audit_yolo_export(spark, d).collect()}
     assert got == want
+
+
+def test_training_examples_and_batches_laws(spark):
+    import tempfile
+
+    d = data_dir("sf0.01")
+    examples = images.training_examples(spark, d, out_dir=tempfile.mkdtemp(prefix="ex-"))
+    # Every indexed train box whose image decodes gives one example.
+    valid_paths = {r["path"] for r in images.read_images(spark, d).collect() if r["valid"]}
+    enriched_rows = indexed_boxes(enriched(spark, d)).where(F.col("split") == "train").collect()
+    want = {(r["entry_id"], r["obj_pos"]) for r in enriched_rows
+            if f"/data/roadcam/images/all/train/{r['image_id']}" in valid_paths
+            and None not in (r["center_x"], r["width"])}
+    got_rows = examples.collect()
+    assert {(r["entry_id"], r["obj_pos"]) for r in got_rows} == want
+    assert all(len(r["box"]) == 4 and r["image"] for r in got_rows)
+    out = tempfile.mkdtemp(prefix="batches-")
+    batches = images.assign_batches(spark, d, batch_size=16, shuffle=True, seed=3, out_dir=out).collect()
+    n = len(batches)
+    assert n == len(want)
+    positions = sorted(r["batch"] * 16 + r["slot"] for r in batches)
+    assert positions == list(range(n))
+    again = images.assign_batches(spark, d, batch_size=16, shuffle=True, seed=3, out_dir=tempfile.mkdtemp()).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, batches))
+    ordered = images.assign_batches(spark, d, batch_size=16, shuffle=False, out_dir=tempfile.mkdtemp()).collect()
+    keys = sorted((r["entry_id"], r["obj_pos"]) for r in ordered)
+    by_pos = sorted(ordered, key=lambda r: (r["batch"], r["slot"]))
+    assert [(r["entry_id"], r["obj_pos"]) for r in by_pos] == keys
