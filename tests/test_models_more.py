@@ -213,3 +213,56 @@ def test_training_examples_and_batches_laws(spark):
     keys = sorted((r["entry_id"], r["obj_pos"]) for r in ordered)
     by_pos = sorted(ordered, key=lambda r: (r["batch"], r["slot"]))
     assert [(r["entry_id"], r["obj_pos"]) for r in by_pos] == keys
+
+
+def test_attach_predictions_equals_python(spark):
+    d = data_dir("odd")
+    ann = [r.asDict() for r in annotations(spark, d).where(F.col("split") == "val").collect()]
+    preds = [r.asDict() for r in evaluate.predictions(spark, d, "val_best").valid.collect()]
+    ids = {r["image_id"] for r in ann}
+    want = {}
+    for i in ids:
+        truth = sorted((r for r in ann if r["image_id"] == i and r["obj_pos"] is not None),
+                       key=lambda r: (r["entry_id"], r["obj_pos"]))
+        pl = sorted((p for p in preds if p["image_id"] == i), key=lambda p: p["line_no"])
+        want[i] = ([(r["category"], r["bbox_x1"], r["bbox_y1"], r["bbox_x2"], r["bbox_y2"]) for r in truth],
+                   [(p["line_no"], p["category"], p["bbox_x1"], p["bbox_y1"], p["bbox_x2"], p["bbox_y2"],
+                     p["pred_conf"]) for p in pl])
+    got = {r["image_id"]: ([tuple(t) for t in r["truth"]], [tuple(p) for p in r["predictions"]])
+           for r in evaluate.attach_predictions(spark, d).collect()}
+    assert got == want
+
+
+def test_read_yolo_dataset_and_sizes_equal_python(spark):
+    d = data_dir("odd")
+    labels = {}
+    for r in export.read_yolo_labels(spark, d).collect():
+        labels.setdefault(r["path"], []).append((r["line_no"], (r["category"], r["x1"], r["y1"], r["x2"], r["y2"])))
+    files = {r["path"] for r in read_table(spark, d, "yolo_label_files").collect()}
+    listing = read_table(spark, d, "image_files").collect()
+    want = {}
+    for r in listing:
+        path = r["path"]
+        if "/images/all/" not in path or path.split("/images/all/")[1].count("/") != 1:
+            continue
+        label_path = path.replace("images", "labels")
+        label_path = label_path[:-4] + ".txt" if label_path.endswith(".jpg") else label_path
+        boxes = None
+        if label_path in files:
+            boxes = [b for _, b in sorted(labels.get(label_path, []))]
+        want[path] = (path.split("/images/all/")[1].split("/")[0], label_path, boxes)
+    got = {r["path"]: (r["split"], r["label_path"], None if r["boxes"] is None else [tuple(b) for b in r["boxes"]])
+           for r in export.read_yolo_dataset(spark, d).collect()}
+    assert got == want
+    best = {}
+    for r in listing:
+        info = image_info(bytes(r["content"]))
+        key = (r["modified_at"], info[0])
+        if r["path"] not in best or key > best[r["path"]][0]:
+            best[r["path"]] = (key, info)
+    counts = {}
+    for p, (_, info) in best.items():
+        k = (p.rsplit("/", 1)[0], info[1], info[2])
+        counts[k] = counts.get(k, 0) + 1
+    assert {(r["folder"], r["width"], r["height"]): r["files"]
+            for r in images.image_size_distribution(spark, d).collect()} == counts
