@@ -40,3 +40,16 @@ def test_projection_is_pruned(spark):
     plan = _plan(profile.weather_distribution(spark, data_dir("sf0.001")))
     schemas = [line.split("ReadSchema:")[-1] for line in plan.splitlines() if "ReadSchema:" in line]
     assert schemas and all("timestamp" not in s and "entry_id" not in s for s in schemas)
+
+
+def test_head_is_trimmed_before_the_shuffle(spark):
+    plan = _plan(profile.head_images(spark, data_dir("sf0.001")))
+    assert plan.count("WindowGroupLimit") == 2
+
+
+def test_grid_join_is_not_broadcast(spark):
+    plan = _plan(evaluate.match_predictions(spark, data_dir("sf0.001")))
+    assert "ShuffledHashJoin" in plan
+    for line in plan.splitlines():
+        if "BroadcastHashJoin" in line:
+            assert "_level" not in line and "_k" not in line
