@@ -101,7 +101,7 @@ def _draw_batches(thickness: int):
     return draw
 
 
-def drawn_images(drawing: DataFrame, image_files: DataFrame, split_of_path: bool = True,
+def drawn_images(drawing: DataFrame, image_files: DataFrame,
                  thickness: int = 2, root: str = DATA_ROOT) -> DataFrame:
     """Each image of a drawing list painted with its boxes, as PNG bytes.
 
