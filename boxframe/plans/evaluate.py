@@ -12,7 +12,7 @@ from boxframe.operators.annotations import small_dimension
 from boxframe.operators.ranking import running_totals
 from boxframe.plans.common import annotations, reused, with_annotations
 from boxframe.session import work_dir
-from boxframe.sources.predictions import parse_prediction_lines, run_filter
+from boxframe.sources.predictions import image_id_of, parse_prediction_lines, run_filter, run_of
 from boxframe.sources.tables import read_table
 
 DEFAULT_RUN = "val_best"
@@ -338,6 +338,25 @@ def suppress_overlaps(spark: SparkSession, folder: str, run: str = DEFAULT_RUN,
                        "pred_conf")
 
 
+
+def prediction_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, images whose split has a label entry but no prediction file
+    (kind no_predictions) and prediction files for images without an entry
+    in the run's split (kind no_entry).  Train runs cover train, the others
+    val.  Both sides are anti joins on (run, image)."""
+    lines = read_table(spark, folder, "prediction_lines").select(
+        run_of(F.col("path")).alias("run"), image_id_of(F.col("path")).alias("image_id")).distinct()
+    lines = lines.withColumn("split", F.when(F.col("run").startswith("train"), "train").otherwise("val"))
+    runs = lines.select("run", "split").distinct()
+    docs = read_table(spark, folder, "label_docs").select("split", F.col("name").alias("image_id")).distinct()
+    expected = docs.join(small_dimension(runs), "split")
+    no_predictions = expected.join(lines, ["run", "image_id"], "left_anti").select(
+        "run", F.lit("no_predictions").alias("kind"), "image_id")
+    no_entry = lines.join(docs, ["split", "image_id"], "left_anti").select(
+        "run", F.lit("no_entry").alias("kind"), "image_id")
+    return no_predictions.unionByName(no_entry)
+
+
 # ---------------------------------------------------------------- DuckDB check SQL
 
 # Valid prediction lines of every run, parsed as the reader does.
@@ -495,3 +514,16 @@ SELECT run, category, tp, fp, fn,
        CASE WHEN tp > 0 THEN 2 * (tp / (tp + fp)) * (tp / (tp + fn)) / ((tp / (tp + fp)) + (tp / (tp + fn)))
             ELSE 0.0 END AS f1
 FROM c""")
+
+PREDICTION_COVERAGE_SQL = r"""
+WITH files AS (SELECT DISTINCT regexp_extract(path, 'detect/(.*)/labels', 1) AS run,
+                      regexp_replace(regexp_extract(path, '([^/]*)$', 1), '\.txt$', '.jpg') AS image_id
+               FROM prediction_lines),
+  f AS (SELECT *, CASE WHEN starts_with(run, 'train') THEN 'train' ELSE 'val' END AS split FROM files),
+  runs AS (SELECT DISTINCT run, split FROM f),
+  docs AS (SELECT DISTINCT split, name AS image_id FROM label_docs)
+SELECT r.run, 'no_predictions' AS kind, d.image_id FROM docs d JOIN runs r ON r.split = d.split
+WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.run = r.run AND f.image_id = d.image_id)
+UNION ALL
+SELECT f.run, 'no_entry', f.image_id FROM f
+WHERE NOT EXISTS (SELECT 1 FROM docs d WHERE d.split = f.split AND d.image_id = f.image_id)"""

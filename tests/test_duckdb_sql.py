@@ -32,6 +32,7 @@ CASES = [
     (evaluate.evaluate_detections, evaluate.EVALUATE_DETECTIONS_SQL),
     (evaluate.pairwise_iou, evaluate.PAIRWISE_IOU_SQL),
     (evaluate.compare_runs, evaluate.COMPARE_RUNS_SQL),
+    (evaluate.prediction_coverage, evaluate.PREDICTION_COVERAGE_SQL),
     (evaluate.per_image_errors, evaluate.PER_IMAGE_ERRORS_SQL),
     (evaluate.metrics_by_condition, evaluate.METRICS_BY_CONDITION_SQL),
     (profile.column_distribution, profile.COLUMN_DISTRIBUTION_SQL),
