@@ -121,12 +121,34 @@ def image_brightness(image_files: DataFrame, label_docs: DataFrame) -> DataFrame
         F.count(F.lit(1)).alias("images"), F.avg("brightness").alias("mean_brightness"))
 
 
-def image_bytes_by_path(image_files: DataFrame) -> DataFrame:
-    """One (path, content, valid) row per distinct path: its current version
-    (latest ``modified_at``, then a decodable copy); a listing may hold the
-    same path twice."""
+def _shuffled_current_versions(image_files: DataFrame) -> DataFrame:
     info = image_files.select("path", "content", "modified_at", image_info_udf(F.col("content")).alias("i"))
     order = F.struct("modified_at", F.col("i.valid"))
     return info.groupBy("path").agg(F.max_by("content", order).alias("content"),
                                     F.max_by(F.col("i.valid"), order).alias("valid"))
 
+
+def image_bytes_by_path(image_files: DataFrame) -> DataFrame:
+    """One (path, content, valid) row per distinct path: its current version
+    (latest ``modified_at``, then a decodable copy); a listing may hold the
+    same path twice.
+
+    The paths listed more than once come from a path-only aggregation and,
+    after a size check, are broadcast: rows of every other path are kept
+    where they are read, and only the duplicated paths' rows are shuffled to
+    pick one version each.  With more duplicated paths than the check
+    allows, every row takes the shuffle."""
+    from boxframe.operators.annotations import MAX_BROADCAST_ROWS
+
+    dup_paths = image_files.groupBy("path").count().where(F.col("count") > 1).select("path")
+    listed = dup_paths.limit(MAX_BROADCAST_ROWS + 1).collect()
+    if len(listed) > MAX_BROADCAST_ROWS:
+        return _shuffled_current_versions(image_files)
+    rows = image_files.select("path", "content", image_info_udf(F.col("content")).alias("i"))
+    single = rows.select("path", "content", F.col("i.valid").alias("valid"))
+    if not listed:
+        return single
+    dups = F.broadcast(image_files.sparkSession.createDataFrame(listed, "path string"))
+    kept = single.join(dups, "path", "left_anti")
+    chosen = _shuffled_current_versions(image_files.join(dups, "path", "left_semi"))
+    return kept.unionByName(chosen)

@@ -107,3 +107,19 @@ def test_brightness_equals_direct_mean(spark):
     for k, vals in groups.items():
         assert got[k][0] == len(vals)
         assert got[k][1] == pytest.approx(sum(vals) / len(vals))
+
+
+def test_image_bytes_take_current_version_once(spark):
+    from boxframe.operators.images import image_bytes_by_path
+
+    d = data_dir("odd")
+    best = {}
+    for r in read_table(spark, d, "image_files").collect():
+        info = image_info(bytes(r["content"]))
+        key = (r["modified_at"], info[0])
+        if r["path"] not in best or key > best[r["path"]][0]:
+            best[r["path"]] = (key, bytes(r["content"]), info[0])
+    got = image_bytes_by_path(read_table(spark, d, "image_files")).collect()
+    assert len(got) == len({r["path"] for r in got}) == len(best)
+    for r in got:
+        assert (bytes(r["content"]), r["valid"]) == (best[r["path"]][1], best[r["path"]][2]), r["path"]
