@@ -47,8 +47,9 @@ WRITE_RESULT = T.StructType([
 def write_named_files(rows: DataFrame, out_dir: str, force: bool = False, path_col: str = "relative_path",
                       content_col: str = "content") -> DataFrame:
     """Write each row's content to ``out_dir/<path_col>``; returns one row per
-    input row with ``written`` (false when the file existed and ``force`` is
-    off) and ``error`` (set for names escaping ``out_dir``).
+    input row with ``written`` (false when a different file existed and
+    ``force`` is off; an identical one, left by a failed attempt of the same
+    task, counts as written) and ``error`` (set for names escaping ``out_dir``).
 
     The result is lazy: run an action on it (or pass it to a writer) to
     perform the writes; they happen once per evaluation, and are idempotent."""
@@ -63,10 +64,13 @@ def write_named_files(rows: DataFrame, out_dir: str, force: bool = False, path_c
                 except PathEscapeError:
                     out.append((rel, False, "escapes_output_folder"))
                     continue
+                data = content.encode("utf-8") if isinstance(content, str) else bytes(content or b"")
                 if not force and os.path.exists(dest):
-                    out.append((rel, False, None))
+                    # A retried task finds the files its failed attempt wrote:
+                    # identical bytes count as written by this run.
+                    with open(dest, "rb") as fh:
+                        out.append((rel, fh.read() == data, None))
                     continue
-                data = content.encode("utf-8") if isinstance(content, str) else bytes(content or b"")
                 _write_one(dest, data)
                 out.append((rel, True, None))
             yield pd.DataFrame(out, columns=["relative_path", "written", "error"])

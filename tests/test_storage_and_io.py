@@ -156,3 +156,21 @@ def test_row_numbers_match_pandas_with_null_groups(spark):
     merged = out.merge(ref, on=["g", "k"])
     assert len(merged) == len(data)
     assert (merged["n"] == merged["n_ref"]).all()
+
+
+def test_named_file_writer_is_retry_safe(spark):
+    from boxframe.sources.files import write_named_files
+
+    out = tempfile.mkdtemp(prefix="named-")
+    rows = spark.createDataFrame([("a/x.txt", "one"), ("a/y.txt", "two"), ("../z.txt", "bad")],
+                                 "relative_path string, content string")
+    first = {r["relative_path"]: (r["written"], r["error"]) for r in write_named_files(rows, out).collect()}
+    assert first == {"a/x.txt": (True, None), "a/y.txt": (True, None), "../z.txt": (False, "escapes_output_folder")}
+    # A rerun of the same rows (as after a lost task) finds identical files.
+    again = {r["relative_path"]: r["written"] for r in write_named_files(rows, out).collect()}
+    assert again["a/x.txt"] and again["a/y.txt"]
+    changed = spark.createDataFrame([("a/x.txt", "other")], "relative_path string, content string")
+    assert write_named_files(changed, out).first()["written"] is False
+    with open(os.path.join(out, "a", "x.txt")) as fh:
+        assert fh.read() == "one"
+    assert not [n for n in os.listdir(os.path.join(out, "a")) if n.endswith(".tmp")]
