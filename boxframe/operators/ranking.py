@@ -11,11 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from boxframe.session import ensure_checkpoint_dir
 
@@ -40,72 +37,35 @@ def running_totals(df: DataFrame, order: Sequence, group: Sequence[str] = (), su
     sort_exprs = [F.col(g) for g in group] + _order_exprs(order)
     key_cols = [f"_g{i}" for i in range(len(group))]
 
-    sorted_df = (df.repartitionByRange(num_partitions, *sort_exprs)
-                 .sortWithinPartitions(*sort_exprs)
-                 .withColumn("_pid", F.spark_partition_id())
-                 .withColumns({k: F.col(g) for k, g in zip(key_cols, group)}))
-
-    if not sums:
-        return _ranks_only(sorted_df, key_cols, rank_col)
-
-    local_fields = [T.StructField("_local_rank", T.LongType(), False)] + [
-        T.StructField(f"_local_cum_{c}", T.DoubleType()) for c in sums]
-    out_schema = T.StructType(sorted_df.schema.fields + local_fields)
-
-    def number(batches):
-        # Groups are contiguous in a sorted partition; carry the last group's
-        # rank and sums across Arrow batches.
-        carry_key, carry_rank, carry_sums = None, 0, np.zeros(len(sums))
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            pdf = pdf.reset_index(drop=True)
-            if key_cols:
-                keys = pdf[key_cols].astype(object).where(pdf[key_cols].notna(), "\u0000null")
-                changed = (keys != keys.shift()).any(axis=1)
-                changed.iloc[0] = True
-                gid = changed.cumsum()
-                first_key = tuple(keys.iloc[0])
-                last_key = tuple(keys.iloc[-1])
-            else:
-                gid = pd.Series(np.ones(len(pdf), dtype=np.int64))
-                first_key = last_key = ()
-            ranks = pdf.groupby(gid).cumcount().to_numpy(dtype=np.int64) + 1
-            values = pdf[sums].astype(float).fillna(0.0) if sums else None
-            cums = values.groupby(gid).cumsum().to_numpy() if sums else np.zeros((len(pdf), 0))
-            if carry_key is not None and first_key == carry_key:
-                head = (gid == 1).to_numpy()
-                ranks[head] += carry_rank
-                cums[head] += carry_sums
-            carry_key, carry_rank = last_key, int(ranks[-1])
-            carry_sums = cums[-1].copy() if sums else np.zeros(0)
-            pdf["_local_rank"] = ranks
-            for j, c in enumerate(sums):
-                pdf[f"_local_cum_{c}"] = cums[:, j]
-            yield pdf
-
-    # Both the piece totals and the final rows read the numbered partitions;
-    # a reliable checkpoint in the shared folder computes them once and cuts
-    # the lineage, so a lost executor does not rerun the Python pass.
+    # Range boundaries are sampled anew for every shuffle, and the totals and
+    # the numbered rows must see the same ones: a reliable checkpoint deals the
+    # rows out once, and keeps each row's place for retries.
     ensure_checkpoint_dir(spark)
-    local = sorted_df.mapInPandas(number, out_schema).checkpoint(eager=True)
+    placed = (df.repartitionByRange(num_partitions, *sort_exprs)
+              .sortWithinPartitions(*sort_exprs)
+              .withColumns({"_pid": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()})
+              .withColumns({k: F.col(g) for k, g in zip(key_cols, group)})
+              .checkpoint(eager=True))
 
     # One row per (partition, group) piece; bounded by partitions + groups.
-    pieces = local.groupBy("_pid", *key_cols).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(F.col(c).cast("double")).alias(f"_s_{c}") for c in sums])
+    pieces = placed.groupBy("_pid", *key_cols).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"),
+        *[F.sum(F.col(c).cast("double")).alias(f"_s_{c}") for c in sums])
     before = Window.partitionBy(*key_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = pieces.select(
-        "_pid", *key_cols,
+        "_pid", *key_cols, "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_rank"),
         *[F.coalesce(F.sum(f"_s_{c}").over(before), F.lit(0.0)).alias(f"_off_{c}") for c in sums])
 
-    joined = _join_offsets(local, offsets, key_cols)
-    result = joined.withColumn(rank_col, (F.col("_local_rank") + F.col("_off_rank")).cast("long"))
+    # A group's rows are contiguous within a sorted partition, so a row's place
+    # less the group's first place there is its local number.
+    result = _join_offsets(placed, offsets, key_cols).withColumn(
+        rank_col, (F.col("_pos") - F.col("_first") + 1 + F.col("_off_rank")).cast("long"))
+    up_to = Window.partitionBy("_pid", *key_cols).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
     for c in sums:
-        result = result.withColumn(f"cum_{c}", F.col(f"_local_cum_{c}") + F.col(f"_off_{c}"))
-    drop = ["_pid", "_local_rank", "_off_rank", *key_cols] + [f"_local_cum_{c}" for c in sums] + \
-        [f"_off_{c}" for c in sums]
-    return result.drop(*drop)
+        local = F.coalesce(F.sum(F.col(c).cast("double")).over(up_to), F.lit(0.0))
+        result = result.withColumn(f"cum_{c}", local + F.col(f"_off_{c}"))
+    return result.drop("_pid", "_pos", "_first", "_off_rank", *key_cols, *[f"_off_{c}" for c in sums])
 
 
 def _join_offsets(local: DataFrame, offsets: DataFrame, key_cols: list[str]) -> DataFrame:
@@ -123,22 +83,6 @@ def _join_offsets(local: DataFrame, offsets: DataFrame, key_cols: list[str]) ->
     return joined.drop(*[f"_o{c}" for c in ("_pid", *key_cols)])
 
 
-def _ranks_only(sorted_df: DataFrame, key_cols: list[str], rank_col: str) -> DataFrame:
-    """Row numbers without leaving the JVM: in a sorted partition,
-    ``monotonically_increasing_id`` minus the partition's base (its index
-    shifted left by 33 bits) is the row's position, and a group's first
-    position in the partition comes from the small pieces table."""
-    local = sorted_df.withColumn(
-        "_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33))
-    pieces = local.groupBy("_pid", *key_cols).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    before = Window.partitionBy(*key_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pieces.select("_pid", *key_cols, "_first",
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_rank"))
-    joined = _join_offsets(local, offsets, key_cols)
-    result = joined.withColumn(rank_col, (F.col("_pos") - F.col("_first") + 1 + F.col("_off_rank")).cast("long"))
-    return result.drop("_pid", "_pos", "_first", "_off_rank", *key_cols)
-
-
 def global_row_number(df: DataFrame, order: Sequence, name: str = "row_number", start: int = 1,
                       group: Sequence[str] = ()) -> DataFrame:
     """Consecutive numbers from ``start`` in ``order`` (within ``group``)."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
@@ -10,11 +9,6 @@ import pytest
 from boxframe.session import build_session
 
 
-def data_dir(name: str) -> str:
-    """A table folder under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=4, app_name="boxframe-tests")
@@ -22,5 +16,3 @@ def spark():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="boxframe-tests-"))
     yield session
     session.stop()
-
-

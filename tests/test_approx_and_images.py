@@ -11,7 +11,7 @@ from boxframe.functions.png import decode_png, image_info
 from boxframe.plans import evaluate, images, profile
 from boxframe.plans.common import enriched
 from boxframe.sources.tables import read_table
-from conftest import data_dir
+from folders import data_dir
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -6,7 +6,7 @@ import pytest
 
 from boxframe.plans import evaluate, export, images, profile, storage
 from compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
-from conftest import data_dir
+from folders import data_dir
 
 CASES = [
     (profile.weather_distribution, profile.WEATHER_DISTRIBUTION_SQL),

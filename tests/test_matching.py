@@ -14,7 +14,7 @@ from boxframe.operators.detections import suppress_overlaps
 from boxframe.operators.spatial import overlap_pairs
 from boxframe.plans import evaluate
 from boxframe.plans.common import annotations
-from conftest import data_dir
+from folders import data_dir
 
 PRED_SCHEMA = ("image_id string, line_no bigint, category string, pred_conf double, "
                "bbox_x1 double, bbox_y1 double, bbox_x2 double, bbox_y2 double")

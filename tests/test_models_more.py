@@ -12,7 +12,7 @@ from boxframe.plans import evaluate, export, images
 from boxframe.operators.yolo import indexed_boxes
 from boxframe.plans.common import annotations, enriched
 from boxframe.sources.tables import read_table
-from conftest import data_dir
+from folders import data_dir
 
 
 def test_label_text_and_pending_equal_python(spark):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from boxframe.plans import evaluate, export, images, profile
-from conftest import data_dir
+from folders import data_dir
 
 RELATIONAL = [
     profile.weather_distribution, profile.category_distribution, profile.category_summary,

@@ -17,7 +17,7 @@ from boxframe.plans.common import annotations
 from boxframe.sources.files import PathEscapeError, safe_destination
 from boxframe.sources.predictions import parse_prediction_lines, read_text_lines
 from boxframe.sources.tables import read_table
-from conftest import data_dir
+from folders import data_dir
 
 
 def _multiset(df, cols):

@@ -17,7 +17,7 @@ from boxframe.plans.common import annotations
 from boxframe.sources.tables import read_table
 from boxframe.streaming import labels as label_stream
 from boxframe.streaming import predictions as pred_stream
-from conftest import data_dir
+from folders import data_dir
 
 
 def _land_in_waves(spark, df, order_col, base, run, chunks=6):
