@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from boxframe.llm.common import held_out, labelled_sample
 from boxframe.llm.quality import score_texts
 
-SAMPLE = 6000         # texts of either label to learn from
+SAMPLE = 4000         # texts of either label to learn from
 SAMPLE_BYTES = 20_000
 STEM = range(4, 8)    # letters of a word's beginning that may stand for all its forms
 CLAUSE_END = re.compile(r"[.,;:!?\n]+")
@@ -156,19 +156,29 @@ def learn_words(texts: list[str], labels: list[int], least: float = 4.0, chance:
 
     None of them is expected to be there by chance: the bound on a word's
     probability to be found in toxic texts only is ``chance`` over all words tried."""
-    counts, n = (Counter(), Counter()), [0, 0]
-    for i in _without_near_copies(texts):
-        words = set(WORD.findall(texts[i].lower()))
-        counts[labels[i]].update(words | {w[:k] + "*" for w in words for k in STEM if len(w) > k})
-        n[labels[i]] += 1
+    kept = _without_near_copies(texts)
+    n = [sum(labels[i] == label for i in kept) for label in (0, 1)]
+    if not all(n):
+        return {}
+
+    def forms(label: int):
+        for i in kept:
+            if labels[i] == label:
+                words = set(WORD.findall(texts[i].lower()))
+                yield words | {w[:k] + "*" for w in words for k in STEM if len(w) > k}
+
+    toxic, clean = Counter(), Counter()
+    for some in forms(1):
+        toxic.update(some)
+    needed = np.log(chance / (1 + len(toxic))) / np.log(n[1] / sum(n))
+    toxic = {word: count for word, count in toxic.items() if count >= needed}
+    for some in forms(0):
+        clean.update(some & toxic.keys())
     found = {}
-    if all(n):
-        share = n[1] / sum(n)
-        needed = np.log(chance / (1 + len(counts[1]))) / np.log(share)
-        for word, toxic in counts[1].items():
-            odds = np.log((toxic + 0.5) / (n[1] + 1)) - np.log((counts[0][word] + 0.5) / (n[0] + 1))
-            if toxic >= needed and odds >= least - np.log(1 + 40 / n[1]):
-                found[word] = ("I", float(odds))
+    for word, count in toxic.items():
+        odds = np.log((count + 0.5) / (n[1] + 1)) - np.log((clean[word] + 0.5) / (n[0] + 1))
+        if odds >= least - np.log(1 + 40 / n[1]):
+            found[word] = ("I", float(odds))
     return found
 
 
