@@ -10,6 +10,8 @@ length and looks up every piece's place in the plan."""
 
 from __future__ import annotations
 
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +21,7 @@ from boxframe.llm.common import number_within, stored
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, tokens binary"
 PLAN = "plan_length bigint, first bigint, last bigint, each bigint, first_sequence bigint, place bigint"
-KEPT_WORDS = 300_000
+KEPT_WORDS = 600_000
 ROWS_A_BUCKET = 100_000
 _encoders: dict[str, WordEncoder] = {}  # by definition, for the tasks that a Python worker runs in turn
 
@@ -27,34 +29,48 @@ _encoders: dict[str, WordEncoder] = {}  # by definition, for the tasks that a Py
 class WordEncoder:
     """Token ids of texts, as little-endian unsigned 32-bit numbers.
 
-    The tokenizer drops white space and never joins what a space parts, so a
-    text's ids are those of its space-separated words; words seen lately are
-    not encoded again."""
+    The tokenizer drops white space and never joins what a space parts, nor a
+    word and the mark after it, so a text's ids are those of its space-separated
+    words.  Words seen before are not encoded again; of too many, the half that came
+    first stays, which holds the frequent ones."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {"": b""}
+        self.marks = {mark: self._encode([mark])[0] for mark in ",."}
 
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
         try:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
-            self._learn([w for w in set(words) if w not in self.known], set(words))
+            self._learn(set(words))
         return b"".join(map(self.known.__getitem__, words))
 
-    def _learn(self, new: list[str], needed: set[str]) -> None:
-        if len(self.known) + len(new) > KEPT_WORDS:
-            self.known, new = {"": b""}, [w for w in needed if w]
-        found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+    def _learn(self, words: set[str]) -> None:
+        if len(self.known) + 2 * len(words) > KEPT_WORDS:
+            self.known = dict(islice(self.known.items(), KEPT_WORDS // 2))
+        # Forms that are encoded like a plainer one: in ASCII capitals, or with a mark behind letters.
+        plain = {}
+        for word in words:
+            if word in self.known:
+                continue
+            stem = word[:-1] if word[-1] in self.marks and word[:-1].isalpha() else word
+            plain[word] = stem.lower() if stem.isascii() else stem
+        new = [stem for stem in set(plain.values()) if stem not in self.known]
+        self.known.update(zip(new, self._encode(new)))
+        for word, stem in plain.items():
+            if word not in self.known:
+                self.known[word] = self.known[stem] + (self.marks[word[-1]] if len(stem) < len(word) else b"")
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
         ids = np.array(found.ids, dtype="<u4").tobytes()
-        ends = 4 * np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(new)), side="right")
-        start = 0
-        for word, end in zip(new, ends.tolist()):
-            self.known[word] = ids[start:end]
-            start = end
+        starts = np.cumsum([0] + [len(w) + 1 for w in words])
+        cuts = (4 * np.searchsorted([start for start, _ in found.offsets], starts)).tolist()
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
