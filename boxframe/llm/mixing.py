@@ -48,7 +48,7 @@ def _rate(most: float):
 
 def _tilts(counts: DataFrame, sources: DataFrame, most: float, precision: float = 1e-6) -> DataFrame:
     """Add tilt to ``sources``, by Newton steps on every source's dual at once."""
-    ratio = F.col("target") / F.col("source_size")
+    ratio = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))  # a source without words takes none
     state = sources.select(
         "source_no", "target", "mean", (ratio >= most * (1 - 1e-9)).alias("full"),
         F.when(ratio > 0, 2 * F.log(ratio)).otherwise(0.0).alias("tilt"),

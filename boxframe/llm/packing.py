@@ -21,7 +21,7 @@ from boxframe.llm.common import number_within, stored
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, tokens binary"
 PLAN = "plan_length bigint, first bigint, last bigint, each bigint, first_sequence bigint, place bigint"
-KEPT_WORDS = 600_000
+KEPT_WORDS = 250_000
 ROWS_A_BUCKET = 100_000
 _encoders: dict[str, WordEncoder] = {}  # by definition, for the tasks that a Python worker runs in turn
 
