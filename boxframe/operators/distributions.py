@@ -43,51 +43,26 @@ def category_distribution(annotations: DataFrame) -> DataFrame:
                     percent_label("count", "percentage").alias("text"))
 
 
-MAX_CROSSTAB_VALUES = 10000
-
-
 def cooccurrence(annotations: DataFrame, col1: str = "category", col2: str = "weather") -> DataFrame:
     """Dense crosstab of two columns over both splits, zero-filled.
 
     row_percentage divides by all rows with that col1 value (col2 null
     included); share_of_total by rows with both values non-null.  The grid is
-    built the way ``DataFrame.stat.crosstab`` builds it: a pivot on the col2
-    domain (checked against ``MAX_CROSSTAB_VALUES``) of pre-aggregated pair
-    counts, then unpivoted back to one row per cell."""
+    every col1 value with every col2 value, joined to the pair counts."""
     require_columns(annotations, col1, col2)
     a = annotations.select(F.col(col1).cast("string").alias("c1"), F.col(col2).cast("string").alias("c2")) \
         .where(F.col("c1").isNotNull())
-    pairs = a.groupBy("c1", "c2").agg(F.count(F.lit(1)).alias("n")).persist()
-    domain2 = pairs.where(F.col("c2").isNotNull()).select("c2").distinct().limit(MAX_CROSSTAB_VALUES + 1)
-    values = sorted(r[0] for r in domain2.collect())
-    if len(values) > MAX_CROSSTAB_VALUES:
-        raise ValueError(f"{col2} has more than {MAX_CROSSTAB_VALUES} distinct values")
-    both_total = pairs.where(F.col("c2").isNotNull()).agg(F.sum("n")).first()[0] or 0
+    pairs = a.groupBy("c1", "c2").agg(F.count(F.lit(1)).alias("n"))
+    both = pairs.where(F.col("c2").isNotNull())
     row_totals = pairs.groupBy("c1").agg(F.sum("n").alias("row_total"))
-    if not values:
-        return row_totals.limit(0).select(
-            F.col("c1").alias("col1_value"), F.lit(None).cast("string").alias("col2_value"),
-            F.lit(0).cast("long").alias("count"), F.lit(0.0).alias("row_percentage"),
-            F.lit(0.0).alias("share_of_total"))
-    aliases = [f"v{i}" for i in range(len(values))]
-    wide = (pairs.where(F.col("c2").isNotNull()).groupBy("c1").pivot("c2", values).agg(F.sum("n"))
-            .toDF("c1", *aliases))
-    wide = row_totals.join(wide, "c1", "left")
-    stack = "stack({n}, {items}) as (c2, n)".format(
-        n=len(values),
-        items=", ".join(f"{_sql_literal(v)}, `{a}`" for v, a in zip(values, aliases)))
-    cells = wide.selectExpr("c1", "row_total", stack)
-    count = F.coalesce(F.col("n"), F.lit(0)).cast("long")
-    out = cells.select(
+    grid = (row_totals.withColumn("domain", both.agg(F.collect_set("c2")).scalar())
+            .select("c1", "row_total", F.explode("domain").alias("c2"))
+            .withColumn("both_total", both.agg(F.sum("n")).scalar()))
+    count = F.coalesce("n", F.lit(0)).cast("long")
+    return grid.join(both, ["c1", "c2"], "left").select(
         F.col("c1").alias("col1_value"), F.col("c2").alias("col2_value"), count.alias("count"),
         share_percent(count, F.col("row_total")).alias("row_percentage"),
-        share_percent(count, F.lit(both_total)).alias("share_of_total"))
-    pairs.unpersist()
-    return out
-
-
-def _sql_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        share_percent(count, F.col("both_total")).alias("share_of_total"))
 
 
 def category_summary(annotations: DataFrame) -> DataFrame:

@@ -246,7 +246,7 @@ def average_precision(spark: SparkSession, folder: str, run: str = DEFAULT_RUN,
 
     preds, truth = _inputs(spark, folder, run, split)
     thresholds = [round(t, 2) for t in IOU_THRESHOLDS]
-    npos = truth.groupBy("category").agg(F.count(F.lit(1)).alias("npos")).where(F.col("npos") > 0)
+    npos = truth.where(F.col("category").isNotNull()).groupBy("category").agg(F.count(F.lit(1)).alias("npos"))
     ranked = global_row_number(preds.select("image_id", "line_no", "category", "pred_conf"),
                                order=[F.desc("pred_conf"), "image_id", "line_no"], name="k", group=["category"])
     hits = ev.greedy_matches(preds, truth, thresholds).select("threshold", "image_id", "line_no")

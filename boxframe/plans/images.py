@@ -161,7 +161,9 @@ def contact_sheets(spark: SparkSession, folder: str, group_column: str = "timeof
     drawn = drawn_images(drawing, read_table(spark, folder, "image_files"))
     groups = ann.groupBy("split", "image_id").agg(F.min(F.struct("entry_id", F.col(group_column).alias("g")))
                                                   .alias("e")).select("split", "image_id", F.col("e.g").alias("group"))
-    rows = drawn.join(groups, "image_id").select("split", F.coalesce("group", F.lit("null")).alias("group"),
+    # Both splits may use a name, so images are told apart by path.
+    groups = groups.select("split", "group", image_file_path(F.col("split"), F.col("image_id"), DATA_ROOT).alias("path"))
+    rows = drawn.join(groups, "path").select("split", F.coalesce("group", F.lit("null")).alias("group"),
                                                   "image_id", "png")
     numbered = global_row_number(rows, order=["image_id"], name="n", start=0, group=["split", "group"])
     numbered = numbered.withColumn("sheet", (F.col("n") / per_sheet).cast("long"))
