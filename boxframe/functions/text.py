@@ -24,15 +24,22 @@ def percent_label(count, percentage) -> Column:
 
 def plain_decimal(c) -> Column:
     """A double printed without exponent and without trailing zeros,
-    e.g. 0.00078125 rather than 7.8125E-4; the value parses back exactly."""
+    e.g. 0.00078125 rather than 7.8125E-4; the value parses back exactly,
+    since the digits are those of the double's own text form."""
     c = _c(c)
-    text = c.cast("decimal(38,18)").cast("string")
-    stripped = F.regexp_replace(F.regexp_replace(text, r"0+$", ""), r"\.$", "")
-    # -0 and values that overflow decimal(38,18) fall back to the default form.
-    return (F.when(c.isNull(), None)
-            .when(F.isnan(c) | (F.abs(c) >= F.lit(1e19)), c.cast("string"))
-            .when(stripped == "-0", "0")
-            .otherwise(stripped))
+    text = c.cast("string")
+    digits = F.regexp_replace(F.replace(F.regexp_extract(text, r"^-?([\d.]+)", 1), F.lit("."), F.lit("")), "0+$", "")
+    exponent = F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int")
+    # With an exponent the text has one digit before the point.
+    whole = exponent + 1
+    expanded = (F.when(exponent < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole), digits))
+                .when(F.length(digits) <= whole, F.rpad(digits, whole, F.lit("0")))
+                .otherwise(F.concat(F.substring(digits, F.lit(1), whole), F.lit("."),
+                                    F.substring(digits, whole + 1, F.length(digits)))))
+    sign = F.when(c < 0, "-").otherwise("")
+    return (F.when(c == 0, "0")
+            .when(F.isnan(c) | (F.abs(c) == float("inf")) | exponent.isNull(), F.regexp_replace(text, r"\.0$", ""))
+            .otherwise(F.concat(sign, expanded)))
 
 
 def file_name(path) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxframe.functions.geometry import box_area
+from boxframe.operators.annotations import small_dimension
 
 
 def extreme_boxes(annotations: DataFrame) -> DataFrame:
@@ -13,8 +14,9 @@ def extreme_boxes(annotations: DataFrame) -> DataFrame:
     tagged ``min`` and ``max``; ties go to train before val, then the lowest
     (entry_id, obj_pos).  A one-box class yields that box twice.
 
-    Both picks are ``min`` over a struct, an aggregate that combines
-    map-side, so a class holding most boxes never gathers in one task."""
+    The smallest and largest areas come first, from plain numbers that a hash
+    aggregate combines map-side; only the boxes that have one of them are
+    compared as whole rows."""
     rows = annotations.where(
         F.col("category").isNotNull() & F.col("bbox_x1").isNotNull() & F.col("bbox_y1").isNotNull()
         & F.col("bbox_x2").isNotNull() & F.col("bbox_y2").isNotNull()
@@ -23,7 +25,9 @@ def extreme_boxes(annotations: DataFrame) -> DataFrame:
         box_area("bbox_x1", "bbox_y1", "bbox_x2", "bbox_y2").alias("bbox_area"),
         F.when(F.col("split") == "train", 0).otherwise(1).alias("split_rank"))
     payload = ["split_rank", "entry_id", "obj_pos", "split", "image_id", "bbox_area"]
-    picked = rows.groupBy("category").agg(
+    limits = small_dimension(rows.groupBy("category").agg(F.min("bbox_area").alias("_min"), F.max("bbox_area").alias("_max")))
+    ties = rows.join(limits, "category").where(F.col("bbox_area").isin(F.col("_min"), F.col("_max")))
+    picked = ties.groupBy("category").agg(
         F.min(F.struct(F.col("bbox_area").alias("k"), *payload)).alias("lo"),
         F.min(F.struct((-F.col("bbox_area")).alias("k"), *payload)).alias("hi"))
     both = picked.select("category", F.explode(F.array(

@@ -12,9 +12,12 @@ def duplicate_entries(label_docs: DataFrame) -> DataFrame:
     """Names in more than one entry: entries per split, and whether all of
     them carry equal timestamp, attributes and labels.
 
-    Equality is min == max of the whole entry content, two aggregates that
-    combine map-side, so a name repeated many times never gathers in one task."""
-    content = F.struct("timestamp", "attributes", "labels")
+    An entry's content is compared by its SHA-256 digest, so only names and
+    digests are shuffled; equality is min == max, two aggregates that combine
+    map-side, so a name repeated many times never gathers in one task."""
+    text = F.to_json(F.struct("timestamp", "attributes", "labels"))
+    # The two zeros are equal numbers.
+    content = F.sha2(F.regexp_replace(text, r"(?<=:)-0\.0(?=[,}])", "0.0"), 256)
     per_name = label_docs.groupBy(F.col("name").alias("image_id")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(F.col("split") == "train").alias("train_entries"),

@@ -62,7 +62,7 @@ def read_coco_json(spark: SparkSession, path: str):
 def class_profile(boxes: DataFrame) -> DataFrame:
     """Per class: boxes, distinct images, crowd boxes, mean box area relative
     to the image and mean of the stored area."""
-    rel = (F.get(F.col("bbox"), 2) * F.get(F.col("bbox"), 3)) / (F.col("width") * F.col("height"))
+    rel = (F.get(F.col("bbox"), 2) * F.get(F.col("bbox"), 3)) / (F.col("width").cast("double") * F.col("height"))
     return boxes.groupBy("category_id").agg(
         F.first("category", ignorenulls=True).alias("category"),
         F.count(F.lit(1)).alias("boxes"), F.countDistinct("image_id").alias("images"),

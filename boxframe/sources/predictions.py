@@ -21,6 +21,9 @@ PREDICTION_COLUMNS = [
 ]
 
 
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 class Parsed(NamedTuple):
     valid: DataFrame
     quarantine: DataFrame
@@ -49,8 +52,8 @@ def stripped(line) -> Column:
 
 def numeric_fields(text: Column) -> Column:
     """Split on runs of white space and read each field as a double (null when
-    it is not a number)."""
-    return F.transform(F.split(text, r"\s+"), lambda x: x.try_cast("double"))
+    it is not a decimal number; a cast alone would take 1d or 0x1p3)."""
+    return F.transform(F.split(text, r"\s+"), lambda x: F.when(x.rlike(NUMBER), x.try_cast("double")))
 
 
 def all_finite(values: Column) -> Column:
