@@ -1,4 +1,4 @@
-"""Drawing on RGB arrays: box outlines and grid sheets (NumPy only)."""
+"""Drawing on RGB arrays: box outlines, class names and grid sheets (NumPy only)."""
 
 from __future__ import annotations
 
@@ -7,6 +7,43 @@ import numpy as np
 # Outline colours by layer name.
 COLOURS = {"green": (0, 255, 0), "red": (255, 0, 0), "blue": (0, 0, 255), "yellow": (255, 255, 0)}
 
+# Letters of 3 x 5 dots, row by row; names are drawn in capitals.
+GLYPHS = {
+    " ": "000 000 000 000 000", "-": "000 000 111 000 000", "?": "110 001 010 000 010",
+    "0": "111 101 101 101 111", "1": "010 110 010 010 111", "2": "110 001 010 100 111",
+    "3": "110 001 010 001 110", "4": "101 101 111 001 001", "5": "111 100 110 001 110",
+    "6": "011 100 111 101 111", "7": "111 001 010 010 010", "8": "111 101 111 101 111",
+    "9": "111 101 111 001 110",
+    "A": "010 101 111 101 101", "B": "110 101 110 101 110", "C": "011 100 100 100 011",
+    "D": "110 101 101 101 110", "E": "111 100 110 100 111", "F": "111 100 110 100 100",
+    "G": "011 100 101 101 011", "H": "101 101 111 101 101", "I": "111 010 010 010 111",
+    "J": "001 001 001 101 010", "K": "101 101 110 101 101", "L": "100 100 100 100 111",
+    "M": "101 111 111 101 101", "N": "110 101 101 101 101", "O": "010 101 101 101 010",
+    "P": "110 101 110 100 100", "Q": "010 101 101 110 011", "R": "110 101 110 101 101",
+    "S": "011 100 010 001 110", "T": "111 010 010 010 010", "U": "101 101 101 101 111",
+    "V": "101 101 101 101 010", "W": "101 101 111 111 101", "X": "101 101 010 101 101",
+    "Y": "101 101 010 010 010", "Z": "111 001 010 100 111",
+}
+
+
+def text_dots(text: str) -> np.ndarray:
+    """The dots of a line of text as a (5, 4 x letters) boolean array."""
+    letters = [np.array([[dot == "1" for dot in row + "0"] for row in GLYPHS.get(c, GLYPHS["?"]).split()])
+               for c in text.upper()]
+    return np.hstack(letters) if letters else np.zeros((5, 0), dtype=bool)
+
+
+def draw_name(rgb: np.ndarray, x: float, y: float, text: str, colour=(255, 0, 0), scale: int = 2) -> None:
+    """Write ``text`` in place above the point (x, y), or below it at the
+    image's upper edge; what lies outside the image is cut."""
+    dots = np.kron(text_dots(text), np.ones((scale, scale), dtype=bool))
+    h, w, _ = rgb.shape
+    left = max(0, min(w - 1, int(x)))
+    top = int(y) - dots.shape[0] - 1
+    top = min(h, top if top >= 0 else max(0, int(y)) + scale + 1)
+    area = rgb[top:top + dots.shape[0], left:left + dots.shape[1]]
+    area[dots[:area.shape[0], :area.shape[1]]] = colour
+
 
 def draw_box(rgb: np.ndarray, x1: float, y1: float, x2: float, y2: float, colour=(255, 0, 0),
              thickness: int = 2) -> None:
@@ -26,15 +63,19 @@ def draw_box(rgb: np.ndarray, x1: float, y1: float, x2: float, y2: float, colour
 
 
 def draw_boxes(rgb: np.ndarray, boxes, frame=(1280, 720), thickness: int = 2) -> np.ndarray:
-    """A copy of ``rgb`` with each box drawn.  Boxes are (x1, y1, x2, y2,
-    colour name) in ``frame`` pixels and are scaled to the image size."""
+    """A copy of ``rgb`` with each box and its class name drawn.  Boxes are
+    (x1, y1, x2, y2, colour name, class name or None) in ``frame`` pixels and
+    are scaled to the image size."""
     out = rgb.copy()
     sx = rgb.shape[1] / frame[0]
     sy = rgb.shape[0] / frame[1]
-    for x1, y1, x2, y2, colour in boxes:
-        if None in (x1, y1, x2, y2):
+    for x1, y1, x2, y2, colour, name in boxes:
+        if any(v is None or v != v for v in (x1, y1, x2, y2)):
             continue
-        draw_box(out, x1 * sx, y1 * sy, x2 * sx, y2 * sy, COLOURS.get(colour, (255, 0, 0)), thickness)
+        rgb_colour = COLOURS.get(colour, (255, 0, 0))
+        draw_box(out, x1 * sx, y1 * sy, x2 * sx, y2 * sy, rgb_colour, thickness)
+        if name:
+            draw_name(out, min(x1, x2) * sx, min(y1, y2) * sy, name, rgb_colour)
     return out
 
 

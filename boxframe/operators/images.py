@@ -7,6 +7,8 @@ annotation rows, and then only one copy per distinct file."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from boxframe.config import DATA_ROOT
-from boxframe.functions.png import decode_png, image_info
+from boxframe.functions.png import decode_image, image_info
 from boxframe.functions.text import file_name, image_file_path, parent_dir
 
 INFO = T.StructType([
@@ -23,6 +25,14 @@ INFO = T.StructType([
 ])
 
 
+def few_rows(batches: Iterable[pd.DataFrame], rows: int = 16) -> Iterator[pd.DataFrame]:
+    """Arrow batches cut into frames of a few rows, so that a task holds the
+    pixels of a few images only."""
+    for pdf in batches:
+        for start in range(0, len(pdf), rows):
+            yield pdf.iloc[start:start + rows]
+
+
 @pandas_udf(INFO)
 def image_info_udf(content: pd.Series) -> pd.DataFrame:
     rows = [image_info(b) for b in content]
@@ -36,7 +46,7 @@ def brightness_udf(content: pd.Series) -> pd.Series:
     out = []
     for b in content:
         try:
-            out.append(float(decode_png(bytes(b)).mean()) if b else None)
+            out.append(float(decode_image(bytes(b)).mean()) if b else None)
         except Exception:
             out.append(None)
     return pd.Series(out, dtype="float64")

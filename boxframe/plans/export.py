@@ -29,9 +29,14 @@ def pending_label_files(spark: SparkSession, folder: str, root: str = DATA_ROOT)
     return yolo.pending_label_files(text, existing, root).select("split", "image_id", "label_path")
 
 
-def yolo_manifest(spark: SparkSession, folder: str, root: str = DATA_ROOT) -> DataFrame:
-    """The dataset manifest rows: class index and name, root and split folders."""
-    return yolo.manifest_rows(class_vocabulary(annotations(spark, folder, root)), root)
+def yolo_manifest(spark: SparkSession, folder: str, root: str = DATA_ROOT, out_dir: str | None = None,
+                  force: bool = False) -> DataFrame:
+    """The dataset manifest rows: class index and name, root and split folders.
+    They are also written as ``dataset.yaml`` in ``out_dir``, the folder of the
+    labels, where an existing one is kept unless ``force``."""
+    rows = yolo.manifest_rows(class_vocabulary(annotations(spark, folder, root)), root)
+    write_manifest(rows, out_dir or work_dir(spark, "yolo_manifest"), force)
+    return rows
 
 
 def list_written_labels(spark: SparkSession, out_dir: str, root: str = DATA_ROOT) -> DataFrame:
@@ -118,12 +123,20 @@ def audit_yolo_export(spark: SparkSession, folder: str, root: str = DATA_ROOT) -
 
 
 def read_yolo_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """Boxes of the label files in the export folder."""
+    """Boxes of the label files in the export folder; ``yolo_label_quarantine``
+    has the lines that are none."""
     boxes, _ = yolo.read_yolo_labels(read_table(spark, folder, "yolo_label_files"),
                                      read_table(spark, folder, "class_names"))
     return boxes
 
 
+def yolo_label_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Malformed or cut lines of the label files: path, line number and text."""
+    _, quarantine = yolo.read_yolo_labels(read_table(spark, folder, "yolo_label_files"),
+                                          read_table(spark, folder, "class_names"))
+    return quarantine
+
+
 def read_yolo_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Images of the export with their ground truth boxes, tagged by split."""
     images = read_table(spark, folder, "image_files").select("path").distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from boxframe.config import DATA_ROOT
 from boxframe.functions.draw import draw_boxes as paint_boxes
 from boxframe.functions.draw import tile
-from boxframe.functions.png import decode_png, encode_png, to_rgb
+from boxframe.functions.png import decode_image, decode_png, encode_png, to_rgb
 from boxframe.functions.text import file_name, image_file_path
 from boxframe.operators import images as img
 from boxframe.operators.evaluation import truth_boxes
@@ -83,32 +83,36 @@ def overlay_boxes(spark: SparkSession, folder: str, run: str = DEFAULT_RUN, spli
 
 
 _DRAWN = T.StructType([T.StructField("path", T.StringType()), T.StructField("image_id", T.StringType()),
-                       T.StructField("boxes", T.IntegerType()), T.StructField("png", T.BinaryType())])
+                       T.StructField("boxes", T.IntegerType()), T.StructField("png", T.BinaryType()),
+                       T.StructField("error", T.StringType())])
 
 
 def _draw_batches(thickness: int):
     def draw(batches):
-        for pdf in batches:
+        for pdf in img.few_rows(batches):
             out = []
             for path, image_id, content, boxes in zip(pdf["path"], pdf["image_id"], pdf["content"], pdf["boxes"]):
                 try:
-                    rgb = to_rgb(decode_png(bytes(content)))
-                except Exception:
+                    rgb = to_rgb(decode_image(bytes(content)))
+                except Exception as e:
+                    out.append((path, image_id, len(boxes), None, str(e)))
                     continue
-                items = [] if boxes is None else [(b["x1"], b["y1"], b["x2"], b["y2"], b["colour"]) for b in boxes]
-                out.append((path, image_id, len(items), encode_png(paint_boxes(rgb, items, thickness=thickness))))
-            yield pd.DataFrame(out, columns=["path", "image_id", "boxes", "png"])
+                items = [(b["x1"], b["y1"], b["x2"], b["y2"], b["colour"], b["category"]) for b in boxes]
+                out.append((path, image_id, len(items), encode_png(paint_boxes(rgb, items, thickness=thickness)), None))
+            yield pd.DataFrame(out, columns=[f.name for f in _DRAWN.fields])
     return draw
 
 
 def drawn_images(drawing: DataFrame, image_files: DataFrame,
                  thickness: int = 2, root: str = DATA_ROOT) -> DataFrame:
-    """Each image of a drawing list painted with its boxes, as PNG bytes.
+    """Each image of a drawing list painted with its boxes and their class
+    names, as PNG bytes; an image whose pixels can't be decoded keeps its row,
+    with null bytes and the ``error``.
 
     The boxes of one image are gathered per image (bounded by its label
     document and prediction file) and joined to one copy of its file."""
     boxes = drawing.groupBy(image_file_path(F.col("split"), F.col("image_id"), root).alias("path")).agg(
-        F.collect_list(F.struct("layer", "seq", "x1", "y1", "x2", "y2", "colour")).alias("boxes"))
+        F.collect_list(F.struct("layer", "seq", "x1", "y1", "x2", "y2", "colour", "category")).alias("boxes"))
     # Joined on the path that de-duplicates the files, so the image bytes are
     # shuffled once.
     files = img.image_bytes_by_path(image_files).where(F.col("valid"))
@@ -121,24 +125,30 @@ def _drawing_list(spark: SparkSession, folder: str, run: str, split: str) -> Dat
 
 
 def draw_boxes(spark: SparkSession, folder: str, run: str = DEFAULT_RUN, split: str = "val") -> DataFrame:
-    """Each val image with its truth (green) and predicted (red) outlines drawn."""
+    """Each val image with its truth (green) and predicted (red) outlines and class names drawn."""
     return drawn_images(_drawing_list(spark, folder, run, split), read_table(spark, folder, "image_files"))
 
 
 def write_images(spark: SparkSession, folder: str, run: str = DEFAULT_RUN, split: str = "val",
                  out_dir: str | None = None, suffix: str | None = "_with_boxes", force: bool = False) -> DataFrame:
     """Save annotated images under their source names, or with ``suffix``
-    added to the stem; returns (relative_path, written, error) per file."""
+    added to the stem; returns (relative_path, written, error) per file.
+    Images that can't be decoded are reported there and not written."""
     if out_dir is None:
         out_dir = work_dir(spark, "write_images")
     drawn = drawn_images(_drawing_list(spark, folder, run, split), read_table(spark, folder, "image_files"))
     name = file_name(F.col("path"))
     if suffix:
         name = F.concat(F.regexp_replace(name, r"\.[^.]*$", ""), F.lit(suffix), F.lit(".png"))
-    rows = drawn.select(F.concat(F.lit(f"{split}/"), name).alias("relative_path"), F.col("png").alias("content"))
-    result_dir = os.path.join(out_dir, "_written")
-    write_named_files(rows, out_dir, force=force).write.mode("overwrite").parquet(result_dir)
-    return spark.read.parquet(result_dir)
+    # Drawn once: the pictures are stored before they are written and reported.
+    log_dir = work_dir(spark, "write_images")
+    drawn.select(F.concat(F.lit(f"{split}/"), name).alias("relative_path"), F.col("png").alias("content"), "error") \
+        .write.parquet(os.path.join(log_dir, "drawn"))
+    rows = spark.read.parquet(os.path.join(log_dir, "drawn"))
+    write_named_files(rows.where(F.col("error").isNull()), out_dir, force=force) \
+        .write.parquet(os.path.join(log_dir, "written"))
+    failed = rows.where(F.col("error").isNotNull()).select("relative_path", F.lit(False).alias("written"), "error")
+    return spark.read.parquet(os.path.join(log_dir, "written")).unionByName(failed)
 
 
 _SHEET = T.StructType([T.StructField("split", T.StringType()), T.StructField("group", T.StringType()),
@@ -151,22 +161,25 @@ def contact_sheets(spark: SparkSession, folder: str, group_column: str = "timeof
     """Tile annotated images of each group (default: time of day) into grid
     sheets of ``per_sheet`` images, ``per_row`` per row.
 
-    Images are numbered within their group in a distributed pass and cut
-    into sheets, so a sheet task holds at most ``per_sheet`` images however
-    large the group is."""
+    Only paths and groups are numbered and cut into sheets; the images are
+    drawn afterwards, once, and a sheet task holds at most ``per_sheet`` of
+    them however large the group is.  Images are told apart by path, as both
+    splits may use a name."""
     ann = annotations(spark, folder)
+    files = read_table(spark, folder, "image_files")
     drawing = truth_boxes(ann, None).where(F.col("bbox_x1").isNotNull()).select(
-        "split", "image_id", F.lit("truth").alias("layer"), F.col("obj_pos").cast("long").alias("seq"),
+        "split", "image_id", F.lit("truth").alias("layer"), F.col("obj_pos").cast("long").alias("seq"), "category",
         *[F.col(f"bbox_{c}").alias(c) for c in ("x1", "y1", "x2", "y2")], F.lit("green").alias("colour"))
-    drawn = drawn_images(drawing, read_table(spark, folder, "image_files"))
-    groups = ann.groupBy("split", "image_id").agg(F.min(F.struct("entry_id", F.col(group_column).alias("g")))
-                                                  .alias("e")).select("split", "image_id", F.col("e.g").alias("group"))
-    # Both splits may use a name, so images are told apart by path.
-    groups = groups.select("split", "group", image_file_path(F.col("split"), F.col("image_id"), DATA_ROOT).alias("path"))
-    rows = drawn.join(groups, "path").select("split", F.coalesce("group", F.lit("null")).alias("group"),
-                                                  "image_id", "png")
-    numbered = global_row_number(rows, order=["image_id"], name="n", start=0, group=["split", "group"])
-    numbered = numbered.withColumn("sheet", (F.col("n") / per_sheet).cast("long"))
+    groups = ann.groupBy("split", "image_id").agg(
+        F.min(F.struct("entry_id", F.col(group_column).alias("g"))).alias("e"), F.count("bbox_x1").alias("boxes"))
+    keys = groups.where(F.col("boxes") > 0).select(
+        "split", F.coalesce("e.g", F.lit("null")).alias("group"), "image_id",
+        image_file_path(F.col("split"), F.col("image_id"), DATA_ROOT).alias("path"))
+    keys = keys.join(img.read_images(files).where(F.col("valid")).select("path"), "path", "left_semi")
+    numbered = global_row_number(keys, order=["image_id"], name="n", start=0, group=["split", "group"]).select(
+        "path", "split", "group", "n", (F.col("n") / per_sheet).cast("long").alias("sheet"))
+    pictures = drawn_images(drawing, files).where(F.col("png").isNotNull()).select("path", "png") \
+        .join(numbered, "path")
 
     def make_sheet(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("n")
@@ -174,32 +187,41 @@ def contact_sheets(spark: SparkSession, folder: str, group_column: str = "timeof
         return pd.DataFrame([(pdf["split"].iloc[0], pdf["group"].iloc[0], int(pdf["sheet"].iloc[0]), len(pics),
                               encode_png(tile(pics, per_row)))], columns=[f.name for f in _SHEET.fields])
 
-    return numbered.groupBy("split", "group", "sheet").applyInPandas(make_sheet, _SHEET)
+    return pictures.groupBy("split", "group", "sheet").applyInPandas(make_sheet, _SHEET)
 
 
 # ---------------------------------------------------------------- training examples
 
-def training_examples_frame(spark: SparkSession, folder: str, split: str = "train",
-                            root: str = DATA_ROOT) -> DataFrame:
-    """One example per indexed box of ``split`` whose image decodes: the file
-    bytes, float32 corners and class index."""
+def _training_boxes(spark: SparkSession, folder: str, split: str, root: str) -> DataFrame:
+    """The indexed boxes of ``split`` with the path of their image."""
     rows = enriched(spark, folder).where(
         (F.col("split") == split) & F.col("category_idx").isNotNull() & F.col("bbox_x1").isNotNull()
         & F.col("bbox_y1").isNotNull() & F.col("bbox_x2").isNotNull() & F.col("bbox_y2").isNotNull())
-    rows = rows.withColumn("path", image_file_path(F.col("split"), F.col("image_id"), root))
-    files = img.image_bytes_by_path(read_table(spark, folder, "image_files")).where(F.col("valid"))
-    return rows.join(files, "path").select(
-        "entry_id", "obj_pos", F.col("content").alias("image"),
-        F.array("bbox_x1", "bbox_y1", "bbox_x2", "bbox_y2").cast("array<float>").alias("box"),
-        F.col("category_idx").cast("long").alias("label"))
+    return rows.select(
+        "entry_id", "obj_pos", F.array("bbox_x1", "bbox_y1", "bbox_x2", "bbox_y2").cast("array<float>").alias("box"),
+        F.col("category_idx").cast("long").alias("label"),
+        image_file_path(F.col("split"), F.col("image_id"), root).alias("path"))
+
+
+def _with_image(boxes: DataFrame, image_files: DataFrame) -> DataFrame:
+    files = img.image_bytes_by_path(image_files).where(F.col("valid")).select("path", F.col("content").alias("image"))
+    return boxes.join(files, "path").drop("path")
+
+
+def training_examples_frame(spark: SparkSession, folder: str, split: str = "train",
+                            root: str = DATA_ROOT) -> DataFrame:
+    """One example per indexed box of ``split`` whose image is valid: the file
+    bytes, float32 corners and class index."""
+    return _with_image(_training_boxes(spark, folder, split, root), read_table(spark, folder, "image_files")).select(
+        "entry_id", "obj_pos", "image", "box", "label")
 
 
 def training_examples(spark: SparkSession, folder: str, split: str = "train", out_dir: str | None = None) -> DataFrame:
-    """Training examples written as Parquet shards and read back."""
-    if out_dir is None:
-        out_dir = work_dir(spark, "training_examples")
-    training_examples_frame(spark, folder, split).write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    """Training examples written as Parquet shards and read back, under
+    ``out_dir/examples``."""
+    path = os.path.join(out_dir or work_dir(spark, "training_examples"), "examples")
+    training_examples_frame(spark, folder, split).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def batch_assignment(examples: DataFrame, batch_size: int = 16, shuffle: bool = True, seed: int = 0) -> DataFrame:
@@ -221,19 +243,21 @@ def assign_batches(spark: SparkSession, folder: str, batch_size: int = 16, shuff
     """Batch assignment of the training examples, with one shard file per
     batch written under ``out_dir/shards``.
 
-    Shards are range-partitioned by batch (a batch never straddles two
-    tasks) and sorted by (batch, slot); cutting files every ``batch_size``
-    rows then yields exactly one file per batch, in one flat folder."""
+    Boxes are numbered without their images; the bytes join last.  A batch
+    never straddles two tasks and each task sorts its own by (batch, slot);
+    only the very last batch can be short, so cutting files every
+    ``batch_size`` rows yields one file per batch, in one flat folder."""
     if out_dir is None:
         out_dir = work_dir(spark, "assign_batches")
-    examples = training_examples_frame(spark, folder)
-    batches = batch_assignment(examples, batch_size, shuffle, seed)
+    files = read_table(spark, folder, "image_files")
+    boxes = _training_boxes(spark, folder, "train", DATA_ROOT).join(
+        img.read_images(files).where(F.col("valid")).select("path"), "path", "left_semi")
     assignment_dir = os.path.join(out_dir, "assignment")
-    batches.write.mode("overwrite").parquet(assignment_dir)
+    batch_assignment(boxes, batch_size, shuffle, seed).write.parquet(assignment_dir)
     batches = spark.read.parquet(assignment_dir)
-    shards = examples.join(batches, ["entry_id", "obj_pos"])
-    (shards.repartitionByRange("batch").sortWithinPartitions("batch", "slot")
-     .write.mode("overwrite").option("maxRecordsPerFile", batch_size).parquet(os.path.join(out_dir, "shards")))
+    shards = _with_image(boxes.join(batches, ["entry_id", "obj_pos"]), files)
+    (shards.repartition("batch").sortWithinPartitions("batch", "slot")
+     .write.option("maxRecordsPerFile", batch_size).parquet(os.path.join(out_dir, "shards")))
     return batches
 
 
@@ -241,7 +265,7 @@ def assign_batches(spark: SparkSession, folder: str, batch_size: int = 16, shuff
 
 _TENSOR = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("shape", T.ArrayType(T.IntegerType())),
-    T.StructField("tensor", T.BinaryType())])
+    T.StructField("tensor", T.BinaryType()), T.StructField("error", T.StringType())])
 
 
 def to_tensor(rgb: np.ndarray) -> np.ndarray:
@@ -255,19 +279,22 @@ def horizontal_flip(rgb: np.ndarray) -> np.ndarray:
 
 def transform_image_files(image_files: DataFrame, transform: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
     """Decode each distinct image, apply ``transform`` to its RGB pixels and
-    return the CHW float32 tensor bytes and shape.  Boxes are not touched."""
+    return the CHW float32 tensor bytes and shape, or the ``error`` of an
+    image whose pixels can't be decoded.  Boxes are not touched."""
     files = img.image_bytes_by_path(image_files).where(F.col("valid")).select("path", "content")
 
     def apply(batches):
-        for pdf in batches:
+        for pdf in img.few_rows(batches):
             out = []
             for path, content in zip(pdf["path"], pdf["content"]):
-                rgb = to_rgb(decode_png(bytes(content)))
-                if transform is not None:
-                    rgb = transform(rgb)
-                t = to_tensor(np.asarray(rgb))
-                out.append((path, list(t.shape), t.tobytes()))
-            yield pd.DataFrame(out, columns=["path", "shape", "tensor"])
+                try:
+                    rgb = to_rgb(decode_image(bytes(content)))
+                except Exception as e:
+                    out.append((path, None, None, str(e)))
+                    continue
+                t = to_tensor(np.asarray(rgb if transform is None else transform(rgb)))
+                out.append((path, list(t.shape), t.tobytes(), None))
+            yield pd.DataFrame(out, columns=[f.name for f in _TENSOR.fields])
 
     return files.mapInPandas(apply, _TENSOR)
 
@@ -282,20 +309,22 @@ def transform_images(spark: SparkSession, folder: str,
 # ---------------------------------------------------------------- inference and profile
 
 def detect_objects(spark: SparkSession, folder: str, model_factory: Callable | None = None,
-                   conf: float = 0.25, flip: bool = True) -> DataFrame:
-    """Run a detector over every decodable image file (one copy per path),
+                   conf: float = 0.25, flip: bool = True, out_dir: str | None = None) -> DataFrame:
+    """Run a detector over every valid image file (one copy per path),
     with horizontal-flip test-time augmentation, the confidence threshold and
-    non-maximum suppression.  Pass ``model_factory`` (for example
+    non-maximum suppression.  The model runs once per image: its raw output is
+    stored under ``out_dir/raw``, where images that can't be decoded have a row
+    with the error.  Pass ``model_factory`` (for example
     ``lambda: OnnxYoloDetector(path)``); the default is the training-free
     ``GridContrastDetector`` stand-in."""
-    from boxframe.operators.inference import GridContrastDetector
-    from boxframe.operators.inference import detect_objects as detect
+    from boxframe.operators.inference import GridContrastDetector, kept_detections, raw_detections
 
     if model_factory is None:
         model_factory = GridContrastDetector
+    raw_dir = os.path.join(out_dir or work_dir(spark, "detect_objects"), "raw")
     files = img.image_bytes_by_path(read_table(spark, folder, "image_files")).where(F.col("valid"))
-    return detect(files.select("path", "content"), read_table(spark, folder, "class_names"), model_factory,
-                  conf=conf, flip=flip)
+    raw_detections(files, model_factory, flip).write.parquet(raw_dir)
+    return kept_detections(spark.read.parquet(raw_dir), read_table(spark, folder, "class_names"), conf=conf)
 
 
 def _section(df: DataFrame, section: str, split, key, metrics: list[str]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from boxframe.operators import approx, quality, sampling
 from boxframe.operators import distributions as dist
 from boxframe.operators.extremes import extreme_boxes as _extreme_boxes
 from boxframe.plans.common import ENTRY_COLUMNS, annotations, enriched, entries, with_annotations
+from boxframe.session import work_dir
 from boxframe.sources.tables import read_table
 
 
@@ -141,12 +144,17 @@ def head_images(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     return ann.flatten_annotations(docs).select("entry_id", "obj_pos", "split", "image_id", "category")
 
 
-def validate_label_docs(spark: SparkSession, folder: str) -> DataFrame:
-    """Boxes that break a well-formedness rule, with the first reason."""
-    checked = ann.validate_boxes(annotations(spark, folder))
-    return checked.where(F.col("reason").isNotNull()).select(
-        "entry_id", "obj_pos", "split", "image_id", "category", "reason")
+def validate_label_docs(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Boxes that break a well-formedness rule, with the first reason.
 
+    One pass writes every box under ``out_dir/boxes``: the bad ones with their
+    reason in ``quarantined=true``, the others unchanged in
+    ``quarantined=false``, where later jobs read them."""
+    path = os.path.join(out_dir or work_dir(spark, "validate_label_docs"), "boxes")
+    checked = ann.validate_boxes(annotations(spark, folder)).withColumn("quarantined", F.col("reason").isNotNull())
+    checked.write.partitionBy("quarantined").parquet(path)
+    return spark.read.schema(checked.schema).parquet(path).where("quarantined").select(
+        "entry_id", "obj_pos", "split", "image_id", "category", "reason")
 
 
 def sample_images(spark: SparkSession, folder: str, n: int = 20, seed: int = 0, split: str | None = None) -> DataFrame:
