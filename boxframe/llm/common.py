@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxframe.session import ensure_checkpoint_dir
@@ -40,6 +40,16 @@ def number_within(rows: DataFrame, key: str, order: Sequence[str], buckets: int,
             .drop("_bucket", "_key", "_of", "_local", "_before"))
 
 
+def rows_like(docs: DataFrame, picked: DataFrame, **keys: Column) -> DataFrame:
+    """One row of ``docs`` for each row of ``picked`` that it agrees with, with the columns of ``docs``.
+
+    ``keys`` are computed from ``docs`` and compared with the columns of ``picked``
+    of the same names; neither side may give nulls.  The row travels as one
+    value, so that no column of ``docs`` is mistaken for a key."""
+    rows = docs.select(F.struct("*").alias("row"), *[key.alias(name) for name, key in keys.items()])
+    return rows.join(picked, list(keys), "left_semi").dropDuplicates(list(keys)).select("row.*")
+
+
 def held_out(doc_id: str, parts: int, part: int):
     """Whether a row is kept from training: the CRC-32 of its id's text falls in ``part`` of ``parts``."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts == part

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxframe.llm.common import stored
+from boxframe.llm.common import rows_like, stored
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 FAN_IN = 16
@@ -29,7 +29,7 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
     Of equal texts, the row with the longest original text stays, then the one
     with the smallest doc_id (null last).  Returns one row per input row: doc_id,
-    keep_id, group_size, kept, text_sha256.  Null texts count as empty ones; of
+    keep_id, group_size, kept, text_sha256, n_chars.  Null texts count as empty ones; of
     rows repeated under one doc_id, exactly one can stay.  Other columns are
     ignored."""
     plain = _normalised()
@@ -47,13 +47,12 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     answers = runs.select(*text, "run").join(merged.drop("run"), text)
     return rows.join(answers, [*text, "run"]).select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), F.col("n").alias("group_size"),
-        (F.col("row") == F.col("best.row")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
+        (F.col("row") == F.col("best.row")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"), "n_chars")
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, one for each text, with all their columns."""
-    kept = duplicate_groups(docs).where("kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_of"))
-    found = docs.withColumn("_sha", F.sha2(_normalised(), 256)).join(
-        kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_sha") == F.col("_of")))
-    return found.dropDuplicates(["_id", "_sha"]).drop("_id", "_of", "_sha")
+    original = F.xxhash64("doc_id", "n_chars").alias("original")
+    kept = duplicate_groups(docs).where("kept").select("text_sha256", original)
+    n_chars = F.coalesce(F.length("text"), F.lit(0))
+    return rows_like(docs, kept, text_sha256=F.sha2(_normalised(), 256), original=F.xxhash64("doc_id", n_chars))

@@ -39,7 +39,7 @@ def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_equal_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the one that stays of those with the same text."""
-    return exact_dedup.duplicate_groups(table(spark, folder, "documents"))
+    return exact_dedup.duplicate_groups(table(spark, folder, "documents")).drop("n_chars")
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +62,7 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose fingerprints differ by at most three bits."""
     found = simhash.near_duplicates(table(spark, folder, "documents"))
-    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -125,7 +125,13 @@ def document_words(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, source, text and more columns) as often as the mix takes them; their doc_ids must differ."""
-    copies = mix_sources(document_words(docs)).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
-    return (docs.join(copies, F.col("doc_id") == F.col("_id"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("_id", "copies", "_copy"))
+    """``docs`` (doc_id, source, text and more columns) as often as the mix takes them.
+
+    Rows alike in these three columns are taken alike: the mix sees them as one
+    document of their joint size.  Null ids and sources are values of their own."""
+    unit = F.xxhash64("doc_id", "source", "text")
+    units = (document_words(docs.select(unit.alias("doc_id"), "source", "text"))
+             .groupBy("doc_id").agg(F.min("source").alias("source"), F.sum("size").alias("size")))
+    copies = mix_sources(units).where("copies > 0").select(F.col("doc_id").alias("unit"), F.col("copies").cast("int"))
+    rows = docs.select(F.struct("*").alias("row"), unit.alias("unit")).join(copies, "unit")
+    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

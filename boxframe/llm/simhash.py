@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxframe.llm.common import stored
+from boxframe.llm.common import rows_like, stored
 from boxframe.llm.components import connected_components
 
 HALF_BITS = 32
@@ -53,14 +53,15 @@ def fingerprint(text: str | None, words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
-    """doc_id and fingerprint (a long) of every row of ``docs`` (doc_id, text)."""
+    """doc_id, fingerprint (a long) and text_hash of every row of ``docs`` (doc_id, text)."""
     def of(batches):
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([fingerprint(t.as_py(), words) for t in batch.column(1)], pa.int64())],
-                ["doc_id", "fingerprint"])
+                [batch.column(0), pa.array([fingerprint(t.as_py(), words) for t in batch.column(1)], pa.int64()), batch.column(2)],
+                ["doc_id", "fingerprint", "text_hash"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(of, "doc_id bigint, fingerprint bigint")
+    rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text"))
+    return rows.mapInArrow(of, "doc_id bigint, fingerprint bigint, text_hash bigint")
 
 
 def _halves(prints: DataFrame, ball: bool) -> DataFrame:
@@ -78,8 +79,10 @@ def near_duplicates(docs: DataFrame, words: int = 3, most_bits: int = 3) -> Data
     """doc_id, fingerprint and component_id of ``docs`` (doc_id, text): the smallest
     doc_id that links of at most ``most_bits`` (up to 3) differing bits reach.
 
-    Null texts are empty ones; rows that repeat a doc_id share its component
-    where their fingerprints link.  Other columns are ignored."""
+    Two more columns are component, a fingerprint that names the group, and
+    text_hash.  Null texts are empty ones; rows that repeat a doc_id share a group
+    only where their fingerprints link; component_id is null where no row of a group
+    has a doc_id.  Other columns are ignored."""
     if not 0 <= most_bits <= 3:
         raise ValueError("two tables with balls of radius 1 find up to 3 differing bits")
     rows = stored(fingerprints(docs, words), "fingerprints")
@@ -92,11 +95,16 @@ def near_duplicates(docs: DataFrame, words: int = 3, most_bits: int = 3) -> Data
     groups = stored(prints.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")), "groups")
     smallest = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return rows.join(groups.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id")
+    return rows.join(groups.join(smallest, "component").select("fingerprint", "component_id", "component"), "fingerprint").select(
+        "doc_id", "fingerprint", "component_id", "component", "text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 3, most_bits: int = 3) -> DataFrame:
-    """One row of ``docs`` for each group of near duplicates, the one with the smallest doc_id, with all columns."""
-    kept = near_duplicates(docs, words, most_bits).where("doc_id = component_id").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("_id")).dropDuplicates(["_id"]).drop("_id")
+    """One row of ``docs`` for each group of near duplicates, with all its columns.
+
+    The row with the smallest doc_id stays (null last); of several under one
+    doc_id, the text with the smallest hash."""
+    first = near_duplicates(docs, words, most_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    kept = first.groupBy("component", "doc_id").agg(F.min("text_hash").alias("text_hash"))
+    return rows_like(docs, kept.select(F.xxhash64("doc_id").alias("id_hash"), "text_hash"),
+                     id_hash=F.xxhash64("doc_id"), text_hash=F.xxhash64("text"))

@@ -109,7 +109,7 @@ def test_look_ups_find_every_fingerprint_within_three_bits(spark, monkeypatch):
     base = [int(x) for x in rng.integers(-(1 << 63), 1 << 63, 40)]
     signed = lambda x: x - (1 << 64) if x >> 63 else x
     made = [signed((b % (1 << 64)) ^ sum(1 << int(k) for k in rng.choice(64, size=i % 5, replace=False))) for i, b in enumerate(base * 5)]
-    frame = spark.createDataFrame(list(enumerate(made)), "doc_id bigint, fingerprint bigint")
+    frame = spark.createDataFrame([(i, x, i) for i, x in enumerate(made)], "doc_id bigint, fingerprint bigint, text_hash bigint")
     monkeypatch.setattr(simhash, "fingerprints", lambda docs, words: docs)
     near = [[j for j, y in enumerate(made) if ((x ^ y) % (1 << 64)).bit_count() <= 3] for x in made]
     smallest, old = list(range(len(made))), None
@@ -144,3 +144,29 @@ def test_mix_meets_its_targets(docs, nothing):
     again = mixing.mix_sources(words.repartition(5)).toPandas().set_index("doc_id").taken
     assert (again.sort_index() == got.set_index("doc_id").taken.sort_index()).all()
     assert mixing.mix_sources(mixing.document_words(nothing)).count() == 0
+
+
+@pytest.fixture(scope="module")
+def unnamed(spark):
+    # Made up for the test: ids that are null or repeat, repeated rows, and columns named like those that the stages add.
+    rows = [(None, _text(1, 60), "a"), (None, _text(2, 60), "a"), (7, _text(3, 60), "b"), (7, _text(4, 60), "b"), (7, _text(4, 60), "b"),
+            (8, _text(4, 60).replace(" ", "  "), "b"), (9, None, None), (None, "", None)]
+    return spark.createDataFrame([(*r, i, "x", "y") for i, r in enumerate(rows)],
+                                 "doc_id bigint, text string, source string, copies int, component string, row string")
+
+
+def test_dropping_copies_loses_no_text_without_an_id_of_its_own(unnamed):
+    exact = exact_dedup.drop_exact_duplicates(unnamed)
+    assert exact.columns == unnamed.columns
+    assert sorted(r.copies for r in exact.collect()) in ([0, 1, 2, 5, 6], [0, 1, 2, 5, 7])
+    near = simhash.drop_near_duplicates(unnamed)
+    assert near.columns == unnamed.columns
+    assert sorted({r.text or "" for r in near.collect()}) == sorted({"", *(_text(i, 60) for i in range(1, 5))}) and near.count() == 5
+
+
+def test_mixed_rows_repeat_as_planned(unnamed, nothing):
+    got = mixing.mixed_documents(unnamed)
+    assert got.columns == unnamed.columns
+    times = got.groupBy("copies").count().toPandas().set_index("copies")["count"].to_dict()
+    assert times.get(3, 0) == times.get(4, 0) and max(times.values()) <= 2
+    assert mixing.mixed_documents(nothing).count() == 0
