@@ -119,12 +119,14 @@ def compare_runs(spark: SparkSession, folder: str, threshold: float = 0.5) -> Da
     parsed_dir = os.path.join(work_dir(spark, "compare_runs"), "predictions")
     # The parsed predictions feed the match, the misses and the class list;
     # they are written once to the shared work folder and scanned from there.
-    predictions(spark, folder).valid.withColumn(
-        "split", F.when(F.col("run").startswith("train"), "train").otherwise("val")) \
+    split = F.when(F.col("run").startswith("train"), "train").otherwise("val")
+    predictions(spark, folder).valid.withColumn("split", split) \
         .write.mode("overwrite").parquet(parsed_dir)
     preds = spark.read.parquet(parsed_dir)
     ann = ev.truth_boxes(annotations(spark, folder), None)
-    runs = preds.select("run", "split").distinct()
+    # A run counts even if none of its lines is valid.
+    runs = (read_table(spark, folder, "prediction_lines").select(run_of(F.col("path")).alias("run")).distinct()
+            .withColumn("split", split))
     # One truth copy per run evaluated against that split; the run list is
     # derived from the data and broadcast only after its size is checked.
     truth = ann.join(small_dimension(runs), "split")

@@ -61,3 +61,15 @@ def test_matches_duckdb_sql(spark, folder, job, sql):
     columns = [c for c in df.columns if c != "text"]
     expected = rows_of_duck(duck(path), sql, columns)
     assert_same_rows(rows_of_spark(df, columns), expected)
+
+
+def test_a_run_without_valid_lines_is_compared(spark, tmp_path):
+    tables = data_dir("sf0.001")
+    for name in ("label_docs", "class_names"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{tables}/{name}.parquet")
+    lines = spark.read.parquet(f"{tables}/prediction_lines.parquet")
+    # Made up for the test: a run whose only line is malformed.
+    broken = spark.createDataFrame([("runs/detect/val_broken/labels/a.txt", 1, "not a box")], "path string, line_no int, line string")
+    lines.unionByName(broken, allowMissingColumns=True).write.parquet(str(tmp_path / "prediction_lines.parquet"))
+    got = evaluate.compare_runs(spark, str(tmp_path)).where("run = 'val_broken'").collect()
+    assert got and all((r.tp, r.fp, r.fn) == (0, 0, 0) for r in got)
