@@ -23,6 +23,8 @@ TOKEN = re.compile(
 SPACE = re.compile(r"\s+")
 NAMES = re.compile(r"\b(?:class|id|role|hidden|aria-label)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
 NAME_PART = re.compile(r"[a-z]+")
+# Names that tell what an element has around or in it (has-sidebar, overflow-hidden), not what it is.
+LAYOUT_NAME = re.compile(r"\b(?:has|with|without|no|overflow)[-_][\w-]*")
 BLOCKS = frozenset("address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
                    "head header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -40,6 +42,7 @@ BOILERPLATE_NAMES = frozenset(
 CONTENT_NAMES = frozenset("article body content entry main post story text".split())
 NAMED_BOILERPLATE, NAMED_CONTENT = -8.0, 2.5
 SAME_PARENT, NEIGHBOUR = 2.0, 0.7
+WRAPS = 4  # an element with so many times the text of what is surely not boilerplate is no boilerplate itself
 
 
 class Block:
@@ -61,28 +64,62 @@ def _named(attributes: str) -> float:
     """What an element's class, id and role say about its blocks."""
     names = set()
     for match in NAMES.finditer(attributes):
-        names.update(NAME_PART.findall((match[1] or match[0]).lower()))
+        names.update(NAME_PART.findall(LAYOUT_NAME.sub(" ", (match[1] or match[0]).lower())))
     if names & BOILERPLATE_NAMES:
         return NAMED_BOILERPLATE
     return NAMED_CONTENT if names & CONTENT_NAMES else 0.0
 
 
+def _spare_wrappers(tags: list[str], above: list[int], named: list[float], text: list[int]) -> None:
+    """Clears what speaks against elements that wrap the page's content, in ``named``.
+
+    Elements are numbered in page order; ``above`` has their parents, ``text`` the
+    length of their own unlinked text.  A form or a boilerplate name is overruled
+    if the element holds the main element, or the longest article and more text than
+    all that nothing speaks against, or most of the page's text and ``WRAPS`` times as much."""
+    inside, doubted = list(text), [0] * len(tags)  # text in each element, and the part of it in doubtful elements
+    for i in range(len(tags) - 1, 0, -1):
+        if tags[i] == "form" or BY_TAG.get(tags[i], 0.0) >= 0:
+            inside[above[i]] += inside[i]
+            doubted[above[i]] += inside[i] if named[i] < 0 else doubted[i]
+    core = max((i for i, tag in enumerate(tags) if tag in ("article", "main") and named[i] >= 0),
+               key=lambda i: (tags[i] == "main", inside[i]), default=0)
+    holders, i = set(), core
+    while i:
+        i = above[i]
+        holders.add(i)
+    free, sure = inside[0] - doubted[0], [True] * len(tags)
+    for i in range(1, len(tags)):
+        sure[i] = sure[above[i]] and (tags[i] == "form" or BY_TAG.get(tags[i], 0.0) >= 0)
+        if named[i] < 0 and sure[i]:
+            if (i in holders and (tags[core] == "main" or inside[i] > free)) or (2 * inside[i] > inside[0] and inside[i] > WRAPS * free):
+                named[i] = 0.0
+                free += inside[i] - doubted[i]
+            else:
+                sure[i] = False
+
+
 def blocks_of(page: str) -> list[Block]:
     """The blocks of text of a page, in page order, as a browser would open and close elements."""
     found: list[Block] = []
-    # Open elements: tag, number, what they say about their blocks, links around.
-    open_: list[tuple[str, int, float, int]] = [("", 0, 0.0, 0)]
+    # Of every element: its tag, its parent, what its names (or being a form) say, and the length of its own unlinked text.
+    tags, above, named, unlinked = [""], [0], [0.0], [0]
+    owners: list[int] = []
+    # Open elements: tag, number, links around.
+    open_: list[tuple[str, int, int]] = [("", 0, 0)]
     pieces: list[str] = []
-    linked = number = at = 0
+    linked = at = 0
 
     def flush() -> None:
         nonlocal linked
         if pieces:
             text = SPACE.sub(" ", unescape("".join(pieces))).strip()
             if text:
-                tag, _, prior, _ = next((e for e in reversed(open_) if e[0] in BLOCKS), open_[0])
+                tag, owner, _ = next((e for e in reversed(open_) if e[0] in BLOCKS), open_[0])
                 parent = next((e[1] for e in reversed(open_) if e[0] in SECTIONS), 0)
-                found.append(Block(text, min(linked, len(text)), tag, parent, prior))
+                found.append(Block(text, min(linked, len(text)), tag, parent, 0.0))
+                owners.append(owner)
+                unlinked[owner] += len(text) - found[-1].linked
             pieces.clear()
         linked = 0
 
@@ -90,7 +127,7 @@ def blocks_of(page: str) -> list[Block]:
         if match.start() > at:
             text = page[at:match.start()]
             pieces.append(text)
-            linked += len(text) if open_[-1][3] else 0
+            linked += len(text) if open_[-1][2] else 0
         at = match.end()
         if match[3] is None:
             continue
@@ -112,14 +149,25 @@ def blocks_of(page: str) -> list[Block]:
                         break
                     if open_[i][0] in BLOCKS:
                         break
-            number += 1
-            above = open_[-1]
-            own = BY_TAG.get(tag, 0.0) + (_named(match[4]) if match[4] and tag not in ("body", "html") else 0.0)
-            if tag == "header" and above[2] > 2:
-                own = 0.0  # an article's own heading
-            open_.append((tag, number, above[2] + own, above[3] + (tag == "a")))
+            says = _named(match[4]) if match[4] and tag not in ("body", "html") else 0.0
+            above.append(open_[-1][1])
+            open_.append((tag, len(tags), open_[-1][2] + (tag == "a")))
+            tags.append(tag)
+            named.append(says + BY_TAG["form"] if tag == "form" else says)
+            unlinked.append(0)
     pieces.append(page[at:])
     flush()
+    if min(named) < 0:
+        _spare_wrappers(tags, above, named, unlinked)
+    priors = [0.0]
+    for i in range(1, len(tags)):
+        before = priors[above[i]]
+        if tags[i] == "header" and before > 2:
+            priors.append(before)  # an article's own heading
+        else:
+            priors.append(before + named[i] + (0.0 if tags[i] == "form" else BY_TAG.get(tags[i], 0.0)))
+    for block, owner in zip(found, owners):
+        block.prior = priors[owner]
     return found
 
 

@@ -73,6 +73,25 @@ def test_main_text_of_a_page(spark):
     assert got == {1: (want, len(want)), 2: ("", 0), 3: ("", 0)}
 
 
+@pytest.mark.parametrize("opening", [
+    '<div class="overflow-hidden"><article>', '<div class="has-sidebar">', '<form id="aspnetForm" action="/">', '<div class="widget"><main>',
+    '<form><div id="reader"><div class="legal page"><article class="post">'])
+def test_wrappers_with_names_of_boilerplate_keep_their_text(opening):
+    story = "A sentence of the story that is long enough to look like one, with more words after it. " * 3
+    # Made up for the test.
+    page = f"""<body><nav><a href="/">Home</a></nav><div class="cookie-banner"><p>{story[:88]}</p></div>{opening}<header><h1>The title of it</h1></header>
+    <p>{story}</p><p>{story}</p><div class="related"><p>{story[:88]}</p></div><section class="comments"><p>{story}</p></section>"""
+    text = html_text.main_text(page)
+    assert text.count(story.strip()) == 2 and text.endswith(story.strip()) and story[:87] not in text.replace(story.strip(), "")
+
+
+def test_long_comments_beside_a_story_stay_out():
+    story = "A sentence of the story that is long enough to look like one, with more words after it. " * 3
+    # Made up for the test.
+    page = f"<article><p>{story}</p></article><div id='comments'>" + f"<p>I {story}</p>" * 3 + "</div><div class='related'><article>More</article></div>"
+    assert html_text.main_text(page) == story.strip()
+
+
 def test_secret_scan_drops_what_only_looks_like_one(spark):
     # Made-up findings and credentials.
     digests = [f"{i * 7919:08x}" * 4 for i in range(1, 60)]
