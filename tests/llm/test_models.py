@@ -100,3 +100,17 @@ def test_secret_scan_drops_what_only_looks_like_one(spark):
     docs = spark.createDataFrame([(1, text, "x"), (2, None, "x"), (3, "", "x")], "doc_id bigint, text string, finding string")
     got = secrets.find_secrets(docs, spark.createDataFrame(findings, "finding string, before string, after string, label int")).collect()
     assert [(r.doc_id, r.start, r.finding) for r in got] == [(1, text.index(digests[5]), digests[5])]
+
+
+@pytest.mark.parametrize("text, secret, before", [
+    ('password: "Tr0ub4dor&3x" and so on', "Tr0ub4dor&3x", 'password: "'),
+    ("postgres://u:S3cr3tPw@db/main", "S3cr3tPw", "postgres://u:"),
+    ("API_KEY=kJhGtRfDeSwAqZxCvBnM\n", "kJhGtRfDeSwAqZxCvBnM", "API_KEY="),
+    ("?api_key=9f86d081884c7d659a2f&page=2", "9f86d081884c7d659a2f", "?api_key="),
+    ("AWS_SECRET_ACCESS_KEY_2=9f86d081884c7d659a2f", "9f86d081884c7d659a2f", "AWS_SECRET_ACCESS_KEY_2="),
+    ("sent n4bQgYhMfWWaL+qgxVrQ== to", "n4bQgYhMfWWaL+qgxVrQ==", "sent "),
+])
+def test_secrets_are_found_whole_and_without_their_names(spark, text, secret, before):
+    # Made-up credentials.
+    got = secrets.candidates(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).collect()
+    assert [(r.start, r.finding, r.before) for r in got] == [(len(before), secret, before)]
