@@ -173,3 +173,22 @@ def test_damaged_label_lines_are_quarantined(spark):
     lines = sum(1 for r in files for line in (r["content"] or "").split("\n") if line.strip())
     bad = export.yolo_label_quarantine(spark, folder).count()
     assert export.read_yolo_labels(spark, folder).count() + bad == lines
+
+
+@pytest.mark.parametrize("depth, colour, interlaced", [(1, 0, 0), (4, 0, 1), (16, 0, 0), (16, 2, 1), (2, 3, 0), (4, 3, 1), (8, 6, 1), (8, 2, 0)])
+def test_png_of_every_depth_and_interlaced(depth, colour, interlaced):
+    channels = {0: 1, 2: 3, 3: 1, 6: 4}[colour]
+    values = np.random.default_rng(depth).integers(0, 2 ** depth, (11, 13, channels))
+    raw = b""
+    for x, y, dx, dy in ((0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)) if interlaced else ((0, 0, 1, 1),):
+        for row in values[y::dy, x::dx]:
+            bits = "".join(f"{v:0{depth}b}" for v in row.ravel())
+            raw += b"\0" + bytes(int(bits[i:i + 8].ljust(8, "0"), 2) for i in range(0, len(bits), 8))
+    palette = np.arange(3 * 2 ** min(depth, 8), dtype=np.uint8).reshape(-1, 3)
+    data = PNG_SIGNATURE
+    for kind, body in ((b"IHDR", struct.pack(">IIBBBBB", 13, 11, depth, colour, 0, 0, interlaced)), (b"PLTE", palette.tobytes() if colour == 3 else b""),
+                       (b"IDAT", zlib.compress(raw)), (b"IEND", b"")):
+        data += struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+    want = palette[values[:, :, 0]] if colour == 3 else values >> 8 if depth == 16 else values * 255 // (2 ** depth - 1)
+    assert image_info(data)[:3] == (True, 13, 11)
+    assert (decode_png(data) == want).all()
