@@ -40,7 +40,7 @@ NEGATIONS = "not no never isn aren nobody nicht kein keine nie pas jamais aucun
 SAYING = "said says say wrote writes called calls claimed quoted sagte sagt schrieb nannte dit disait écrit dijo dice escribió llamó"
 
 # Symbols: insult, threat, target, negation, saying, other; lower case for abuse that is
-# denied (n), reported (r) or aimed at somebody (a).
+# denied (n), reported (r) or aimed at somebody (a); w for a threat that waits for its target, t for that target.
 Transducer = dict[tuple[int, str], tuple[int, str]]
 ABUSE = "IT"
 
@@ -59,9 +59,10 @@ def _reported() -> Transducer:
 
 
 def _aimed() -> Transducer:
-    """Rewrites abuse after somebody to aim at to a; a threat without a target is no abuse."""
-    machine = {(s, x): (s, x) for s in (0, 1) for x in "IOnr"} | {(s, "U"): (1, "O") for s in (0, 1)}
-    return machine | {(0, "T"): (0, "O"), (1, "I"): (1, "a"), (1, "T"): (1, "a")}
+    """Rewrites abuse after somebody to aim at to a.  A threat before its target waits for it
+    in state 2; without a target in its clause it is no abuse."""
+    machine = {(s, x): (s, x) for s in (0, 1, 2) for x in "IOnr"} | {(s, "U"): (1, "O") for s in (0, 1)}
+    return machine | {(0, "T"): (2, "w"), (2, "T"): (2, "w"), (2, "U"): (1, "t"), (1, "I"): (1, "a"), (1, "T"): (1, "a")}
 
 
 def compose(first: Transducer, then: Transducer) -> Transducer:
@@ -121,12 +122,16 @@ class Grammar:
         if hits := self._hits(text):
             ends = [m.start() for m in CLAUSE_END.finditer(text)] + [len(text)]
             for clause in sorted({bisect_left(ends, at) for at in hits}):
-                state, found = 0, dict.fromkeys(KINDS, 0.0)
+                state, waiting, found = 0, 0.0, dict.fromkeys(KINDS, 0.0)
                 for word in WORD.finditer(text, ends[clause - 1] if clause else 0, ends[clause]):
                     symbol, strength = hits.get(word.start()) or (self.context.get(word.group(), "O"), 0.0)
                     state, out = GRAMMAR[state, symbol]
                     if out in found:
                         found[out] += strength
+                    elif out == "w":
+                        waiting += strength
+                    elif out == "t":
+                        found["a"] += waiting
                 for kind, strength in found.items():
                     total[kind] += strength
                     most[kind] = max(most[kind], strength)

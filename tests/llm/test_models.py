@@ -28,6 +28,14 @@ def test_grammar_tells_what_is_meant():
     assert aimed > 0.9 > 0.2 > max(denied, reported, empty)
 
 
+def test_threats_count_with_their_target_on_either_side():
+    # Made up for the test.
+    aimed = ["I will kill you.", "You I will kill.", "We shall strangle and stab them"]
+    harmless = ["I will not kill you.", "You I will never kill.", "She said I will kill you.", "How to kill a process. You can wait."]
+    scores = toxicity.fit([], []).score(aimed + harmless)
+    assert min(scores[:3]) > 0.7 > 0.2 > max(scores[3:])
+
+
 def test_links_of_vectors_match_brute_force(spark):
     rng = np.random.default_rng(5)
     some = rng.normal(size=(40, 12))
