@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxframe.llm import embeddings, exact_dedup, html_text, mixing, packing, quality, sharding, simhash, toxicity
+from boxframe.llm import (embeddings, exact_dedup, fill_in_middle, html_text, manifest, mixing, packing, quality, sharding,
+                          simhash, token_counts, toxicity)
+
+CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +71,27 @@ def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that each document is of good quality."""
     return quality.quality_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def arrange_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document arranged for fill-in-the-middle training, with digests of the result and of the text rebuilt from it."""
+    found = fill_in_middle.fill_in_middle(table(spark, folder, "documents"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_in_middle.original_text(), 256).alias("restored_sha256"))
+
+
+def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, and whether they are more than a sequence of 2048 holds."""
+    counts = token_counts.count_tokens(table(spark, folder, "documents"), default_tokenizer())
+    return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof in a manifest by language, and whether it holds after a third of the texts lost their capitals."""
+    docs, text = table(spark, folder, "documents"), F.col("text")
+    plain = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    leaf = manifest.row_digest([*plain, text])
+    found = F.when(altered, manifest.row_digest([*plain, F.translate(text, CAPITALS, SMALL)])).otherwise(leaf)
+    return manifest.prove_rows(docs.select("doc_id", "lang", leaf.alias("leaf"), found.alias("found")), "lang", "doc_id").select(
+        "doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")

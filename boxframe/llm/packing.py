@@ -10,67 +10,18 @@ length and looks up every piece's place in the plan."""
 
 from __future__ import annotations
 
-from itertools import islice
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxframe.llm.common import number_within, stored
+from boxframe.llm.tokens import encoder_for
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, tokens binary"
 PLAN = "plan_length bigint, first bigint, last bigint, each bigint, first_sequence bigint, place bigint"
-KEPT_WORDS = 250_000
 ROWS_A_BUCKET = 100_000
-_encoders: dict[str, WordEncoder] = {}  # by definition, for the tasks that a Python worker runs in turn
-
-
-class WordEncoder:
-    """Token ids of texts, as little-endian unsigned 32-bit numbers.
-
-    The tokenizer drops white space and never joins what a space parts, nor a
-    word and the mark after it, so a text's ids are those of its space-separated
-    words.  Words seen before are not encoded again; of too many, the half that came
-    first stays, which holds the frequent ones."""
-
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {"": b""}
-        self.marks = {mark: self._encode([mark])[0] for mark in ",."}
-
-    def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            self._learn(set(words))
-        return b"".join(map(self.known.__getitem__, words))
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self.known) + 2 * len(words) > KEPT_WORDS:
-            self.known = dict(islice(self.known.items(), KEPT_WORDS // 2))
-        # Forms that are encoded like a plainer one: in ASCII capitals, or with a mark behind letters.
-        plain = {}
-        for word in words:
-            if word in self.known:
-                continue
-            stem = word[:-1] if word[-1] in self.marks and word[:-1].isalpha() else word
-            plain[word] = stem.lower() if stem.isascii() else stem
-        new = [stem for stem in set(plain.values()) if stem not in self.known]
-        self.known.update(zip(new, self._encode(new)))
-        for word, stem in plain.items():
-            if word not in self.known:
-                self.known[word] = self.known[stem] + (self.marks[word[-1]] if len(stem) < len(word) else b"")
-
-    def _encode(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids = np.array(found.ids, dtype="<u4").tobytes()
-        starts = np.cumsum([0] + [len(w) + 1 for w in words])
-        cuts = (4 * np.searchsorted([start for start, _ in found.offsets], starts)).tolist()
-        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+BATCH_BYTES = 4 << 20  # of token ids that a task hands on at once
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -80,24 +31,30 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     Returns doc_id, piece (from 0), start (ids before the piece), length, and
     tokens: the ids as little-endian unsigned 32-bit numbers.  Repeated rows
     give repeated pieces; other columns are ignored."""
-    with open(tokenizer_file, encoding="utf-8") as f:
-        definition = docs.sparkSession.sparkContext.broadcast(f.read())
+    with open(tokenizer_file, "rb") as f:
+        tokenizer = docs.sparkSession.sparkContext.broadcast((tokenizer_file, f.read()))
     end, width = np.array([end_id], dtype="<u4").tobytes(), 4 * capacity
+    types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                                          ["doc_id", "piece", "start", "length", "tokens"])
 
     def cut(batches):
-        encoder = _encoders.get(definition.value) or _encoders.setdefault(definition.value, WordEncoder(definition.value))
+        encoder = encoder_for(*tokenizer.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                ids, texts = (c.to_pylist() for c in batch.slice(at, 512).columns)
-                rows = []
-                for doc_id, text in zip(ids, texts):
-                    tokens = encoder.encode(text or "") + end
-                    rows += [(doc_id, i // width, i // 4, len(part) // 4, part)
-                             for i in range(0, len(tokens), width) for part in (tokens[i:i + width],)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(),
-                                                                  pa.binary()))],
-                    ["doc_id", "piece", "start", "length", "tokens"])
+            rows, held = [], 0
+            for doc_id, text in zip(*batch.columns):
+                tokens = encoder.encode(text.as_py() or "") + end
+                for i in range(0, len(tokens), width):
+                    part = tokens[i:i + width]
+                    rows.append((doc_id.as_py(), i // width, i // 4, len(part) // 4, part))
+                    held += len(part)
+                    if held >= BATCH_BYTES:
+                        yield as_batch(rows)
+                        rows, held = [], 0
+            if rows:
+                yield as_batch(rows)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 
@@ -148,16 +105,19 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add sequence_id and offset to ``pieces`` (doc_id, piece, length and any more
     columns): every piece lies whole in one sequence of at most ``capacity``
     tokens, without gaps.  Lengths must be from 1 to ``capacity``.  An empty table
-    gives an empty one."""
+    gives an empty one.  Further columns keep their values whatever they are
+    called, but for sequence_id and offset, which are replaced."""
     spark = pieces.sparkSession
     pieces = stored(pieces, "pieces")
     counts = {r.length: r.n for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     plan = spark.createDataFrame(plan_sequences(counts, capacity), PLAN)
     buckets = 1 + sum(counts.values()) // ROWS_A_BUCKET
-    numbered = number_within(pieces, "length", ["doc_id", "piece"], buckets, "_n")
+    # The piece travels as one value, so that its columns cannot be mistaken for those of the plan.
+    whole = pieces.select("length", "doc_id", "piece", F.struct("*").alias("row"))
+    numbered = number_within(whole, "length", ["doc_id", "piece"], buckets, "_n")
     since = F.col("_n") - F.col("first")
     return (numbered.join(F.broadcast(plan), (F.col("length") == F.col("plan_length"))
                           & F.col("_n").between(F.col("first"), F.col("last")))
-            .withColumn("sequence_id", F.col("first_sequence") + F.floor(since / F.col("each")))
-            .withColumn("offset", F.col("place") + since % F.col("each") * F.col("length"))
-            .select(*pieces.columns, "sequence_id", "offset"))
+            .select(*[F.col("row")[c].alias(c) for c in pieces.columns if c not in ("sequence_id", "offset")],
+                    (F.col("first_sequence") + F.floor(since / F.col("each"))).alias("sequence_id"),
+                    (F.col("place") + since % F.col("each") * F.col("length")).alias("offset")))
