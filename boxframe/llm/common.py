@@ -11,15 +11,35 @@ from pyspark.sql import functions as F
 from boxframe.session import ensure_checkpoint_dir
 
 
+def _write(df: DataFrame, name: str) -> str:
+    ensure_checkpoint_dir(df.sparkSession)
+    path = f"{df.sparkSession.sparkContext.getCheckpointDir()}/boxframe-{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return path
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the folder that all executors share and read it back.
 
     What follows starts from these files, so a lost executor costs no more than
     its own tasks, and several readers see the same rows in the same places."""
-    ensure_checkpoint_dir(df.sparkSession)
-    path = f"{df.sparkSession.sparkContext.getCheckpointDir()}/boxframe-{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(_write(df, name))
+
+
+class StoredSteps:
+    """The steps of a loop, stored in turn: each takes the place of the one before,
+    whose folder is deleted, so that long loops don't fill the disk."""
+
+    def __init__(self, name: str):
+        self.name, self.last = name, None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        spark, now = df.sparkSession, _write(df, self.name)
+        if self.last is not None:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(self.last)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self.last = now
+        return spark.read.schema(df.schema).parquet(now)
 
 
 def number_within(rows: DataFrame, key: str, order: Sequence[str], buckets: int, name: str) -> DataFrame:

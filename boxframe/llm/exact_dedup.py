@@ -51,7 +51,9 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, one for each text, with all their columns."""
+    """The rows of ``docs`` that stay, one for each text, with all their columns.
+
+    Null texts count as empty ones; of rows that tie, or repeat each other, one stays."""
     original = F.xxhash64("doc_id", "n_chars").alias("original")
     kept = duplicate_groups(docs).where("kept").select("text_sha256", original)
     n_chars = F.coalesce(F.length("text"), F.lit(0))

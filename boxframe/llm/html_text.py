@@ -10,7 +10,7 @@ decided at once, which leaves few for the flow."""
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from html import unescape
 
 import pyarrow as pa
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+    r"|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][\w:-]*)", re.S | re.I)
+TAG_PART = re.compile(r">|=\s*")
 SPACE = re.compile(r"\s+")
 NAMES = re.compile(r"\b(?:class|id|role|hidden|aria-label)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
 NAME_PART = re.compile(r"[a-z]+")
@@ -99,14 +100,28 @@ def _spare_wrappers(tags: list[str], above: list[int], named: list[float], text:
                 sure[i] = False
 
 
+def _tag_end(page: str, at: int, last_quotes: dict[str, int]) -> int:
+    """Where the tag ends whose attributes start at ``at``.  As in browsers, a quote opens a
+    value only after =, and > ends the tag anywhere else; a quote that is never closed is a
+    character like any other."""
+    while match := TAG_PART.search(page, at):
+        at = match.end()
+        if match[0] == ">":
+            return at
+        if at < last_quotes.get(page[at:at + 1], 0):
+            at = page.index(page[at], at + 1) + 1
+    return len(page)
+
+
 def blocks_of(page: str) -> list[Block]:
     """The blocks of text of a page, in page order, as a browser would open and close elements."""
     found: list[Block] = []
     # Of every element: its tag, its parent, what its names (or being a form) say, and the length of its own unlinked text.
     tags, above, named, unlinked = [""], [0], [0.0], [0]
     owners: list[int] = []
-    # Open elements: tag, number, links around.
-    open_: list[tuple[str, int, int]] = [("", 0, 0)]
+    # Open elements: tag, number, links around, and the places here of the block and the section that they are in.
+    open_: list[tuple[str, int, int, int, int]] = [("", 0, 0, 0, 0)]
+    opened: Counter[str] = Counter()
     pieces: list[str] = []
     linked = at = 0
 
@@ -115,15 +130,22 @@ def blocks_of(page: str) -> list[Block]:
         if pieces:
             text = SPACE.sub(" ", unescape("".join(pieces))).strip()
             if text:
-                tag, owner, _ = next((e for e in reversed(open_) if e[0] in BLOCKS), open_[0])
-                parent = next((e[1] for e in reversed(open_) if e[0] in SECTIONS), 0)
+                tag, owner = open_[open_[-1][3]][:2]
+                parent = open_[open_[-1][4]][1]
                 found.append(Block(text, min(linked, len(text)), tag, parent, 0.0))
                 owners.append(owner)
                 unlinked[owner] += len(text) - found[-1].linked
             pieces.clear()
         linked = 0
 
-    for match in TOKEN.finditer(page):
+    def close(place: int) -> None:
+        opened.subtract(e[0] for e in open_[place:])
+        del open_[place:]
+
+    last_quotes, last_end = {quote: page.rfind(quote) for quote in "\"'"}, page.rfind(">")
+    while match := TOKEN.search(page, at):
+        if match[3] and match.start() > last_end:
+            break  # no tag, but a "less than"
         if match.start() > at:
             text = page[at:match.start()]
             pieces.append(text)
@@ -131,27 +153,24 @@ def blocks_of(page: str) -> list[Block]:
         at = match.end()
         if match[3] is None:
             continue
-        tag = match[3].lower()
+        at = _tag_end(page, at, last_quotes)
+        attributes, tag = page[match.end():at - 1], match[3].lower()
         if tag in BLOCKS:
             flush()
         elif tag == "br":
             pieces.append(" ")
         if match[2]:
-            for i in range(len(open_) - 1, 0, -1):
-                if open_[i][0] == tag:
-                    del open_[i:]
-                    break
+            if opened[tag]:
+                close(next(i for i in range(len(open_) - 1, 0, -1) if open_[i][0] == tag))
         elif tag not in VOID:
-            if tag in CLOSES_PARAGRAPH:
-                for i in range(len(open_) - 1, 0, -1):
-                    if open_[i][0] == "p":
-                        del open_[i:]
-                        break
-                    if open_[i][0] in BLOCKS:
-                        break
-            says = _named(match[4]) if match[4] and tag not in ("body", "html") else 0.0
-            above.append(open_[-1][1])
-            open_.append((tag, len(tags), open_[-1][2] + (tag == "a")))
+            if tag in CLOSES_PARAGRAPH and open_[open_[-1][3]][0] == "p":
+                close(open_[-1][3])
+            says = _named(attributes) if attributes and tag not in ("body", "html") else 0.0
+            _, parent, links, block, section = open_[-1]
+            above.append(parent)
+            open_.append((tag, len(tags), links + (tag == "a"), len(open_) if tag in BLOCKS else block,
+                          len(open_) if tag in SECTIONS else section))
+            opened[tag] += 1
             tags.append(tag)
             named.append(says + BY_TAG["form"] if tag == "form" else says)
             unlinked.append(0)

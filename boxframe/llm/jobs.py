@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxframe.llm import (embeddings, exact_dedup, fill_in_middle, html_text, manifest, mixing, packing, quality, sharding,
-                          simhash, token_counts, toxicity)
+from boxframe.llm import (embeddings, exact_dedup, fill_in_middle, html_text, manifest, mixing, packing, quality, secrets,
+                          sharding, simhash, token_counts, toxicity)
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -29,6 +29,11 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
+def scan_documents(spark: SparkSession, folder: str, findings: DataFrame) -> DataFrame:
+    """Secrets in all documents, judged by what the labelled ``findings`` teach."""
+    return secrets.find_secrets(table(spark, folder, "documents"), findings)
+
+
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes in which sources weigh 3, 1 and 2 in turn."""
     return mixing.mix_sources(mixing.document_words(table(spark, folder, "documents"))).select(

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxframe.llm.common import stored
+from boxframe.llm.common import StoredSteps, stored
 from boxframe.operators.ranking import global_row_number
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -53,11 +53,12 @@ def _tilts(counts: DataFrame, sources: DataFrame, most: float, precision: float
         "source_no", "target", "mean", (ratio >= most * (1 - 1e-9)).alias("full"),
         F.when(ratio > 0, 2 * F.log(ratio)).otherwise(0.0).alias("tilt"),
         F.lit(float("-inf")).alias("low"), F.lit(float("inf")).alias("high"))
+    steps = StoredSteps("tilts")
     for _ in range(STEPS):
         rate, reach = _rate(most)
         words = F.col("size") * F.col("n") * rate
-        state = stored(counts.join(state, "source_no").groupBy("source_no", "target", "mean", "full", "tilt", "low", "high").agg(
-            F.sum(words).alias("words"), F.sum(F.when(rate < most, words * reach).otherwise(0.0)).alias("slope")), "tilts")
+        state = steps.store(counts.join(state, "source_no").groupBy("source_no", "target", "mean", "full", "tilt", "low", "high").agg(
+            F.sum(words).alias("words"), F.sum(F.when(rate < most, words * reach).otherwise(0.0)).alias("slope")))
         off = F.col("words") - F.col("target")
         if not state.where(~F.col("full") & (F.abs(off) > precision * F.col("target"))).limit(1).count():
             break

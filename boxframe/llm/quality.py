@@ -174,7 +174,10 @@ def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """The rows of ``docs`` that score ``threshold`` or more, with all their columns."""
+    """The rows of ``docs`` that score ``threshold`` or more, with all their columns.
+
+    Null texts score as empty ones do, and repeated rows share one fate.  Without labels
+    of both values every text scores 0.5."""
     score, at = learn_quality(docs, labels).score, docs.columns.index("text")
 
     def good(batches):

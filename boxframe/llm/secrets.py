@@ -22,7 +22,7 @@ ASKING_WORD = "(?i:key|token|secret|passw|passphrase|pwd|auth|credential|bearer|
 NAME = rf"(?=[a-cA-CkKpPsStT]){ASKING_WORD}[A-Za-z_-]{{0,30}}[0-9]{{0,3}}[\"'`]?\h{{0,9}}(?:=>|:=|:|=(?!=)|(?<=\h)==)"
 CANDIDATE = "|".join([
     # After a name: all up to the closing quote, or else up to a space or the next parameter.
-    rf"({NAME}\h{{0,9}}(?:(?i:bearer|basic)\h{{1,9}})?([\"'`])?+)(?:([^\n]+?)(?<!(?<!\\)\\)(?=\2)"
+    rf"({NAME}\h{{0,9}}(?:(?i:bearer|basic)\h{{1,9}})?([\"'`])?+)(?:(?<=[\"'`])([^\n]+?)(?<!(?<!\\)\\)(?=\2)"
     r"|([^\s\"'`]\S*?)(?=[\"'`.,;<>()\[\]{}]{0,3}(?:\s|\z)|[&,;][\"']?[\w.-]{1,40}[\"']?[=:]))",
     # The password of a URL.
     r"(://[^\s:/@\"']{0,100}:)([^\s/]+)(?=@)",

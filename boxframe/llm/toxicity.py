@@ -18,6 +18,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -149,7 +150,7 @@ def _without_near_copies(texts: list[str], shared: int = 3) -> list[int]:
     seen, kept = set(), []
     for i, text in enumerate(texts):
         words = text.lower().split()
-        sketch = sorted({hash(pair) for pair in zip(words, words[1:], words[2:])})[:8]
+        sketch = sorted({crc32(" ".join(three).encode()) for three in zip(words, words[1:], words[2:])})[:8]
         if len(seen.intersection(sketch)) < shared:
             kept.append(i)
         seen.update(sketch)

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import itertools
+import os
+import subprocess
+import sys
+import time
 
 import numpy as np
 import pytest
@@ -122,3 +126,30 @@ def test_secrets_are_found_whole_and_without_their_names(spark, text, secret, be
     # Made-up credentials.
     got = secrets.candidates(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).collect()
     assert [(r.start, r.finding, r.before) for r in got] == [(len(before), secret, before)]
+
+
+@pytest.mark.parametrize("tag", ["<p don't>", '<p><a href="x"">link</a> ', "<p title='a > b'>", "<p title=it's>"])
+def test_stray_quotes_in_tags_lose_no_text_and_leave_no_markup(tag):
+    first, second, third = ("This sentence of an article is long enough to be kept. " * 3 for _ in range(3))
+    text = html_text.main_text(f"<article><p>{first}</p>{tag}{second}</p><p>It's the last. {third}</p></article>")
+    assert [len(part) > 100 for part in text.split("\n\n")] == [True] * 3
+    assert not set("<>\"=") & set(text)
+
+
+def test_malformed_pages_and_long_lines_take_seconds(spark):
+    # Made up for the test: a megabyte each of tags that are never closed, or closed but never opened.
+    start = time.monotonic()
+    for page in ("<div></span>x" * 80_000, "<b>x<p>y</p>" * 80_000, "<p a='" * 170_000, "<p a=\"x" * 150_000 + ">", "<!" * 500_000, "a < b " * 170_000):
+        html_text.main_text(page)
+    lines = ["key=abc1&" * 110_000, "password='x " * 80_000, "token " * 170_000]
+    secrets.candidates(spark.createDataFrame(list(enumerate(lines)), "doc_id int, text string")).count()
+    assert time.monotonic() - start < 60
+
+
+def test_toxic_words_do_not_hang_on_the_hash_seed():
+    texts = [f"Made up text {i} with some common words, and then word{i % 40}" for i in range(200)]
+    code = ("import sys; from boxframe.llm.toxicity import _without_near_copies as f; "
+            "print(f(sys.stdin.read().split('|')))")
+    runs = {subprocess.run([sys.executable, "-c", code], input="|".join(texts), text=True, capture_output=True, check=True,
+                           env=os.environ | {"PYTHONHASHSEED": seed}).stdout for seed in "123"}
+    assert len(runs) == 1
