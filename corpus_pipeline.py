@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxframe.llm.common import stored
+from boxframe.llm.common import StoredSteps
 from boxframe.llm.exact_dedup import drop_exact_duplicates
 from boxframe.llm.jobs import default_tokenizer, table
 from boxframe.llm.mixing import mixed_documents
@@ -52,7 +52,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the folder's documents; each stage's result is stored and read again."""
-    docs = table(spark, folder, "documents")
-    for number, (_, stage) in enumerate(STAGES):
-        docs = stored(stage(spark, docs, folder), f"stage-{number}")
+    docs, steps = table(spark, folder, "documents"), StoredSteps("stage")
+    for _, stage in STAGES:
+        docs = steps.store(stage(spark, docs, folder))
     return docs
