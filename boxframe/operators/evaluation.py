@@ -10,8 +10,8 @@ Two matchers:
   which a prediction falls back to the next free box.  It is sequential
   within an image (and class); the candidate pairs are hash-partitioned by
   that group, sorted, and folded by a streaming ``mapInPandas`` whose state
-  is only the set of boxes already taken, so a crowded image never has to fit
-  in memory at once.
+  is only the set of boxes already taken.  Crowded images are matched in
+  rounds over the whole cluster instead (``crowds``).
 
 Both only look at pairs with IoU >= t, found by ``overlap_pairs``."""
 
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from boxframe.functions.geometry import box_iou
+from boxframe.operators.crowds import match_in_rounds, split_crowded
 from boxframe.operators.spatial import overlap_pairs
 
 
@@ -63,9 +64,9 @@ def candidate_pairs(preds: DataFrame, truth: DataFrame, threshold: float, by_cla
                     scope: Sequence[str] = ()) -> DataFrame:
     """(scope..., image_id, category, line_no, pred_conf, entry_id, obj_pos,
     truth_category, iou) for pairs with IoU >= threshold; same class only
-    when ``by_class``.  ``scope`` columns (such as a run) must be equal too."""
-    scope = list(scope)
-    left = _pred_side(preds, scope)
+    when ``by_class``.  ``scope`` columns (such as a run) must be equal too,
+    as far as ``truth`` has them; without one, all scopes share its boxes."""
+    left, scope = _pred_side(preds, scope), [c for c in scope if c in truth.columns]
     if by_class:
         right = _truth_side(truth, extra=scope)
         pairs = overlap_pairs(left, right, [*scope, "image_id", "category"], threshold)
@@ -199,18 +200,34 @@ def _greedy_fold(thresholds: Sequence[float]):
     return fold
 
 
-def greedy_matches(preds: DataFrame, truth: DataFrame, thresholds: Sequence[float], by_class: bool = True) -> DataFrame:
+def greedy_matches(preds: DataFrame, truth: DataFrame, thresholds: Sequence[float], by_class: bool = True,
+                   folded_pairs: int | None = None) -> DataFrame:
     """Matched pairs of confidence-ordered greedy matching, for several IoU
     thresholds in one pass: (threshold, image_id, line_no, matched box,
-    truth_category, iou)."""
-    pairs = candidate_pairs(preds, truth, min(thresholds), by_class)
+    truth_category, iou).  Groups with more than ``folded_pairs`` candidate
+    pairs are matched in rounds."""
+    return greedy_pairs(candidate_pairs(preds, truth, min(thresholds), by_class), thresholds, by_class, folded_pairs)
+
+
+def greedy_pairs(pairs: DataFrame, thresholds: Sequence[float], by_class: bool = True,
+                 folded_pairs: int | None = None) -> DataFrame:
+    """``greedy_matches`` over candidate pairs that are there already."""
+    thresholds = sorted(set(map(float, thresholds)))
     group_cols = ["image_id", "category"] if by_class else ["image_id"]
+    pairs, crowded_pairs, crowded = split_crowded(pairs, group_cols, folded_pairs)
     group = F.concat_ws("\u0001", *[F.col(c) for c in group_cols])
     staged = pairs.select(group.alias("_group"), "image_id", "line_no", "pred_conf", "entry_id", "obj_pos",
                           "truth_category", "iou")
     staged = (staged.repartition("_group")
               .sortWithinPartitions("_group", F.desc("pred_conf"), "line_no", F.desc("iou"), "entry_id", "obj_pos"))
-    return staged.mapInPandas(_greedy_fold(sorted(set(thresholds))), _GREEDY_OUT)
+    folded = staged.mapInPandas(_greedy_fold(thresholds), _GREEDY_OUT)
+    if crowded is None:
+        return folded
+    at = F.explode(F.filter(F.array(*[F.lit(t) for t in thresholds]), lambda t: t <= F.col("iou")))
+    rounds = match_in_rounds(crowded_pairs.withColumn("threshold", at))
+    return folded.unionByName(rounds.select(
+        "threshold", "image_id", "line_no", F.col("entry_id").alias("matched_entry_id"),
+        F.col("obj_pos").alias("matched_obj_pos"), "truth_category", "iou"))
 
 
 def match_greedy(preds: DataFrame, truth: DataFrame, threshold: float = 0.5, by_class: bool = True) -> DataFrame:

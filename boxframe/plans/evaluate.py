@@ -127,10 +127,11 @@ def compare_runs(spark: SparkSession, folder: str, threshold: float = 0.5) -> Da
     # A run counts even if none of its lines is valid.
     runs = (read_table(spark, folder, "prediction_lines").select(run_of(F.col("path")).alias("run")).distinct()
             .withColumn("split", split))
-    # One truth copy per run evaluated against that split; the run list is
-    # derived from the data and broadcast only after its size is checked.
+    # Matching shares the truth among runs.  The misses need a row for each run
+    # evaluated against a split; the run list is derived from the data and
+    # broadcast only after its size is checked.
     truth = ann.join(small_dimension(runs), "split")
-    matches = ev.match_predictions(preds, truth, threshold, scope=["run"])
+    matches = ev.match_predictions(preds, ann, threshold, scope=["run", "split"])
     missed = ev.missed_ground_truth(preds, truth, matches, False, scope=["run"])
     metrics = ev.detection_metrics(matches, missed, truth, keys=("run", "category"))
     return metrics.select("run", "category", "tp", "fp", "fn", "precision", "recall", "f1")
@@ -233,7 +234,15 @@ RECALL_POINTS = 101
 
 def average_precision(spark: SparkSession, folder: str, run: str = DEFAULT_RUN, split: str = "val") -> DataFrame:
     """101-point interpolated AP per class at IoU 0.5 and averaged over 0.50:0.95,
-    with an ``all`` row of class means.
+    with an ``all`` row: the sum of the truth boxes and the class means."""
+    per_class = precision_by_class(*_inputs(spark, folder, run, split))
+    overall = per_class.agg(F.lit("all").alias("category"), F.coalesce(F.sum("npos"), F.lit(0)).alias("npos"),
+                            F.avg("ap50").alias("ap50"), F.avg("ap50_95").alias("ap50_95"))
+    return per_class.unionByName(overall)
+
+
+def precision_by_class(preds: DataFrame, truth: DataFrame) -> DataFrame:
+    """(category, npos, ap50, ap50_95) of every class with truth boxes.
 
     Within a class and threshold, a false positive never has a higher
     precision than the true positive before it at the same cumulative count,
@@ -246,7 +255,6 @@ def average_precision(spark: SparkSession, folder: str, run: str = DEFAULT_RUN,
     101 points."""
     from boxframe.operators.ranking import global_row_number
 
-    preds, truth = _inputs(spark, folder, run, split)
     thresholds = [round(t, 2) for t in IOU_THRESHOLDS]
     npos = truth.where(F.col("category").isNotNull()).groupBy("category").agg(F.count(F.lit(1)).alias("npos"))
     ranked = global_row_number(preds.select("image_id", "line_no", "category", "pred_conf"),
@@ -272,12 +280,7 @@ def average_precision(spark: SparkSession, folder: str, run: str = DEFAULT_RUN,
     per_class = per.groupBy("category", "npos").agg(
         F.max(F.when(F.col("threshold") == thresholds[0], F.col("ap"))).alias("ap50"),
         F.avg("ap").alias("ap50_95"))
-    # The "all" row holds the mean of every column over the classes, npos
-    # included (rounded to a whole count).
-    overall = per_class.agg(F.lit("all").alias("category"), F.round(F.avg("npos")).cast("long").alias("npos"),
-                            F.avg("ap50").alias("ap50"), F.avg("ap50_95").alias("ap50_95"))
-    return per_class.select("category", F.col("npos").cast("long").alias("npos"), "ap50", "ap50_95") \
-        .unionByName(overall)
+    return per_class.select("category", F.col("npos").cast("long").alias("npos"), "ap50", "ap50_95")
 
 
 def classification_report(spark: SparkSession, folder: str, run: str = DEFAULT_RUN, split: str = "val",

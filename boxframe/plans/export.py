@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxframe.config import DATA_ROOT
+from boxframe.functions.text import label_path_for
 from boxframe.operators import yolo
 from boxframe.operators.annotations import class_vocabulary
 from boxframe.plans.common import annotations, enriched
@@ -142,8 +143,7 @@ def read_yolo_dataset(spark: SparkSession, folder: str) -> DataFrame:
     images = read_table(spark, folder, "image_files").select("path").distinct()
     split = F.regexp_extract(F.col("path"), r"/images/all/([^/]+)/[^/]*$", 1)
     images = images.withColumn("split", split).where(F.col("split") != "")
-    label_path = F.regexp_replace(F.replace(F.col("path"), F.lit("images"), F.lit("labels")), r"\.jpg$", ".txt")
-    images = images.withColumn("label_path", label_path)
+    images = images.withColumn("label_path", label_path_for("path"))
     files = read_table(spark, folder, "yolo_label_files")
     boxes, _ = yolo.read_yolo_labels(files, read_table(spark, folder, "class_names"))
     grouped = boxes.groupBy(F.col("path").alias("label_path")).agg(

@@ -19,7 +19,7 @@ from boxframe.functions.text import file_name, image_file_path
 from boxframe.operators import images as img
 from boxframe.operators.evaluation import truth_boxes
 from boxframe.operators.ranking import global_row_number, seeded_order
-from boxframe.plans.common import annotations, enriched, with_annotations
+from boxframe.plans.common import annotations, enriched, reused, with_annotations
 from boxframe.plans.evaluate import DEFAULT_RUN, PREDICTIONS_SQL, predictions
 from boxframe.session import work_dir
 from boxframe.sources.files import write_named_files
@@ -314,19 +314,65 @@ def detect_objects(spark: SparkSession, folder: str, model_factory: Callable | N
     with horizontal-flip test-time augmentation, the confidence threshold and
     non-maximum suppression.  The model runs once per image: its raw output is
     stored under ``out_dir/raw``, where images that can't be decoded have a row
-    with the error.  Pass ``model_factory`` (for example
-    ``lambda: OnnxYoloDetector(path)``); the default is the training-free
-    ``GridContrastDetector`` stand-in."""
-    from boxframe.operators.inference import GridContrastDetector, kept_detections, raw_detections
+    with the error.  The default model is the trained one of the folder's
+    ``detector_models``; pass ``model_factory`` for another."""
+    from boxframe.operators.inference import kept_detections, raw_detections, stored_detector
 
     if model_factory is None:
-        model_factory = GridContrastDetector
+        model_factory = stored_detector(read_table(spark, folder, "detector_models"))
     raw_dir = os.path.join(out_dir or work_dir(spark, "detect_objects"), "raw")
     files = img.image_bytes_by_path(read_table(spark, folder, "image_files")).where(F.col("valid"))
     raw_detections(files, model_factory, flip).write.parquet(raw_dir)
     return kept_detections(spark.read.parquet(raw_dir), read_table(spark, folder, "class_names"), conf=conf)
 
 
+FRAME_SIZE = (128, 72)
+
+
+def validate_detector(spark: SparkSession, folder: str, split: str = "val", report_conf: float = 0.25,
+                      model_factory: Callable | None = None, out_dir: str | None = None) -> DataFrame:
+    """Score a trained detector on the camera frames of ``split``: one row per
+    class with its images, boxes, precision and recall at ``report_conf``, and average
+    precision, and a row ``all``.  The table is written under ``out_dir/metrics``.
+
+    Every frame that decodes to ``FRAME_SIZE`` counts, with the truth boxes of all
+    label entries of its name; detections from a confidence of 0.001 on are ranked."""
+    from boxframe.operators import evaluation as ev
+    from boxframe.operators.inference import kept_detections, raw_detections, stored_detector
+    from boxframe.plans.evaluate import precision_by_class
+
+    out_dir = out_dir or work_dir(spark, "validate_detector")
+    model_factory = model_factory or stored_detector(read_table(spark, folder, "detector_models"))
+    names = read_table(spark, folder, "class_names")
+    prefix, info = f"{DATA_ROOT}/frames/{split}/", img.image_info_udf("content")
+    frames = read_table(spark, folder, "camera_frames").where(
+        F.col("path").startswith(prefix) & (F.concat(F.lit(prefix), file_name("path")) == F.col("path")))
+    sized = frames.withColumn("info", info).where(
+        F.col("info.valid") & (F.col("info.width") == FRAME_SIZE[0]) & (F.col("info.height") == FRAME_SIZE[1]))
+    images = reused(sized.select(file_name("path").alias("image_id")).distinct())
+    raw_dir = os.path.join(out_dir, "raw")
+    raw_detections(sized, model_factory).write.parquet(raw_dir)
+    preds = reused(kept_detections(spark.read.parquet(raw_dir), names, conf=0.001).select(
+        "image_id", "line_no", "category", "pred_conf", "bbox_x1", "bbox_y1", "bbox_x2", "bbox_y2"))
+    truth = truth_boxes(annotations(spark, folder), split).dropna(subset=["bbox_x1", "bbox_y1", "bbox_x2", "bbox_y2"]) \
+        .join(F.broadcast(names.select(F.col("name").alias("category"))), "category", "left_semi") \
+        .join(images, "image_id", "left_semi")
+    held = truth.groupBy("category").agg(F.countDistinct("image_id").alias("images"))
+    matched = ev.match_greedy(preds.where(F.col("pred_conf") >= report_conf), truth).groupBy("category").agg(
+        F.count_if("tp").alias("tp"), F.count(F.lit(1)).alias("found"))
+    per_class = precision_by_class(preds, truth).join(held, "category").join(matched, "category", "left").fillna(0).select(
+        "category", "images", F.col("npos").alias("instances"),
+        ev.safe_ratio(F.col("tp"), F.col("found")).alias("precision"), ev.safe_ratio(F.col("tp"), F.col("npos")).alias("recall"),
+        "ap50", "ap50_95")
+    overall = per_class.agg(
+        F.lit("all").alias("category"), F.lit(images.count()).alias("images"), F.coalesce(F.sum("instances"), F.lit(0)).alias("instances"),
+        *[F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in ("precision", "recall", "ap50", "ap50_95")])
+    metrics = os.path.join(out_dir, "metrics")
+    per_class.select(*[F.col(c).cast("long") if c in ("images", "instances") else c for c in overall.columns]) \
+        .unionByName(overall.withColumn("images", F.col("images").cast("long"))).write.parquet(metrics)
+    return spark.read.parquet(metrics)
+
+
 def _section(df: DataFrame, section: str, split, key, metrics: list[str]) -> DataFrame:
     stack = "stack({n}, {items}) as (metric, value)".format(
         n=len(metrics), items=", ".join(f"'{m}', cast(`{m}` as double)" for m in metrics))

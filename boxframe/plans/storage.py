@@ -19,7 +19,7 @@ from boxframe.plans.common import ANNOTATIONS_SQL, annotations, with_annotations
 from boxframe.plans.evaluate import DEFAULT_RUN, predictions
 from boxframe.session import shared_dir, work_dir
 from boxframe.sources.files import write_named_files
-from boxframe.sources.tables import read_table
+from boxframe.sources.tables import read_table, table_path
 
 
 def write_annotation_table(annotations_df: DataFrame, out_dir: str) -> None:
@@ -41,6 +41,17 @@ def prepare_annotations(spark: SparkSession, folder: str, out_dir: str | None =
     return read_annotation_table(spark, out_dir)
 
 
+def input_state(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of all files under ``path``: another one
+    means that the input has changed.  No data is read."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    listed, state = root.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(root, True), []
+    while listed.hasNext():
+        file = listed.next()
+        state.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(state)).encode("utf-8")).hexdigest()
+
+
 def _build_matches(build_dir: str, params: dict) -> bool:
     marker = os.path.join(build_dir, "_BUILD.json")
     if not (os.path.exists(marker) and os.path.exists(os.path.join(build_dir, "_SUCCESS"))):
@@ -52,14 +63,15 @@ def _build_matches(build_dir: str, params: dict) -> bool:
 def load_or_build_annotations(spark: SparkSession, folder: str, num_samples: int = -1, store: str | None = None,
                               root: str = DATA_ROOT) -> DataFrame:
     """The stored annotation table when a complete build with the same
-    parameters exists under ``store``, else a fresh build.
+    parameters, from label documents that have not changed since, exists under
+    ``store``, else a fresh build.
 
     Each build goes to its own folder; its parameters are written after the
     data, and the ``CURRENT`` pointer is switched by an atomic rename last, so
     a stopped build is never picked up.  ``num_samples > 0`` keeps the first
     entries of each split before flattening."""
     params = {"source": os.path.realpath(folder), "num_samples": int(num_samples) if num_samples > 0 else -1,
-              "root": root, "layout": 1}
+              "root": root, "layout": 1, "input": input_state(spark, table_path(folder, "label_docs"))}
     if store is None:
         key = hashlib.sha1(params["source"].encode("utf-8")).hexdigest()[:16]
         store = shared_dir(spark, f"annotation_store/{key}")

@@ -86,6 +86,16 @@ COCO_CATEGORIES = T.StructType([
     T.StructField("supercategory", T.StringType(), False),
 ])
 
+CAMERA_FRAMES = T.StructType([
+    T.StructField("path", T.StringType(), False),
+    T.StructField("content", T.BinaryType(), False),
+])
+
+DETECTOR_MODELS = T.StructType([
+    T.StructField("name", T.StringType(), False),
+    T.StructField("content", T.BinaryType(), False),
+])
+
 SCHEMAS = {
     "label_docs": LABEL_DOCS,
     "prediction_lines": PREDICTION_LINES,
@@ -95,6 +105,8 @@ SCHEMAS = {
     "coco_images": COCO_IMAGES,
     "coco_annotations": COCO_ANNOTATIONS,
     "coco_categories": COCO_CATEGORIES,
+    "camera_frames": CAMERA_FRAMES,
+    "detector_models": DETECTOR_MODELS,
 }
 
 
@@ -105,7 +117,7 @@ def table_path(folder: str, name: str) -> str:
 # Tables that grow with the data set; the class manifests are a few rows and
 # are only ever broadcast.
 GROWING_TABLES = {"label_docs", "prediction_lines", "image_files", "yolo_label_files", "coco_images",
-                  "coco_annotations"}
+                  "coco_annotations", "camera_frames"}
 
 
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool | None = None) -> DataFrame:
