@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxframe.llm.common import number_within, stored
-from boxframe.llm.tokens import encoder_for
+from boxframe.llm.tokens import KEPT_WORDS, encoder_for
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, tokens binary"
 PLAN = "plan_length bigint, first bigint, last bigint, each bigint, first_sequence bigint, place bigint"
@@ -24,15 +24,17 @@ ROWS_A_BUCKET = 100_000
 BATCH_BYTES = 4 << 20  # of token ids that a task hands on at once
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0,
+                 kept_words: int = KEPT_WORDS) -> DataFrame:
     """Tokenise ``docs`` (doc_id, text) and cut what is longer than ``capacity``.
 
     Every document is its ids and then ``end_id``; a null text is an empty one.
     Returns doc_id, piece (from 0), start (ids before the piece), length, and
     tokens: the ids as little-endian unsigned 32-bit numbers.  Repeated rows
-    give repeated pieces; other columns are ignored."""
+    give repeated pieces; other columns are ignored.  A worker remembers the ids of
+    ``kept_words`` words: fewer take less memory and more time."""
     with open(tokenizer_file, "rb") as f:
-        tokenizer = docs.sparkSession.sparkContext.broadcast((tokenizer_file, f.read()))
+        tokenizer = docs.sparkSession.sparkContext.broadcast((tokenizer_file, f.read(), kept_words))
     end, width = np.array([end_id], dtype="<u4").tobytes(), 4 * capacity
     types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
 

@@ -57,9 +57,10 @@ class _Kept(dict):
 
 class TokenEncoder:
     """Token ids of texts as little-endian unsigned 32-bit numbers, as the ``tokenizers``
-    library gives them for ``definition`` without added special tokens."""
+    library gives them for ``definition`` without added special tokens.  Up to
+    ``kept_words`` parts of words are remembered, and half as many whole ones."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, kept_words: int = KEPT_WORDS):
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
@@ -71,8 +72,8 @@ class TokenEncoder:
         self.special = re.compile("|".join(re.escape(t["content"]) for t in parsed.get("added_tokens", [])) or "(?!)")
         self.byte_letters = ByteLevel(add_prefix_space=False, use_regex=False)
         self.model = self.tokenizer.model
-        self.parts = _Kept(self._part, KEPT_WORDS)
-        self.words = _Kept(self._word, KEPT_WORDS // 2)
+        self.parts = _Kept(self._part, kept_words)
+        self.words = _Kept(self._word, kept_words // 2)
 
     def encode(self, text: str) -> bytes:
         if not self.by_words:
@@ -108,14 +109,14 @@ class PieceEncoder:
         return _packed(self.processor.encode(text, add_bos=False, add_eos=False))
 
 
-_encoders: dict[tuple[str, bytes], TokenEncoder | PieceEncoder] = {}  # for the tasks that a Python worker runs in turn
+_encoders: dict[tuple[str, bytes, int], TokenEncoder | PieceEncoder] = {}  # for the tasks that a Python worker runs in turn
 
 
-def encoder_for(file_name: str, content: bytes) -> TokenEncoder | PieceEncoder:
+def encoder_for(file_name: str, content: bytes, kept_words: int = KEPT_WORDS) -> TokenEncoder | PieceEncoder:
     """The encoder that a tokenizer file defines: sentencepiece for ``.model``, else tokenizers.
     A worker keeps the last one with the words that it has seen."""
-    key = (file_name, sha256(content).digest())
+    key = (file_name, sha256(content).digest(), kept_words)
     if key not in _encoders:
         _encoders.clear()
-        _encoders[key] = PieceEncoder(content) if file_name.endswith(".model") else TokenEncoder(content.decode("utf-8"))
+        _encoders[key] = PieceEncoder(content) if file_name.endswith(".model") else TokenEncoder(content.decode("utf-8"), kept_words)
     return _encoders[key]
