@@ -36,9 +36,12 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     return mixed_documents(docs)
 
 
+KEPT_WORDS = 60_000  # that a packing worker remembers, beside what earlier stages left in its executor's memory
+
+
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pieces of documents with their token ids and their places in training sequences."""
-    return pack_pieces(token_pieces(docs, default_tokenizer()))
+    return pack_pieces(token_pieces(docs, default_tokenizer(), kept_words=KEPT_WORDS))
 
 
 STAGES = [
