@@ -71,7 +71,9 @@ def test_plan_replaces_the_smallest_piece_by_two_that_fit_better():
     assert sorted(row[0] for row in plan if row[4] == 0) == [2, 6]
 
 
-def test_equal_texts_keep_the_longest_original(docs, rows, nothing):
+@pytest.mark.parametrize("slice_size", [20_000, 7])
+def test_equal_texts_keep_the_longest_original(docs, rows, nothing, slice_size, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "SLICE", slice_size)
     groups = {}
     for doc_id, text, *_ in rows:
         groups.setdefault(re.sub("[\x20\x09-\x0d]", "", text or ""), []).append((-len(text or ""), doc_id))
