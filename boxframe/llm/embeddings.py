@@ -21,7 +21,7 @@ from boxframe.llm.components import connected_components
 from boxframe.operators.ranking import global_row_number
 
 LEADING = 8        # principal axes that order and prune
-BLOCK = 1024       # vectors in an interval that a task gets whole
+BLOCK = 4096       # vectors in an interval that a task gets whole; the vectors sent fall as it grows
 LEAF = 128         # vectors in an interval that is compared in full
 AXES_SAMPLE = 5000  # vectors that the axes are fitted to; other axes would only prune less
 SLACK = 1e-6
@@ -51,8 +51,8 @@ def _reach(low_a, high_a, low_b, high_b) -> float:
 class _Meeting:
     """Two intervals of the sequence: how many links each vector has, and which vectors hang together."""
 
-    def __init__(self, left: dict, right: dict | None, least: float):
-        self.least, self.epsilon = least, np.sqrt(max(0.0, 2 - 2 * least)) + SLACK
+    def __init__(self, left: dict, right: dict | None, least: float, leaf: int):
+        self.leaf, self.least, self.epsilon = leaf, least, np.sqrt(max(0.0, 2 - 2 * least)) + SLACK
         self.sides = [left, right or left]
         self.ids = np.concatenate([s["ids"] for s in self.sides[:1 + (right is not None)]])
         self.links = np.zeros(len(self.ids), dtype=np.int64)
@@ -73,8 +73,8 @@ class _Meeting:
         boxes = [f(s["leading"][i], axis=0) for s, i in ((left, one), (right, other)) for f in (np.min, np.max)]
         if _reach(*boxes) > self.epsilon:
             return
-        if max(b - a, d - c) > LEAF:
-            halves = [(x, x + (y - x + 1) // 2, y) if y - x > LEAF else (x, y) for x, y in ((a, b), (c, d))]
+        if max(b - a, d - c) > self.leaf:
+            halves = [(x, x + (y - x + 1) // 2, y) if y - x > self.leaf else (x, y) for x, y in ((a, b), (c, d))]
             for i in range(len(halves[0]) - 1):
                 for j in range(len(halves[1]) - 1):
                     self._join(*halves[0][i:i + 2], *halves[1][j:j + 2])
@@ -110,14 +110,16 @@ def _side(ids, copies, units, leading) -> dict:
     return {"ids": np.array(ids), "copies": np.array(copies), "units": of[0], "leading": of[1]}
 
 
-def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, block: int = BLOCK, leaf: int = LEAF) -> DataFrame:
     """Links between ``vectors`` (vec_id, embedding, label) of equal label whose cosine is ``least`` or more.
 
     Returns one row per input row: vec_id, n_links (others linked directly),
     component_id (the smallest vec_id that links reach) and kept (whether that is
     its own).  Vectors that are null, zero or hold null or non-finite components, and
     those without a label, link with nothing; so do vectors of unequal length.
-    Equal vectors are compared once, with their number.  Other columns are ignored."""
+    Equal vectors are compared once, with their number.  Other columns are ignored.
+    ``block`` and ``leaf`` (vectors that a task gets whole, and that are compared in
+    full) change the cost, not the result."""
     usable = (F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
               & F.exists("embedding", lambda x: x != 0) & F.col("label").isNotNull())
     rows = stored(vectors.select(F.col("vec_id").cast("long"), "label", "embedding", F.coalesce(usable, F.lit(False)).alias("usable")), "vectors")
@@ -144,7 +146,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
     ordered = global_row_number(placed, ["cells", "rep"], "n", 0, group)
     sequence = F.sort_array(F.collect_list(F.struct("n", "rep", "copies", "unit", "place")))
     columns = [f"vectors.{c}" for c in ("rep", "copies", "unit", "place")]
-    blocks = stored(ordered.groupBy(*group, F.floor(F.col("n") / BLOCK).alias("block")).agg(
+    blocks = stored(ordered.groupBy(*group, F.floor(F.col("n") / block).alias("block")).agg(
         sequence.alias("vectors"), F.array(*[F.min(F.get("leading", F.lit(i))) for i in range(LEADING)]).alias("low"),
         F.array(*[F.max(F.get("leading", F.lit(i))) for i in range(LEADING)]).alias("high")), "blocks")
 
@@ -168,7 +170,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
         for batch in batches:
             for i in range(batch.num_rows):
                 *one, other = (c[i].as_py() for c in batch.columns)
-                yield _Meeting(_side(*one), other and _side(*other.values()), least).result()
+                yield _Meeting(_side(*one), other and _side(*other.values()), least, leaf).result()
 
     found = stored(pairs.mapInArrow(meet, "rep bigint, links bigint, linked bigint"), "meetings")
     components = connected_components(found.select(F.col("rep").alias("a"), F.col("linked").alias("b")))

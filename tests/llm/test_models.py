@@ -40,7 +40,8 @@ def test_threats_count_with_their_target_on_either_side():
     assert min(scores[:3]) > 0.7 > 0.2 > max(scores[3:])
 
 
-def test_links_of_vectors_match_brute_force(spark):
+@pytest.mark.parametrize(("block", "leaf"), [(4096, 128), (16, 4)])
+def test_links_of_vectors_match_brute_force(spark, block, leaf):
     rng = np.random.default_rng(5)
     some = rng.normal(size=(40, 12))
     vectors = [(some[i % 40] + rng.normal(size=12) * (i % 4) * 0.12).tolist() for i in range(300)] + [some[0].tolist()] * 5
@@ -48,7 +49,7 @@ def test_links_of_vectors_match_brute_force(spark):
     odd = [None, [], [0.0] * 12, [None] + [1.0] * 11, [float("nan")] * 12, [float("inf")] * 12]
     rows = [(i, v, i % 3) for i, v in enumerate(vectors)] + [(900 + i, v, 1) for i, v in enumerate(odd)] + [(990, vectors[0], None)]
     got = {r.vec_id: r for r in embeddings.near_duplicate_vectors(
-        spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()}
+        spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int"), 0.93, block, leaf).collect()}
     units = np.array(vectors) / np.linalg.norm(vectors, axis=1)[:, None]
     label = np.arange(len(vectors)) % 3
     alike = (units @ units.T >= 0.93) & (label[:, None] == label)
