@@ -14,7 +14,7 @@ from boxframe.operators import yolo
 from boxframe.operators.annotations import class_vocabulary
 from boxframe.plans.common import annotations, enriched
 from boxframe.session import work_dir
-from boxframe.sources.files import write_named_files
+from boxframe.sources.files import Folder, full_name, write_named_files
 from boxframe.sources.tables import read_table
 
 
@@ -44,11 +44,11 @@ def list_written_labels(spark: SparkSession, out_dir: str, root: str = DATA_ROOT
     """Label files already under ``out_dir`` as (path, content), with ``path``
     mapped back to its name under ``root``.  Read with ``binaryFile`` so that
     empty files are listed too."""
-    if not os.path.isdir(os.path.join(out_dir, "labels")):
+    if not Folder(out_dir).names("labels"):
         return spark.createDataFrame([], "path string, content string")
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.txt")
              .option("recursiveFileLookup", True).load(os.path.join(out_dir, "labels")))
-    prefix = "file:" + os.path.realpath(out_dir)
+    prefix = full_name(out_dir)
     rel = F.when(F.col("path").startswith(prefix), F.substring(F.col("path"), len(prefix) + 1, 1 << 20))
     # Listed paths are URIs: decode %XX escapes but keep a literal '+'.
     decoded = F.url_decode(F.replace(rel, F.lit("+"), F.lit("%2B")))
@@ -86,16 +86,10 @@ def export_labels(label_text: DataFrame, existing: DataFrame, out_dir: str, root
 def write_manifest(manifest: DataFrame, out_dir: str, force: bool = False) -> str:
     """Write ``dataset.yaml`` beside the labels; an existing one is kept unless
     ``force``.  The manifest has one row per class, so it is collected."""
-    path = os.path.join(out_dir, "dataset.yaml")
-    if os.path.exists(path) and not force:
-        return path
-    text = yolo.manifest_yaml([r.asDict() for r in manifest.collect()])
-    os.makedirs(out_dir, exist_ok=True)
-    tmp = path + ".tmp"
-    with open(tmp, "w", encoding="utf-8") as fh:
-        fh.write(text)
-    os.replace(tmp, path)
-    return path
+    out, name = Folder(out_dir), "dataset.yaml"
+    if force or out.read(name) is None:
+        out.write(name, yolo.manifest_yaml([r.asDict() for r in manifest.collect()]).encode("utf-8"))
+    return os.path.join(out_dir, name)
 
 
 def export_yolo_dataset(spark: SparkSession, folder: str, force: bool = False, out_dir: str | None = None,

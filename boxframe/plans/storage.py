@@ -18,7 +18,7 @@ from boxframe.operators.detections import coco_results, yolo_prediction_text
 from boxframe.plans.common import ANNOTATIONS_SQL, annotations, with_annotations
 from boxframe.plans.evaluate import DEFAULT_RUN, predictions
 from boxframe.session import shared_dir, work_dir
-from boxframe.sources.files import write_named_files
+from boxframe.sources.files import Folder, full_name, write_named_files
 from boxframe.sources.tables import read_table, table_path
 
 
@@ -52,12 +52,9 @@ def input_state(spark: SparkSession, path: str) -> str:
     return hashlib.sha256("\n".join(sorted(state)).encode("utf-8")).hexdigest()
 
 
-def _build_matches(build_dir: str, params: dict) -> bool:
-    marker = os.path.join(build_dir, "_BUILD.json")
-    if not (os.path.exists(marker) and os.path.exists(os.path.join(build_dir, "_SUCCESS"))):
-        return False
-    with open(marker, encoding="utf-8") as fh:
-        return json.load(fh) == params
+def _build_matches(store: Folder, build: str, params: dict) -> bool:
+    marker = store.read(f"{build}/_BUILD.json")
+    return marker is not None and store.read(f"{build}/_SUCCESS") is not None and json.loads(marker) == params
 
 
 def load_or_build_annotations(spark: SparkSession, folder: str, num_samples: int = -1, store: str | None = None,
@@ -70,28 +67,24 @@ def load_or_build_annotations(spark: SparkSession, folder: str, num_samples: int
     data, and the ``CURRENT`` pointer is switched by an atomic rename last, so
     a stopped build is never picked up.  ``num_samples > 0`` keeps the first
     entries of each split before flattening."""
-    params = {"source": os.path.realpath(folder), "num_samples": int(num_samples) if num_samples > 0 else -1,
+    params = {"source": full_name(folder), "num_samples": int(num_samples) if num_samples > 0 else -1,
               "root": root, "layout": 1, "input": input_state(spark, table_path(folder, "label_docs"))}
     if store is None:
         key = hashlib.sha1(params["source"].encode("utf-8")).hexdigest()[:16]
         store = shared_dir(spark, f"annotation_store/{key}")
-    pointer = os.path.join(store, "CURRENT")
-    if os.path.exists(pointer):
-        with open(pointer, encoding="utf-8") as fh:
-            current = os.path.join(store, "builds", fh.read().strip())
-        if _build_matches(current, params):
-            return read_annotation_table(spark, current)
+    files = Folder(store)
+    current = files.read("CURRENT")
+    if current is not None:
+        build = f"builds/{current.decode('utf-8').strip()}"
+        if _build_matches(files, build, params):
+            return read_annotation_table(spark, os.path.join(store, build))
     build_id = uuid.uuid4().hex
-    build_dir = os.path.join(store, "builds", build_id)
+    build = f"builds/{build_id}"
     docs = head_entries(read_table(spark, folder, "label_docs"), num_samples)
-    write_annotation_table(flatten_annotations(docs, root=root), build_dir)
-    with open(os.path.join(build_dir, "_BUILD.json"), "w", encoding="utf-8") as fh:
-        json.dump(params, fh)
-    tmp = f"{pointer}.{build_id}.tmp"
-    with open(tmp, "w", encoding="utf-8") as fh:
-        fh.write(build_id)
-    os.replace(tmp, pointer)
-    return read_annotation_table(spark, build_dir)
+    write_annotation_table(flatten_annotations(docs, root=root), os.path.join(store, build))
+    files.write(f"{build}/_BUILD.json", json.dumps(params).encode("utf-8"))
+    files.write("CURRENT", build_id.encode("utf-8"))
+    return read_annotation_table(spark, os.path.join(store, build))
 
 
 CSV_SCHEMA = T.StructType([

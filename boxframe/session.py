@@ -76,7 +76,8 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     """A stable folder ``name`` under the shared checkpoint folder, for state
     that later runs of the same session reuse (caches, stream checkpoints)."""
     path = os.path.join(_base(spark), "boxframe", name)
-    os.makedirs(path, exist_ok=True)
+    if "://" not in path:  # elsewhere, folders come with their first file
+        os.makedirs(path, exist_ok=True)
     return path
 
 
@@ -87,5 +88,6 @@ def work_dir(spark: SparkSession, job: str) -> str:
     Only a local session with no checkpoint folder gets a private temporary
     one, since a machine-local folder is invisible to other executors."""
     path = os.path.join(_base(spark), "boxframe", f"{job}-{uuid.uuid4().hex[:12]}")
-    os.makedirs(path, exist_ok=True)
+    if "://" not in path:  # elsewhere, folders come with their first file
+        os.makedirs(path, exist_ok=True)
     return path

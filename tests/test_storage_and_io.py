@@ -14,7 +14,7 @@ from boxframe.operators import sampling
 from boxframe.operators.ranking import running_totals
 from boxframe.plans import evaluate, export, storage
 from boxframe.plans.common import annotations
-from boxframe.sources.files import PathEscapeError, safe_destination
+from boxframe.sources.files import Folder, PathEscapeError, full_name, safe_destination
 from boxframe.sources.predictions import parse_prediction_lines, read_text_lines
 from boxframe.sources.tables import read_table
 from folders import data_dir
@@ -158,6 +158,26 @@ def test_row_numbers_match_pandas_with_null_groups(spark):
     assert (merged["n"] == merged["n_ref"]).all()
 
 
+@pytest.mark.parametrize("where", ["path", "file:", "file://", "mock:///out"])
+def test_folders_by_path_and_uri(where):
+    local = tempfile.mkdtemp(prefix="folder a+b-")
+    folder = Folder(where if where.startswith("mock") else where.replace("path", "") + local)
+    if where.startswith("mock"):  # a file system in memory; its folders must exist
+        folder.system.create_dir(f"{folder.base}/labels")
+    assert folder.read("labels/a.txt") is None and folder.names("none") == []
+    for data in (b"one", b"", b"two"):
+        folder.write("labels/a.txt", data)
+        assert folder.read("labels/a.txt") == data
+    folder.write("labels/b.gz", b"as it is")
+    assert folder.read("labels/b.gz") == b"as it is" and sorted(folder.names("labels")) == ["a.txt", "b.gz"]
+    with pytest.raises(PathEscapeError):
+        folder.write("../c.txt", b"")
+
+
+def test_full_names_are_those_of_listings():
+    assert full_name("s3a://bucket/out/") == "s3a://bucket/out" and full_name("file:///") == full_name("/") == "file:/"
+
+
 def test_named_file_writer_is_retry_safe(spark):
     from boxframe.sources.files import write_named_files
 
