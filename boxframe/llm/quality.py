@@ -26,12 +26,14 @@ CLEAN = 2.0     # times that losing a good text weighs as much as keeping a bad
 
 
 def _halves(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' bytes, each text filled up with zeros to whole halves, and the first half of each."""
+    """The texts' bytes, each text filled up with zeros to whole halves, and the first half of each.
+
+    Zeros before a text, too, keep filters from seeing the end of one and the start of the next."""
     data = [(t or "").encode() for t in texts]
     sizes = np.array([-(-(len(d) + WIDTH - 1) // HALF) for d in data])
     room = np.zeros(int(sizes.sum()) * HALF + WIDTH, dtype=np.uint8)
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
-    for start, d in zip((starts * HALF).tolist(), data):
+    for start, d in zip((starts * HALF + WIDTH - 1).tolist(), data):
         room[start:start + len(d)] = np.frombuffer(d, dtype=np.uint8)
     return room, starts
 
