@@ -54,18 +54,21 @@ def shard_by_bytes(rows: DataFrame, shards: int = 8, tolerance: float = 0.001) -
     """Add shard (from 0) and slot (from 0 in each shard, without gaps) to ``rows``.
 
     ``rows`` has doc_id, size (above 0), text_hash (a long, alike for texts that
-    belong together) and any more columns.  Shards hold equal sums of size, to
-    within ``tolerance`` of a shard or one row.  An empty table gives an empty one."""
+    belong together) and any more columns, which keep their values whatever they are
+    called, but for shard and slot.  Shards hold equal sums of size, to within
+    ``tolerance`` of a shard or one row.  An empty table gives an empty one."""
     key = (F.shiftleft(F.shiftrightunsigned("text_hash", 64 - KEY_BITS + ID_BITS), ID_BITS)
            + F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - ID_BITS))
-    keyed = stored(rows.withColumn("key", key), "sizes")
-    total, n = keyed.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count(F.lit(1))).first()
+    kept = [c for c in rows.columns if c not in ("shard", "slot")]
+    keyed = stored(rows.select(F.struct(*kept).alias("row"), key.alias("key")), "sizes")
+    sizes = keyed.select("key", "row.size")
+    total, n = sizes.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count(F.lit(1))).first()
     shard = F.lit(0)
-    for splitter in _splitters(keyed, total, shards, tolerance) if n else []:
+    for splitter in _splitters(sizes, total, shards, tolerance) if n else []:
         shard = shard + (F.col("key") >= splitter).cast("int")
-    placed = number_within(keyed.withColumn("shard", shard), "shard", ["doc_id", "text_hash"],
-                           1 + n // ROWS_A_BUCKET, "slot")
-    return placed.drop("key")
+    placed = number_within(keyed.select("row", "row.doc_id", "row.text_hash", shard.alias("shard")), "shard",
+                           ["doc_id", "text_hash"], 1 + n // ROWS_A_BUCKET, "slot")
+    return placed.select(*[F.col("row")[c].alias(c) for c in kept], "shard", "slot")
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
