@@ -37,8 +37,9 @@ def plain_decimal(c) -> Column:
                 .otherwise(F.concat(F.substring(digits, F.lit(1), whole), F.lit("."),
                                     F.substring(digits, whole + 1, F.length(digits)))))
     sign = F.when(c < 0, "-").otherwise("")
+    # Few numbers have an exponent, so the others are told apart first, without a pattern.
     return (F.when(c == 0, "0")
-            .when(F.isnan(c) | (F.abs(c) == float("inf")) | exponent.isNull(), F.regexp_replace(text, r"\.0$", ""))
+            .when(~text.contains("E"), F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text))
             .otherwise(F.concat(sign, expanded)))
 
 

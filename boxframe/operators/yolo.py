@@ -6,7 +6,7 @@ and '.jpg' by '.txt'."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxframe.config import DATA_ROOT, IMG_HEIGHT, IMG_WIDTH, UNKNOWN_CLASS
@@ -115,49 +115,31 @@ def read_yolo_labels(files: DataFrame, class_names: DataFrame, img_width: int =
     return boxes, quarantine
 
 
-def audit_export(label_text: DataFrame, enriched: DataFrame, label_files: DataFrame, image_paths: DataFrame,
+def audit_export(enriched: DataFrame, label_files: DataFrame, image_paths: DataFrame,
                  root: str = DATA_ROOT, img_width: int = IMG_WIDTH, img_height: int = IMG_HEIGHT) -> DataFrame:
-    """Per (split, image_id) of the expected label text: status (missing_label,
+    """Per (split, image_id) that should have a label file: status (missing_label,
     missing_image, unreadable, count_mismatch or ok), stored and expected line
-    counts, and for ok rows the largest corner difference in pixels."""
-    expected = with_label_path(label_text, root).withColumn(
-        "image_path", image_file_path(F.col("split"), F.col("image_id"), root))
-    files = label_files.select(F.col("path").alias("label_path"), "content").dropDuplicates(["label_path"])
-    stored_lines = label_lines(files.withColumnRenamed("label_path", "path")).where(F.col("text") != "") \
-        .withColumn("_n", numeric_fields(F.col("text")))
-    stored_lines = stored_lines.withColumn("_ok", (F.size("_n") == 5) & all_finite(F.col("_n")))
-    per_file = stored_lines.groupBy(F.col("path").alias("label_path")).agg(
-        F.count(F.lit(1)).cast("int").alias("label_lines"), F.bool_and("_ok").alias("readable"))
-    present = files.select("label_path").join(per_file, "label_path", "left").fillna(
-        {"label_lines": 0, "readable": True})
-    images = image_paths.select(F.col("path").alias("image_path")).distinct().withColumn("_img", F.lit(True))
-    j = expected.join(present.withColumn("_lbl", F.lit(True)), "label_path", "left").join(images, "image_path", "left")
-    status = (F.when(F.col("_lbl").isNull(), "missing_label")
-              .when(F.col("_img").isNull(), "missing_image")
-              .when(~F.col("readable"), "unreadable")
-              .when(F.col("label_lines") != F.col("line_count"), "count_mismatch")
-              .otherwise("ok"))
-    j = j.withColumn("status", status)
+    counts, and for ok rows the largest corner difference in pixels.
 
-    # Pixel error of ok files: pair stored and expected boxes by order.
+    An image's boxes and its file's lines meet once, as two lists in order."""
     def corners(cx, cy, w, h):
-        return subtract_first_corners(cx, cy, w, h, img_width, img_height)
-
-    order = Window.partitionBy("path").orderBy("line_no")
-    stored = stored_lines.withColumn("k", F.row_number().over(order)).select(
-        F.col("path").alias("label_path"), "k",
-        *[v.alias(f"s_{c}") for c, v in corners(F.get("_n", 1), F.get("_n", 2), F.get("_n", 3), F.get("_n", 4)).items()])
-    exp_boxes = with_label_path(indexed_boxes(enriched), root)
-    exp_boxes = exp_boxes.withColumn("k", F.row_number().over(
-        Window.partitionBy("split", "image_id").orderBy("entry_id", "obj_pos")))
-    exp_boxes = exp_boxes.select("label_path", "k", *[v.alias(f"e_{c}") for c, v in corners(
-        F.col("center_x_norm"), F.col("center_y_norm"), F.col("width_norm"), F.col("height_norm")).items()])
-    diffs = stored.join(exp_boxes, ["label_path", "k"]).select(
-        "label_path", F.greatest(*[F.abs(F.col(f"s_{c}") - F.col(f"e_{c}")) for c in ("x1", "y1", "x2", "y2")])
-        .alias("d"))
-    err = diffs.groupBy("label_path").agg(F.max("d").cast("long").alias("max_pixel_error"))
-    out = j.join(err, "label_path", "left")
-    return out.select(
-        "split", "image_id", "status", F.col("label_lines").cast("int").alias("label_lines"),
-        F.col("line_count").cast("int").alias("expected_lines"),
-        F.when(F.col("status") == "ok", F.col("max_pixel_error")).cast("long").alias("max_pixel_error"))
+        return F.array(*subtract_first_corners(cx, cy, w, h, img_width, img_height).values())
+
+    boxes = indexed_boxes(enriched).groupBy("split", "image_id").agg(
+        F.sort_array(F.collect_list(F.struct("entry_id", "obj_pos", corners(*NORM_COLUMNS).alias("corners")))).alias("boxes"))
+    expected = with_label_path(boxes, root).withColumn("image_path", image_file_path(F.col("split"), F.col("image_id"), root))
+    texts = F.filter(F.transform(F.split(F.coalesce("content", F.lit("")), "\n"), stripped), lambda line: line != "")
+    files = label_files.select(F.col("path").alias("label_path"), "content").dropDuplicates(["label_path"]).select(
+        "label_path", F.transform(texts, numeric_fields).alias("lines"))
+    images = image_paths.select(F.col("path").alias("image_path"), F.lit(True).alias("found")).distinct()
+    status = (F.when(F.col("lines").isNull(), "missing_label")
+              .when(F.col("found").isNull(), "missing_image")
+              .when(~F.forall("lines", lambda n: (F.size(n) == 5) & all_finite(n)), "unreadable")
+              .when(F.size("lines") != F.size("boxes"), "count_mismatch")
+              .otherwise("ok"))
+    errors = F.zip_with("lines", "boxes", lambda n, box: F.array_max(F.zip_with(
+        corners(*[F.get(n, F.lit(i)) for i in range(1, 5)]), box["corners"], lambda a, b: F.abs(a - b))))
+    audited = expected.join(files, "label_path", "left").join(images, "image_path", "left").withColumn("status", status)
+    return audited.select(
+        "split", "image_id", "status", F.when(F.col("lines").isNotNull(), F.size("lines")).alias("label_lines"),
+        F.size("boxes").alias("expected_lines"), F.when(F.col("status") == "ok", F.array_max(errors)).alias("max_pixel_error"))

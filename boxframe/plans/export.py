@@ -111,9 +111,7 @@ def export_yolo_dataset(spark: SparkSession, folder: str, force: bool = False, o
 def audit_yolo_export(spark: SparkSession, folder: str, root: str = DATA_ROOT) -> DataFrame:
     """Per image: missing image or label files, unreadable files, line count
     mismatches and the pixel error of the stored labels."""
-    e = enriched(spark, folder)
-    text = yolo.yolo_label_text(e)
-    return yolo.audit_export(text, e, read_table(spark, folder, "yolo_label_files"),
+    return yolo.audit_export(enriched(spark, folder), read_table(spark, folder, "yolo_label_files"),
                              read_table(spark, folder, "image_files"), root)
 
 
