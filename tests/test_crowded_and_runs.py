@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import models
 from boxframe.operators import evaluation as ev
 from boxframe.operators.detections import suppress_overlaps
+from boxframe.operators.spatial import overlap_pairs
 from boxframe.plans import diagnose, evaluate
 from boxframe.plans.common import annotations
 from folders import data_dir
@@ -53,6 +54,21 @@ def test_rounds_suppress_as_one_by_one(crowd):
         assert {r.line_no for r in suppress_overlaps(runs, 0.6, folded_pairs=most).collect()} == want
 
 
+@pytest.mark.parametrize("threshold", [0.1, 0.5, 0.7, 1.0])
+def test_boxes_joined_by_place_equal_those_joined_by_image(crowd, threshold):
+    _, _, preds, truth = crowd
+    corners = ("x1", "y1", "x2", "y2")
+    left = preds.select("image_id", "line_no", *[F.col(f"bbox_{c}").alias(f"l{c}") for c in corners])
+    right = truth.select("image_id", "obj_pos", *[F.col(f"bbox_{c}").alias(f"r{c}") for c in corners])
+    ways = [sorted(map(tuple, overlap_pairs(left, right, ["image_id"], threshold, joined_boxes=most).collect())) for most in (1000, 30, 0)]
+    assert ways[0] == ways[1] == ways[2] and ways[0]
+
+
+def test_predictions_are_not_repeated_to_find_their_boxes(crowd):
+    pairs = ev.candidate_pairs(*crowd[2:], 0.1, by_class=False)
+    assert "Generate" not in pairs._jdf.queryExecution().toString()
+
+
 def test_error_types_add_up_and_match_brute_force(crowd):
     rows, boxes, preds, truth = crowd
     got = {(r.category, r.kind): r["count"] for r in diagnose.error_types(preds, truth).collect()}
