@@ -54,6 +54,16 @@ def test_rounds_suppress_as_one_by_one(crowd):
         assert {r.line_no for r in suppress_overlaps(runs, 0.6, folded_pairs=most).collect()} == want
 
 
+def test_equal_boxes_are_suppressed_without_listing_their_pairs(spark):
+    # Made up for the test: 15,000 equal boxes, which are over 100 million overlapping pairs.
+    box = {"bbox_x1": 10.0, "bbox_y1": 10.0, "bbox_x2": 50.0, "bbox_y2": 40.0}
+    rows = spark.range(15_000).select(F.lit("r").alias("run"), F.lit("a").alias("image_id"), F.lit(1).alias("category_id"),
+                                      F.col("id").alias("line_no"), ((F.col("id") * 7919) % 15_000 / 15_000).alias("pred_conf"),
+                                      *[F.lit(v).alias(c) for c, v in box.items()])
+    for most in (None, 1_000_000):
+        assert [r.pred_conf for r in suppress_overlaps(rows, 0.7, folded_pairs=most).collect()] == [14_999 / 15_000]
+
+
 @pytest.mark.parametrize("threshold", [0.1, 0.5, 0.7, 1.0])
 def test_boxes_joined_by_place_equal_those_joined_by_image(crowd, threshold):
     _, _, preds, truth = crowd
