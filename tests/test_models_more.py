@@ -207,6 +207,12 @@ def test_training_examples_and_batches_laws(spark):
     assert n == len(want)
     positions = sorted(r["batch"] * 16 + r["slot"] for r in batches)
     assert positions == list(range(n))
+    for number in (0, (n - 1) // 16):  # each batch has a file of its own, in the order of its slots
+        shard = spark.read.parquet(f"{out}/shards/batch-{number:012d}.parquet").collect()
+        assert [(r["entry_id"], r["obj_pos"], number, r["slot"]) for r in shard] == sorted(
+            (tuple(r) for r in batches if r["batch"] == number), key=lambda r: r[3])
+        assert all(r["image"] and len(r["box"]) == 4 for r in shard)
+    assert spark.read.parquet(f"{out}/shards").count() == n
     again = images.assign_batches(spark, d, batch_size=16, shuffle=True, seed=3, out_dir=tempfile.mkdtemp()).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, batches))
     ordered = images.assign_batches(spark, d, batch_size=16, shuffle=False, out_dir=tempfile.mkdtemp()).collect()
