@@ -195,6 +195,24 @@ def test_png_of_every_depth_and_interlaced(depth, colour, interlaced):
     assert (decode_png(data) == want).all()
 
 
+def test_long_drawing_lists_are_drawn_in_order_and_never_gathered(spark):
+    # Made up for the test: one image with 12,000 boxes, which take more than one Arrow batch.
+    black = np.zeros((72, 128, 3), dtype=np.uint8)
+    files = spark.createDataFrame([("/data/roadcam/images/all/val/a.png", datetime(2024, 1, 1), 1, bytearray(encode_png(black)))],
+                                  "path string, modified_at timestamp, length bigint, content binary")
+    boxes = [("prediction" if i % 3 else "truth", i, i * 37 % 1100, i * 53 % 600, "red" if i % 3 else "green", "car" if i % 2 else None)
+             for i in range(12_000)]
+    drawing = spark.createDataFrame([(f, i, x, y, x + 90, y + 60, c, name, "a.png", "val") for f, i, x, y, c, name in boxes],
+                                    "layer string, seq bigint, x1 bigint, y1 bigint, x2 bigint, y2 bigint, colour string, "
+                                    "category string, image_id string, split string")
+    drawn = images.drawn_images(drawing, files)
+    assert "collect_list" not in drawn._jdf.queryExecution().toString()
+    [row] = drawn.collect()
+    in_order = sorted(boxes, key=lambda b: (b[0] != "truth", b[1]))
+    want = draw_boxes(black, [(x, y, x + 90, y + 60, c, name) for _, _, x, y, c, name in in_order])
+    assert row["boxes"] == 12_000 and (decode_png(bytes(row["png"])) == want).all()
+
+
 def test_dots_of_a_name_are_made_once(monkeypatch):
     made = []
     monkeypatch.setattr(draw, "text_dots", lambda text: made.append(text) or text_dots(text))
