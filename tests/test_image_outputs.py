@@ -103,6 +103,22 @@ def test_same_named_files_keep_their_own_detections(spark):
         ("/a/x.png", "x.png", "car"), ("/b/x.png", "x.png", "car")]
 
 
+def test_only_detections_that_count_are_stored(spark, tmp_path, monkeypatch):
+    """Boxes below the threshold are stored for a caller who names a folder, and change no result."""
+    def finds(rgb):
+        return np.array([(0, 0.2, 0.5, 0.1, 0.1, 0.1), (0, 0.8, 0.5, 0.1, 0.1, 0.9), (0, 0.5, 0.5, 0.1, 0.1, 0.25)])
+
+    tables, work = tmp_path / "tables", tmp_path / "work"
+    spark.createDataFrame([("/a/x.png", encode_png(np.zeros((8, 8, 3), dtype=np.uint8)), NOW, 1)], FILES + ", length long") \
+        .write.parquet(str(tables / "image_files.parquet"))
+    spark.createDataFrame([(0, "car")], "class_id int, name string").write.parquet(str(tables / "class_names.parquet"))
+    monkeypatch.setattr(images, "work_dir", lambda *_: str(work))
+    found = [sorted((r["line_no"], r["pred_conf"]) for r in images.detect_objects(
+        spark, str(tables), lambda: finds, flip=False, out_dir=out).collect()) for out in (None, str(tmp_path / "asked"))]
+    assert found == [[(1, 0.9), (2, 0.25)]] * 2
+    assert [spark.read.parquet(f"{d}/raw").count() for d in (work, tmp_path / "asked")] == [2, 3]
+
+
 def test_written_images_match_the_drawn_ones(spark, tmp_path):
     folder = data_dir("sf0.001")
     drawn = {r["image_id"]: r["png"] for r in images.draw_boxes(spark, folder).collect()}
