@@ -53,3 +53,9 @@ def test_grid_join_is_not_broadcast(spark):
     for line in plan.splitlines():
         if "BroadcastHashJoin" in line:
             assert "_level" not in line and "_k" not in line
+
+
+def test_matching_shuffles_no_pairs(spark):
+    """Predictions and boxes travel to their join, and predictions and winners to theirs."""
+    plan = _plan(evaluate.match_predictions(spark, data_dir("sf0.001")))
+    assert plan.count("Exchange hashpartitioning") == 4
