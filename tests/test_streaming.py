@@ -77,3 +77,21 @@ def test_incremental_label_export_matches_batch_export(spark):
     got = sorted(map(tuple, streamed.select("label_path", "content", "written").collect()))
     want = sorted(map(tuple, batch.select("label_path", "content", "written").collect()))
     assert got == want
+
+
+def test_stored_lines_have_one_file_for_each_bucket(spark, tmp_path):
+    """Every later batch opens the stored files again, so their number must not grow with the tasks."""
+    landing, line = str(tmp_path / "landing"), "0 0.5 0.5 0.1 0.1 0.9"
+    rows = spark.range(400, numPartitions=4).selectExpr(
+        "concat('/r/runs/detect/val_best/labels/', id % 100, '.txt') AS path", "id AS line_no", f"'{line}' AS line",
+        "timestamp'2024-01-01' AS modified_at")
+    rows.write.parquet(landing)
+    names = spark.createDataFrame([(0, "car")], "class_id int, name string")
+    truth = spark.createDataFrame([("1.jpg", "car", 1, 0, 576.0, 324.0, 704.0, 396.0)],
+                                  "image_id string, category string, entry_id long, obj_pos int, bbox_x1 double, bbox_y1 double, "
+                                  "bbox_x2 double, bbox_y2 double")
+    out = str(tmp_path / "out")
+    pred_stream.evaluate_predictions_incrementally(spark, landing, names, truth, out, str(tmp_path / "ck"), files_per_batch=4)
+    buckets = glob.glob(os.path.join(out, "lines", "batch=*", "bucket=*"))
+    assert buckets and all(len(glob.glob(os.path.join(b, "*.parquet"))) == 1 for b in buckets)
+    assert [tuple(r)[:4] for r in pred_stream.incremental_metrics(spark, out, truth).collect()] == [("car", 1, 399, 0)]
