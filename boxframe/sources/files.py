@@ -116,3 +116,15 @@ def write_named_files(rows: DataFrame, out_dir: str, force: bool = False, path_c
 
     return rows.select(F.col(path_col).alias(path_col), F.col(content_col).alias(content_col)) \
         .mapInPandas(write_partition, WRITE_RESULT)
+
+
+def read_named_files(names: DataFrame, folder: str, path_col: str = "relative_path") -> DataFrame:
+    """The text of each file of ``folder`` that ``names`` lists, as (<path_col>, content), null where
+    there is no such file.  The tasks open the files by name, so nobody lists the folder."""
+    def read_partition(batches):
+        here = Folder(folder)
+        for pdf in batches:
+            found = [here.read(name) for name in pdf[path_col]]
+            yield pdf.assign(content=[None if data is None else data.decode("utf-8") for data in found])
+
+    return names.select(path_col).mapInPandas(read_partition, f"`{path_col}` string, content string")

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from boxframe.config import DATA_ROOT
 from boxframe.operators import yolo
 from boxframe.operators.annotations import enrich_annotations, flatten_annotations
-from boxframe.sources.files import write_named_files
+from boxframe.sources.files import WRITE_RESULT, Folder, read_named_files, write_named_files
 from boxframe.sources.tables import LABEL_DOCS
 from boxframe.streaming.predictions import bucket_of, touched_buckets
 
@@ -49,8 +49,9 @@ def export_labels_incrementally(spark: SparkSession, landing: str, class_names:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         here = os.path.join(entries_root, f"batch={batch_id}")
-        batch.withColumn("bucket", bucket_of("split", "name")).write.mode("overwrite") \
-            .partitionBy("bucket").parquet(here)
+        # One file for each bucket: every later batch opens them all again.
+        batch.withColumn("bucket", bucket_of("split", "name")).repartition(spark.sparkContext.defaultParallelism, "bucket") \
+            .write.mode("overwrite").partitionBy("bucket").parquet(here)
         landed = spark.read.schema(_LANDED).parquet(here)
         touched = landed.select("split", F.col("name").alias("image_id")).distinct()
         buckets = touched_buckets(landed.select("split", "name"), "split", "name")
@@ -74,10 +75,14 @@ def export_labels_incrementally(spark: SparkSession, landing: str, class_names:
 def label_folder(spark: SparkSession, out_dir: str, existing: DataFrame, root: str = DATA_ROOT) -> DataFrame:
     """The label folder after the export: pre-existing files unchanged
     (written false) and the stream's files with their current content."""
-    from boxframe.plans.export import list_written_labels
-
-    written = list_written_labels(spark, out_dir, root).select(
-        F.col("path").alias("label_path"), "content", F.lit(True).alias("written"))
+    log = os.path.join(out_dir, "_written")
+    written = spark.createDataFrame([], "label_path string, content string, written boolean")
+    names = written.select("label_path")
+    if Folder(out_dir).names("_written"):
+        files = spark.read.schema(WRITE_RESULT).parquet(log).where("written").select("relative_path").distinct()
+        label_path = F.concat(F.lit(root), F.col("relative_path"))
+        names = files.select(label_path.alias("label_path"))
+        written = read_named_files(files, out_dir).select(label_path.alias("label_path"), "content", F.lit(True).alias("written"))
     kept = existing.select(F.col("path").alias("label_path"), "content").dropDuplicates(["label_path"]) \
-        .join(written.select("label_path"), "label_path", "left_anti").withColumn("written", F.lit(False))
+        .join(names, "label_path", "left_anti").withColumn("written", F.lit(False))
     return written.unionByName(kept)

@@ -95,3 +95,20 @@ def test_stored_lines_have_one_file_for_each_bucket(spark, tmp_path):
     buckets = glob.glob(os.path.join(out, "lines", "batch=*", "bucket=*"))
     assert buckets and all(len(glob.glob(os.path.join(b, "*.parquet"))) == 1 for b in buckets)
     assert [tuple(r)[:4] for r in pred_stream.incremental_metrics(spark, out, truth).collect()] == [("car", 1, 399, 0)]
+
+
+def test_label_folder_has_every_written_file(spark, tmp_path):
+    """Also the label of an image called .JPG, whose name doesn't end in .txt."""
+    box = "named_struct('x1', 10D, 'y1', 10D, 'x2', 20D, 'y2', 20D)"
+    docs = spark.sql(f"""SELECT id AS entry_id, 'val' AS split, concat('a', id, IF(id = 0, '.JPG', '.jpg')) AS name, 1L AS timestamp,
+        named_struct('weather', 'clear', 'timeofday', 'night', 'scene', 'street') AS attributes, array(named_struct('id', id, 'category', 'car',
+        'attributes', named_struct('occluded', false, 'truncated', false, 'trafficLightColor', 'NA'), 'box2d', {box})) AS labels FROM range(3)""")
+    docs.write.parquet(str(tmp_path / "landing"))
+    names = spark.createDataFrame([(0, "car")], "class_id int, name string")
+    root = label_stream.DATA_ROOT + "/labels/all/val/"
+    existing = spark.createDataFrame([(root + "a2.txt", "old")], "path string, content string")
+    out = str(tmp_path / "out")
+    assert [r["content"] for r in label_stream.label_folder(spark, out, existing).collect()] == ["old"]
+    label_stream.export_labels_incrementally(spark, str(tmp_path / "landing"), names, existing, out, str(tmp_path / "ck"))
+    found = {r["label_path"]: (r["content"][:2], r["written"]) for r in label_stream.label_folder(spark, out, existing).collect()}
+    assert found == {root + "a0.JPG": ("0 ", True), root + "a1.txt": ("0 ", True), root + "a2.txt": ("ol", False)}
