@@ -9,6 +9,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -229,6 +230,19 @@ def test_long_drawing_lists_are_drawn_in_order_and_never_gathered(spark):
     assert row["boxes"] == 12_000 and (decode_png(bytes(row["png"])) == want).all()
 
 
+def test_large_pictures_leave_the_drawing_a_few_at_a_time():
+    # Made up for the test: noise, which no PNG can shorten, so that 40 pictures take 37 MB.
+    noise = np.random.default_rng(1).integers(0, 256, (480, 640, 3), dtype=np.uint8)
+    names, box, content = [f"{i:02}.png" for i in range(40)], (100, 200, 600, 600, "green", "car"), encode_png(noise)
+    rows = [row for n in names for row in ((n, n, content, *[None] * 6), (n, None, None, *box))]
+    batch = pd.DataFrame(rows, columns=["path", "image_id", "content", "x1", "y1", "x2", "y2", "colour", "category"])
+    frames = list(images._draw_batches(2)([batch]))
+    assert max(f["png"].map(len).sum() for f in frames) < 20e6
+    drawn = pd.concat(frames)
+    assert drawn["path"].tolist() == names and set(drawn["boxes"]) == {1}
+    assert set(drawn["png"]) == {encode_png(draw_boxes(noise, [box]))}
+
+
 def test_dots_of_a_name_are_made_once(monkeypatch):
     made = []
     monkeypatch.setattr(draw, "text_dots", lambda text: made.append(text) or text_dots(text))
